@@ -1,0 +1,27 @@
+"""Join helpers with an explicit bound on what gets broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a lookup side we are willing to ship to every executor.  A watch list or
+# department file of this size is a few tens of MB as a hash relation.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when `df` provably has at most `max_rows` rows; reads no more than max_rows + 1 of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark a batch lookup side for broadcast when its row count is within the bound.
+
+    Beyond the bound the side is returned as is and Spark plans a shuffle join;
+    adaptive execution then splits skewed key partitions.  A streaming frame is
+    never counted: it is returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
