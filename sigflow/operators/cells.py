@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from sigflow.functions.time import hour_start, utc_date
 from sigflow.operators.ranking import top_n
 
-# Relative standard error of the HyperLogLog++ sketch behind the approximate count.
-APPROX_RSD = 0.01
+# Relative standard error of the HyperLogLog++ sketch behind the approximate count: 2% needs
+# 4096 registers (about 3 KB) per group, a quarter of what 1% would cost.
+APPROX_RSD = 0.02
 
 
 def _with_subscriber(events: DataFrame) -> DataFrame:

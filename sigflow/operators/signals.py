@@ -37,7 +37,10 @@ def _fields(value: Column) -> Column:
 def split_signals(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add `_fields` (first 46 fields and the rest) and `field_count` (exact below 46)."""
     keep = keep if keep is not None else [c for c in log.columns if c != "value"]
-    return (log.select(*keep, _fields(F.col("value")).alias("_fields"), F.col("value").isNull().alias("_null"))
+    # Exploding a one-element array yields exactly one row per record, and it keeps the
+    # optimizer from copying the split into each later filter: every line is split once.
+    return (log.select(*keep, F.explode(F.array(_fields(F.col("value")))).alias("_fields"),
+                       F.col("value").isNull().alias("_null"))
             .withColumn("field_count", F.coalesce(F.size("_fields"), F.lit(0)).cast("int")))
 
 
