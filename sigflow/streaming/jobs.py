@@ -187,9 +187,10 @@ def start_people_topic_files(spark: SparkSession, message_stream: DataFrame, off
         parsed = people.parse_people(resumed, keep=["topic", "partition", "offset"])
         lines = people.people_lines(people.filter_people(parsed), keep=["topic"])
         lines.write.mode("append").partitionBy("topic").text(output_dir)
-        # The store has one row per (group, topic, partition): collecting it is bounded metadata.
-        new_store = offset_ops.commit_offsets(store, resumed, group_id, F.current_timestamp()).collect()
-        spark.createDataFrame(new_store, OFFSET_STORE_SCHEMA).write.mode("overwrite").parquet(offset_store_dir)
+        # Stage the new store (one row per group, topic and partition) in the checkpoint
+        # folder, so the overwrite does not read the folder it replaces.
+        new_store = offset_ops.commit_offsets(store, resumed, group_id, F.current_timestamp()).checkpoint()
+        new_store.write.mode("overwrite").parquet(offset_store_dir)
         batch.unpersist()
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)
