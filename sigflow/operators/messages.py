@@ -37,16 +37,18 @@ def message_counts(log: DataFrame) -> DataFrame:
 def duplicate_report(log: DataFrame) -> DataFrame:
     """Per topic: rows, distinct positions, distinct payloads among them, repeated rows, redeliveries.
 
-    Done as two aggregation levels instead of COUNT(DISTINCT ...) over
-    several keys, which would expand every row once per distinct aggregate.
+    Rows at the same (topic, partition, offset) are copies, so the distinct
+    payloads of the positions are the distinct (key, value) pairs of the rows.
+    Positions are counted from the three small columns; payloads need one
+    shuffle of (key, value), combined map-side.  The two per-topic results
+    are joined on topic (one row each).
     """
-    positions = (log.groupBy("topic", "partition", "offset")
-                 .agg(F.count(F.lit(1)).alias("_rows"), F.first("key").alias("key"), F.first("value").alias("value")))
-    payloads = (positions.groupBy("topic", F.xxhash64("key", "value").alias("_h"), "key", "value")
-                .agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_positions")))
-    return (payloads.groupBy("topic")
-            .agg(F.sum("_rows").alias("rows"), F.sum("_positions").alias("positions"),
-                 F.count(F.lit(1)).alias("payloads"))
+    per_position = log.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("_rows"))
+    positions = per_position.groupBy("topic").agg(F.sum("_rows").alias("rows"),
+                                                  F.count(F.lit(1)).alias("positions"))
+    payloads = (log.select("topic", "key", "value").distinct()
+                .groupBy("topic").agg(F.count(F.lit(1)).alias("payloads")))
+    return (positions.join(payloads, "topic")
             .select("topic", "rows", "positions", "payloads",
                     (F.col("rows") - F.col("positions")).alias("repeated_rows"),
                     (F.col("positions") - F.col("payloads")).alias("redelivered")))

@@ -44,11 +44,22 @@ def start_offsets(log: DataFrame, offset_store: DataFrame, group_id: str,
 
 def resume_from_offsets(log: DataFrame, offset_store: DataFrame, group_id: str,
                         reset_policy: str = "earliest") -> DataFrame:
-    """Log rows at or after their partition's start offset for the group (repeats included)."""
-    starts = start_offsets(log, offset_store, group_id, reset_policy)
-    return (log.join(F.broadcast(starts), PARTITION_KEYS, "inner")
-            .where(F.col("offset") >= F.col("start_offset"))
-            .drop("start_offset"))
+    """Log rows at or after their partition's start offset for the group (repeats included).
+
+    Raising a stale offset to the earliest retained one never changes which
+    rows qualify (every present row is at or after the earliest), so the
+    filter needs only the stored offset: rows at or after it, or every row
+    of a partition with none under `earliest` and none under `latest`.  The
+    log is scanned once, joined to one broadcast row per stored partition.
+    """
+    if reset_policy not in ("earliest", "latest"):
+        raise ValueError(f"reset_policy must be 'earliest' or 'latest', not {reset_policy!r}")
+    stored = (offset_store.where(F.col("group_id") == group_id)
+              .groupBy(*PARTITION_KEYS).agg(F.max("next_offset").alias("_stored")))
+    without = F.lit(reset_policy == "earliest")
+    return (log.join(F.broadcast(stored), PARTITION_KEYS, "left")
+            .where(F.when(F.col("_stored").isNull(), without).otherwise(F.col("offset") >= F.col("_stored")))
+            .drop("_stored"))
 
 
 def batch_offset_ranges(batch: DataFrame) -> DataFrame:
