@@ -204,3 +204,22 @@ def start_files_to_topic(line_stream: DataFrame, sink: Callable[[DataFrame], Str
     """Publish every non-blank line as a message with no key; `sink` starts the Kafka (or test) writer."""
     messages = to_messages(line_stream.where(~is_blank("value")), topic, F.encode("value", "UTF-8"))
     return sink(messages)
+
+
+def start_batch_sql(stream: DataFrame, view_name: str, statement: str,
+                    write: Callable[[DataFrame, int], None], checkpoint_dir: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Run a SQL statement on every micro-batch, the batch registered as a view, and hand the result to `write`.
+
+    For statements a stream cannot run directly (sorts, limits, several
+    aggregations over one batch).  The view lives in the batch's own session,
+    so concurrent queries do not see each other's batches.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.createOrReplaceTempView(view_name)
+        write(batch.sparkSession.sql(statement), batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
