@@ -80,3 +80,32 @@ def late_signal_report(events: DataFrame, late_after_seconds: int = 600) -> Data
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count(F.when(F.col("_lag") > late_after_seconds, True)).alias("late"),
                  F.max("_lag").alias("max_lag_s")))
+
+
+def subscriber_daily_activity(events: DataFrame) -> DataFrame:
+    """Per subscriber and UTC day of event time: records, distinct cells visited, first and last event.
+
+    The distinct-cell count shuffles on (subscriber, day, cell) first, so a hot
+    subscriber is spread over the cells it visits.
+    """
+    return (_with_subscriber(events)
+            .groupBy("msisdn", utc_date("event_time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("tac", "eci").alias("cells"),
+                 F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event")))
+
+
+def signal_durations_by_apn(events: DataFrame) -> DataFrame:
+    """Per lower-cased access point name: records with a usable end time, how many end before they start,
+    and the mean and greatest duration in seconds of the others.
+
+    `events` needs `event_time` and `end_time`; records whose end (field 10)
+    is not epoch milliseconds are left out.
+    """
+    seconds = (F.unix_micros("end_time") - F.unix_micros("event_time")) / 1_000_000.0
+    ok = F.col("_d") >= 0
+    return (events.where(F.col("end_time").isNotNull()).withColumn("_d", seconds)
+            .groupBy(F.lower("apn").alias("apn"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count(F.when(~ok, True)).alias("end_before_start"),
+                 F.avg(F.when(ok, F.col("_d"))).alias("mean_duration_s"),
+                 F.max(F.when(ok, F.col("_d"))).alias("max_duration_s")))

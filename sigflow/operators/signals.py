@@ -70,9 +70,10 @@ def signal_quarantine(log: DataFrame) -> DataFrame:
                     F.when(F.col("_null"), F.lit(NULL_VALUE)).otherwise(F.lit(TOO_FEW_FIELDS)).alias("reason")))
 
 
-def parse_signal_events(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_signal_events(log: DataFrame, keep: list[str] | None = None,
+                        extra_fields: dict[str, int] | None = None) -> DataFrame:
     """Good records that carry a usable event start (field 9, epoch milliseconds) as `event_time`."""
-    parsed = parse_signals(log, keep, extra_fields={"_start": EVENT_START_FIELD})
+    parsed = parse_signals(log, keep, extra_fields={"_start": EVENT_START_FIELD, **(extra_fields or {})})
     return (parsed.withColumn("event_time", epoch_millis_to_timestamp(F.col("_start")))
             .where(F.col("event_time").isNotNull())
             .drop("_start"))

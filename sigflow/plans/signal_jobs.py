@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sigflow.functions.time import utc_date
+from sigflow.functions.time import epoch_millis_to_timestamp, utc_date
 from sigflow.operators import cells, watchlist
 from sigflow.operators.messages import window_counts
-from sigflow.operators.signals import parse_signal_events, parse_signals, signal_quarantine
+from sigflow.operators.signals import EVENT_END_FIELD, parse_signal_events, parse_signals, signal_quarantine
 from sigflow.sources.tables import read_table
 
 # Signal field extraction in SQL: positions are 1-based there, so field k is element k + 1.
@@ -103,3 +103,15 @@ def late_signal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def signal_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per one-minute window of arrival: all messages (bad ones included) and distinct keys."""
     return window_counts(read_table(spark, tables_dir, "signal_log"))
+
+
+def subscriber_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subscriber and day of event time: records, distinct cells, first and last event."""
+    return cells.subscriber_daily_activity(_events(spark, tables_dir, []))
+
+
+def signal_durations_by_apn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per access point name: event durations (field 10 minus field 9) and records ending before they start."""
+    log = read_table(spark, tables_dir, "signal_log")
+    events = parse_signal_events(log, keep=[], extra_fields={"_end": EVENT_END_FIELD})
+    return cells.signal_durations_by_apn(events.withColumn("end_time", epoch_millis_to_timestamp("_end")))

@@ -22,6 +22,8 @@ CASES = {
     "top_subscribers": (signal_jobs.top_subscribers, brute.top_subscribers),
     "late_signal_report": (signal_jobs.late_signal_report, brute.late_signal_report),
     "signal_window_counts": (signal_jobs.signal_window_counts, brute.signal_window_counts),
+    "subscriber_daily_activity": (signal_jobs.subscriber_daily_activity, brute.subscriber_daily_activity),
+    "signal_durations_by_apn": (signal_jobs.signal_durations_by_apn, brute.signal_durations_by_apn),
     "decode_messages": (message_jobs.decode_messages, brute.decode_messages),
     "files_to_topic": (message_jobs.files_to_topic, brute.files_to_topic),
     "people_filter_topic_files": (people_jobs.people_filter_topic_files, brute.people_filter_topic_files),
