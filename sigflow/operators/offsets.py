@@ -89,12 +89,12 @@ def commit_offsets(offset_store: DataFrame, batch: DataFrame, group_id: str, com
     return kept.select("group_id", *PARTITION_KEYS, "next_offset", "committed_at").unionByName(new)
 
 
-# Offsets per ordering group when scanning for gaps: a hot log partition is cut into
-# blocks of this many offsets, so no single task sorts a whole partition.
-GAP_BLOCK = 1 << 20
+# Offsets per ordering group when scanning for gaps, as a power of two: a hot log
+# partition is cut into blocks of 2**20 offsets, so no single task sorts a whole partition.
+GAP_BLOCK_BITS = 20
 
 
-def offset_gaps(log: DataFrame, block: int = GAP_BLOCK) -> DataFrame:
+def offset_gaps(log: DataFrame, block_bits: int = GAP_BLOCK_BITS) -> DataFrame:
     """Runs of missing offsets between consecutive present offsets of each partition.
 
     Offsets are grouped into fixed blocks per (topic, partition).  Inside a
@@ -104,7 +104,7 @@ def offset_gaps(log: DataFrame, block: int = GAP_BLOCK) -> DataFrame:
     by the block size, however hot the partition.  `offset` repeats the first
     missing offset of the run.
     """
-    rows = log.select(*PARTITION_KEYS, "offset").withColumn("_block", F.floor(F.col("offset") / F.lit(block)))
+    rows = log.select(*PARTITION_KEYS, "offset").withColumn("_block", F.shiftright("offset", block_bits))
     within = (rows.withColumn("_next", F.lead("offset").over(
         Window.partitionBy(*PARTITION_KEYS, "_block").orderBy("offset")))
         .select(*PARTITION_KEYS, F.col("offset").alias("_a"), F.col("_next").alias("_b")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sigflow.operators import offsets as offset_ops
+from sigflow.operators.joins import broadcast_if_bounded
 from sigflow.operators import payments, people, watchlist, words
 from sigflow.operators.messages import topic_values
 from sigflow.operators.signals import parse_signals, signal_quarantine
@@ -160,8 +161,8 @@ def start_watchlist_hits_hourly(signal_stream: DataFrame, watch: DataFrame, outp
                                 trigger: dict | None = None) -> StreamingQuery:
     """Hits per watched msisdn and hour of arrival, appended once per hour when it closes."""
     signals = parse_signals(signal_stream, keep=["timestamp"]).withWatermark("timestamp", late_delay)
-    numbers = watchlist.watch_numbers(watch, distinct=True)
-    matched = signals.join(F.broadcast(numbers), signals["msisdn"] == numbers["product_no"], "left_semi")
+    numbers = broadcast_if_bounded(watchlist.watch_numbers(watch, distinct=True))
+    matched = signals.join(numbers, signals["msisdn"] == numbers["product_no"], "left_semi")
     hits = (matched.groupBy("msisdn", F.window("timestamp", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("hits"))
             .select("msisdn", F.col("w.start").alias("hour_start"), "hits"))
