@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sigflow.functions.time import epoch_millis_to_timestamp, utc_date
-from sigflow.operators import cells, watchlist
+from sigflow.operators import cells, sessions, watchlist
 from sigflow.operators.messages import window_counts
 from sigflow.operators.signals import EVENT_END_FIELD, parse_signal_events, parse_signals, signal_quarantine
 from sigflow.sources.tables import read_table
@@ -115,3 +115,8 @@ def signal_durations_by_apn(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = read_table(spark, tables_dir, "signal_log")
     events = parse_signal_events(log, keep=[], extra_fields={"_end": EVENT_END_FIELD})
     return cells.signal_durations_by_apn(events.withColumn("end_time", epoch_millis_to_timestamp("_end")))
+
+
+def subscriber_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subscriber: sessions of records by event time separated by gaps of more than 30 minutes."""
+    return sessions.subscriber_sessions(_events(spark, tables_dir, []))

@@ -570,3 +570,21 @@ def signal_durations_by_apn(tables_dir):
             a[2].append(d)
     return [(k, a[0], a[1], sum(a[2]) / len(a[2]) if a[2] else None, max(a[2]) if a[2] else None)
             for k, a in acc.items()]
+
+
+def subscriber_sessions(tables_dir, gap_s=1800):
+    times = collections.defaultdict(list)
+    for s in signal_events(tables_dir):
+        if s["msisdn"] != "":
+            times[s["msisdn"]].append(s["event_time"])
+    out = []
+    for m, ts in times.items():
+        ts.sort()
+        start, last, n = ts[0], ts[0], 0
+        for t in ts:
+            if (t - last).total_seconds() > gap_s:
+                out.append((m, start, last, n))
+                start, n = t, 0
+            last, n = t, n + 1
+        out.append((m, start, last, n))
+    return out
