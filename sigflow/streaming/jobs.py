@@ -174,10 +174,11 @@ def start_people_topic_files(spark: SparkSession, message_stream: DataFrame, off
                              trigger: dict | None = None) -> StreamingQuery:
     """Resume at the group's stored offsets, write kept people lines per topic, then commit offsets.
 
-    Each micro-batch: drop rows before the stored position, append lines
-    into one folder per topic, and only after that write succeeds replace
-    the offset store with the batch's next offsets.  A failing batch raises
-    before the commit, so the store never runs ahead of the output.
+    Each micro-batch: drop rows before the stored position, write lines into
+    `topic=<t>/batch=<id>` folders, and only after that write succeeds
+    replace the offset store with the batch's next offsets.  A failing batch
+    raises before the commit, so the store never runs ahead of the output,
+    and a replayed batch replaces its own folders instead of adding lines.
     """
     feed = message_stream.where(F.col("topic") == people.PEOPLE_TOPIC)
 
@@ -187,7 +188,9 @@ def start_people_topic_files(spark: SparkSession, message_stream: DataFrame, off
         resumed = offset_ops.resume_from_offsets(batch, store, group_id)
         parsed = people.parse_people(resumed, keep=["topic", "partition", "offset"])
         lines = people.people_lines(people.filter_people(parsed), keep=["topic"])
-        lines.write.mode("append").partitionBy("topic").text(output_dir)
+        # One sub-folder per batch id, replaced on replay: a retried batch does not write twice.
+        (lines.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("topic", "batch").text(output_dir))
         # Stage the new store (one row per group, topic and partition) in the checkpoint
         # folder, so the overwrite does not read the folder it replaces.
         new_store = offset_ops.commit_offsets(store, resumed, group_id, F.current_timestamp()).checkpoint()
