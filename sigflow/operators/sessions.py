@@ -54,3 +54,34 @@ def subscriber_sessions(events: DataFrame, gap_minutes: int = 30, block_minutes:
             .agg(F.min("t").alias("_s"), F.max("t").alias("_e"), F.count(F.lit(1)).alias("records"))
             .select("msisdn", F.timestamp_micros("_s").alias("session_start"),
                     F.timestamp_micros("_e").alias("session_end"), "records"))
+
+
+def cell_changes(events: DataFrame, block_minutes: int = 60) -> DataFrame:
+    """Per subscriber and UTC day of event time: records and the number of cell changes between
+    consecutive records (ordered by event time, then partition and offset).
+
+    Records are ordered only within (subscriber, day, block); the first record
+    of a block is compared with the last record of the previous non-empty
+    block of the same day, taken from one summary row per block.
+    """
+    block = block_minutes * MICROS_PER_MINUTE
+    day = 24 * 60 * MICROS_PER_MINUTE
+    rec = (events.where(F.col("msisdn") != "")
+           .select("msisdn", F.unix_micros("event_time").alias("t"), "partition", "offset",
+                   F.struct("tac", "eci").alias("cell"))
+           .withColumn("day", F.floor(F.col("t") / F.lit(day)))
+           .withColumn("blk", F.floor(F.col("t") / F.lit(block))))
+    order = ["t", "partition", "offset"]
+    in_block = Window.partitionBy("msisdn", "blk").orderBy(*order)
+    last = (rec.groupBy("msisdn", "day", "blk")
+            .agg(F.max(F.struct(*order, "cell")).alias("_last"))
+            .withColumn("prev_cell", F.lag("_last.cell").over(Window.partitionBy("msisdn", "day").orderBy("blk")))
+            .drop("_last"))
+    rec = (rec.withColumn("_prev", F.lag("cell").over(in_block))
+           .join(last, ["msisdn", "day", "blk"])
+           .withColumn("_before", F.coalesce("_prev", "prev_cell")))
+    changed = F.col("_before").isNotNull() & (F.col("_before") != F.col("cell"))
+    return (rec.groupBy("msisdn", "day")
+            .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(changed, True)).alias("cell_changes"))
+            .select("msisdn", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "records",
+                    "cell_changes"))

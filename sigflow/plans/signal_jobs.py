@@ -120,3 +120,8 @@ def signal_durations_by_apn(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subscriber_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subscriber: sessions of records by event time separated by gaps of more than 30 minutes."""
     return sessions.subscriber_sessions(_events(spark, tables_dir, []))
+
+
+def cell_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subscriber and day of event time: records and changes of cell between consecutive records."""
+    return sessions.cell_changes(_events(spark, tables_dir, ["partition", "offset"]))

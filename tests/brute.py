@@ -588,3 +588,17 @@ def subscriber_sessions(tables_dir, gap_s=1800):
             last, n = t, n + 1
         out.append((m, start, last, n))
     return out
+
+
+def cell_changes(tables_dir):
+    days = collections.defaultdict(list)
+    for s in signal_events(tables_dir):
+        if s["msisdn"] != "":
+            days[(s["msisdn"], utc_day(s["event_time"]))].append(
+                ((s["event_time"], s["partition"], s["offset"]), (s["tac"], s["eci"])))
+    out = []
+    for (m, d), recs in days.items():
+        recs.sort()
+        changes = sum(1 for a, b in zip(recs, recs[1:]) if a[1] != b[1])
+        out.append((m, d, len(recs), changes))
+    return out

@@ -24,6 +24,7 @@ CASES = {
     "signal_window_counts": (signal_jobs.signal_window_counts, brute.signal_window_counts),
     "subscriber_daily_activity": (signal_jobs.subscriber_daily_activity, brute.subscriber_daily_activity),
     "subscriber_sessions": (signal_jobs.subscriber_sessions, brute.subscriber_sessions),
+    "cell_changes": (signal_jobs.cell_changes, brute.cell_changes),
     "signal_durations_by_apn": (signal_jobs.signal_durations_by_apn, brute.signal_durations_by_apn),
     "decode_messages": (message_jobs.decode_messages, brute.decode_messages),
     "files_to_topic": (message_jobs.files_to_topic, brute.files_to_topic),

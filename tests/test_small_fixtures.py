@@ -273,3 +273,16 @@ def test_sessions_cross_block_edges(spark):
     assert_same_rows(got, [("a", at(0), at(69), 11), ("a", at(100), at(100), 1), ("a", at(131), at(131), 1),
                            ("a", at(200), at(200), 1),
                            ("b", at(0), at(0), 1), ("b", at(31), at(31), 1)], "sessions")
+
+
+def test_cell_changes_across_blocks_and_ties(spark):
+    from sigflow.operators.sessions import cell_changes
+    rows = [("a", 0, 0, 1, "1", "A"), ("a", 50, 0, 2, "1", "A"), ("a", 50, 0, 3, "1", "B"),
+            ("a", 130, 0, 4, "1", "B"), ("a", 250, 0, 5, "1", "A"), ("a", 24 * 60 + 5, 0, 6, "1", "C"),
+            ("b", 10, 1, 1, "1", "A")]
+    df = spark.createDataFrame([(m, T0 + dt.timedelta(minutes=t), p, o, tac, eci) for m, t, p, o, tac, eci in rows],
+                               "msisdn string, event_time timestamp, partition int, offset long, tac string, eci string")
+    got = cell_changes(df, block_minutes=60).collect()
+    # Day one for a: A, A, B (tie on time, later offset), B, A -> two changes; day two starts afresh.
+    assert_same_rows(got, [("a", T0.date(), 5, 2), ("a", (T0 + dt.timedelta(days=1)).date(), 1, 0),
+                           ("b", T0.date(), 1, 0)], "cell changes")
