@@ -13,20 +13,24 @@ def _employees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def department_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per department name: highest age and count of known genders over a full outer join."""
     return employees.department_report(_employees(spark, tables_dir),
                                        read_table(spark, tables_dir, "departments"))
 
 
 def employee_department_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees and departments joined on department id, keeping the unmatched of both."""
     return employees.join_departments(_employees(spark, tables_dir),
                                       read_table(spark, tables_dir, "departments"))
 
 
 def oldest_employee_per_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The oldest employee of each department id (ties by job number, then name)."""
     return employees.oldest_per_department(_employees(spark, tables_dir))
 
 
 def employee_name_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name of every employee record as one text line."""
     return employees.employee_names(_employees(spark, tables_dir))
 
 

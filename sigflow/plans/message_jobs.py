@@ -76,23 +76,28 @@ def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message keys and values as UTF-8 text, with topic and position."""
     return messages.decode_messages(read_table(spark, tables_dir, "message_log"))
 
 
 def message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: messages, messages with a value, and whether it is empty."""
     return messages.message_counts(_logs(spark, tables_dir))
 
 
 def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: rows, positions, payloads, repeated rows and redeliveries."""
     return messages.duplicate_report(_logs(spark, tables_dir))
 
 
 def signal_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The signalling log with each message once, at its earliest position."""
     return messages.dedup_messages(read_table(spark, tables_dir, "signal_log"))
 
 
 def resume_from_offsets(spark: SparkSession, tables_dir: str, group_id: str = "cep_watch",
                         reset_policy: str = "earliest") -> DataFrame:
+    """Signal log rows from the consumer group's stored offsets onward."""
     log = read_table(spark, tables_dir, "signal_log")
     store = read_table(spark, tables_dir, "offset_store")
     return (offsets.resume_from_offsets(log, store, group_id, reset_policy)
@@ -100,6 +105,7 @@ def resume_from_offsets(spark: SparkSession, tables_dir: str, group_id: str = "c
 
 
 def batch_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and partition of both logs: first offset, exclusive end offset, distinct offsets."""
     return offsets.batch_offset_ranges(_logs(spark, tables_dir))
 
 
@@ -113,6 +119,7 @@ def offset_commit(spark: SparkSession, tables_dir: str, group_id: str = "cep_wat
 
 
 def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing offsets inside each partition of both logs."""
     return offsets.offset_gaps(_logs(spark, tables_dir))
 
 

@@ -19,24 +19,30 @@ def _good(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payment_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment messages that cannot be used, with the reason."""
     return payments.payment_quarantine(_payment_messages(spark, tables_dir))
 
 
 def payment_batch_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per one-minute window of arrival and user: the payment total."""
     return payments.batch_totals(_good(spark, tables_dir))
 
 
 def payment_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time payment total per user."""
     return payments.totals_by_user(_good(spark, tables_dir))
 
 
 def payment_grand_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and total of all usable payments."""
     return payments.grand_total(_good(spark, tables_dir))
 
 
 def payment_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and UTC day of arrival: number of payments and their total."""
     return payments.daily_totals(_good(spark, tables_dir))
 
 
 def payment_top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten users with the largest all-time totals."""
     return payments.top_users(_good(spark, tables_dir))

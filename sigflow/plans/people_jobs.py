@@ -43,10 +43,12 @@ def _people_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def people_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comma-delimited people messages as typed records."""
     return people.parse_people(_people_messages(spark, tables_dir))
 
 
 def people_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People messages that cannot be parsed, with the reason."""
     return people.people_quarantine(_people_messages(spark, tables_dir))
 
 

@@ -13,44 +13,55 @@ def _sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def array_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every element of each number array with its index from the start and from the end."""
     return sheets.array_positions(_sheets(spark, tables_dir))
 
 
 def array_filter_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each number array doubled, and its even elements doubled."""
     return sheets.array_filter_map(_sheets(spark, tables_dir))
 
 
 def array_keep_first_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each number array kept through its first negative, then only elements above zero."""
     return sheets.array_keep_first_negative(_sheets(spark, tables_dir))
 
 
 def array_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum, greatest and least number and greatest word of each sheet."""
     return sheets.array_stats(_sheets(spark, tables_dir))
 
 
 def array_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each number array sorted up and down, nulls last."""
     return sheets.array_sorted(_sheets(spark, tables_dir))
 
 
 def array_to_string(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each number array as text joined by " and ", and in braces."""
     return sheets.array_to_string(_sheets(spark, tables_dir))
 
 
 def nested_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells of a zero grid with cell (1, 2) set to 42, and of a ragged triangle, per sheet."""
     return sheets.nested_grid(_sheets(spark, tables_dir))
 
 
 def map_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed names probed in each score map: membership, value, value or zero."""
     return sheets.map_lookup(_sheets(spark, tables_dir))
 
 
 def map_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each score map without the listed names, then with the updates applied."""
     return sheets.map_update(_sheets(spark, tables_dir))
 
 
 def map_sorted_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries of each score map in key order."""
     return sheets.map_sorted_entries(_sheets(spark, tables_dir))
 
 
 def map_invert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each score map inverted: per score, the greatest name holding it."""
     return sheets.map_invert(_sheets(spark, tables_dir))

@@ -59,11 +59,13 @@ def parsed_signal_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def watchlist_hits_per_subscriber(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per watched number: matching records and first and last arrival."""
     signals = parse_signals(read_table(spark, tables_dir, "signal_log"), keep=["timestamp"])
     return watchlist.hits_per_subscriber(signals, read_table(spark, tables_dir, "subscriber_watch"))
 
 
 def watchlist_hits_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per watched number and UTC hour of arrival: matching records."""
     signals = parse_signals(read_table(spark, tables_dir, "signal_log"), keep=["timestamp"])
     return watchlist.hits_hourly(signals, read_table(spark, tables_dir, "subscriber_watch"))
 
@@ -73,30 +75,37 @@ def _events(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
 
 
 def cell_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cell and UTC hour of event time: records and distinct subscribers."""
     return cells.cell_hourly_activity(_events(spark, tables_dir, []))
 
 
 def cell_distinct_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cell and UTC day of event time: exact distinct subscribers."""
     return cells.cell_distinct_subscribers(_events(spark, tables_dir, []))
 
 
 def cell_distinct_subscribers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cell and UTC day of event time: estimated distinct subscribers (2% error)."""
     return cells.cell_distinct_subscribers_approx(_events(spark, tables_dir, []))
 
 
 def apn_usage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lower-cased access point name and UTC day of event time: records and distinct subscribers."""
     return cells.apn_usage_daily(_events(spark, tables_dir, []))
 
 
 def subscriber_last_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each subscriber's latest cell and access point by event time."""
     return cells.subscriber_last_location(_events(spark, tables_dir, ["partition", "offset"]))
 
 
 def top_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten subscribers with most records and their share of all records."""
     return cells.top_subscribers(parse_signals(read_table(spark, tables_dir, "signal_log"), keep=[]))
 
 
 def late_signal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival hour: records, records whose event start lags by over ten minutes, greatest lag."""
     return cells.late_signal_report(_events(spark, tables_dir, ["timestamp"]))
 
 

@@ -26,12 +26,15 @@ def student_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def student_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed JSON student messages decoded and labelled."""
     return students.student_messages(_student_messages(spark, tables_dir))
 
 
 def student_raw_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw student message value labelled as student:<value>!."""
     return students.raw_labels(_student_messages(spark, tables_dir))
 
 
 def student_json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student row as a keyed JSON message."""
     return students.encode_students(read_table(spark, tables_dir, "student_table"))

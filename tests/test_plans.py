@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 import contextlib
-import inspect
 import io
 
 import pytest
 
-from sigflow.plans import (employee_jobs, message_jobs, payment_jobs, people_jobs, sheet_jobs, signal_jobs,
-                           student_jobs, text_jobs)
+from sigflow.jobs import all_jobs
+from sigflow.plans import employee_jobs, payment_jobs, people_jobs, signal_jobs, text_jobs
 
-MODULES = [signal_jobs, message_jobs, people_jobs, payment_jobs, text_jobs, employee_jobs, student_jobs,
-           sheet_jobs]
-JOBS = {f"{m.__name__.rsplit('.', 1)[1]}.{n}": f for m in MODULES
-        for n, f in inspect.getmembers(m, inspect.isfunction) if f.__module__ == m.__name__ and not n.startswith("_")}
+JOBS = {f"{f.__module__.rsplit('.', 1)[1]}.{n}": f for n, f in all_jobs().items()}
 
 
 def plan(df) -> str:
