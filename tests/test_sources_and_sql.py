@@ -36,6 +36,19 @@ def test_directory_lines_stream_decodes_charset(spark):
     assert all(r.file_time is not None for r in rows)
 
 
+def test_directory_lines_stream_utf8(spark):
+    root = tempfile.mkdtemp(prefix="sigflow-dir-")
+    src = os.path.join(root, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("流 drutaka\n  \nÆsir ﬁ\n")
+    q = (stream_directory_lines(spark, src).writeStream.format("memory").queryName("dir_utf8_test")
+         .option("checkpointLocation", os.path.join(root, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination(120)
+    assert sorted(r.value for r in spark.sql("SELECT value FROM dir_utf8_test").collect()) == [
+        "  ", "Æsir ﬁ", "流 drutaka"]
+
+
 def test_batch_file_readers(spark):
     root = tempfile.mkdtemp(prefix="sigflow-files-")
     with open(os.path.join(root, "x.txt"), "w", encoding="utf-8") as fh:
