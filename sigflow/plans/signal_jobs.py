@@ -24,6 +24,89 @@ WITH raw AS (
 )
 """
 
+# Good records with a usable event start; hours and days are taken on epoch microseconds,
+# so the statements do not depend on the session time zone.
+_SIGNAL_EVENTS_SQL = _SIGNAL_SPLIT_SQL + """
+, ev AS (
+  SELECT *, make_timestamp(CAST(start_text AS BIGINT) * 1000) AS event_time
+  FROM good WHERE regexp_full_match(start_text, '[0-9]+')
+)
+"""
+
+SIGNAL_QUARANTINE_SQL = _SIGNAL_SPLIT_SQL + """
+SELECT topic, "partition", "offset", CAST(len(f) AS INTEGER) AS field_count,
+       CASE WHEN value IS NULL THEN 'null value' ELSE 'too few fields' END AS reason
+FROM raw WHERE len(f) < 46
+"""
+
+PARSED_SIGNAL_STORE_SQL = _SIGNAL_SPLIT_SQL + """
+SELECT DISTINCT topic, "partition", "offset", "timestamp", imsi, msisdn, tac, eci, apn,
+       CAST(make_timestamp(epoch_us("timestamp")) AS DATE) AS day
+FROM good
+"""
+
+WATCHLIST_HITS_PER_SUBSCRIBER_SQL = _SIGNAL_SPLIT_SQL + """
+, w AS (SELECT DISTINCT product_no FROM subscriber_watch WHERE product_no IS NOT NULL)
+SELECT w.product_no AS msisdn, count(good.msisdn) AS hits, min(good."timestamp") AS first_seen,
+       max(good."timestamp") AS last_seen
+FROM w LEFT JOIN good ON good.msisdn = w.product_no GROUP BY w.product_no
+"""
+
+WATCHLIST_HITS_HOURLY_SQL = _SIGNAL_SPLIT_SQL + """
+, w AS (SELECT DISTINCT product_no FROM subscriber_watch WHERE product_no IS NOT NULL)
+SELECT msisdn, make_timestamp(epoch_us("timestamp") // 3600000000 * 3600000000) AS hour_start, count(*) AS hits
+FROM good JOIN w ON good.msisdn = w.product_no GROUP BY ALL
+"""
+
+CELL_HOURLY_ACTIVITY_SQL = _SIGNAL_EVENTS_SQL + """
+SELECT tac, eci, make_timestamp(epoch_us(event_time) // 3600000000 * 3600000000) AS hour_start,
+       count(*) AS records, count(DISTINCT CASE WHEN msisdn <> '' THEN msisdn END) AS subscribers
+FROM ev GROUP BY ALL
+"""
+
+CELL_DISTINCT_SUBSCRIBERS_SQL = _SIGNAL_EVENTS_SQL + """
+SELECT tac, eci, CAST(event_time AS DATE) AS day, count(DISTINCT msisdn) AS subscribers
+FROM ev WHERE msisdn <> '' GROUP BY ALL
+"""
+
+APN_USAGE_DAILY_SQL = _SIGNAL_EVENTS_SQL + """
+SELECT lower(apn) AS apn, CAST(event_time AS DATE) AS day, count(*) AS records,
+       count(DISTINCT CASE WHEN msisdn <> '' THEN msisdn END) AS subscribers
+FROM ev GROUP BY ALL
+"""
+
+SUBSCRIBER_LAST_LOCATION_SQL = _SIGNAL_EVENTS_SQL + """
+SELECT msisdn, m.t AS event_time, m.tac AS tac, m.eci AS eci, m.apn AS apn
+FROM (SELECT msisdn, max({'t': event_time, 'p': "partition", 'o': "offset", 'tac': tac, 'eci': eci, 'apn': apn}) AS m
+      FROM ev WHERE msisdn <> '' GROUP BY msisdn)
+"""
+
+TOP_SUBSCRIBERS_SQL = _SIGNAL_SPLIT_SQL + """
+, c AS (SELECT msisdn, count(*) AS records FROM good WHERE msisdn <> '' GROUP BY msisdn)
+SELECT CAST(row_number() OVER (ORDER BY records DESC, msisdn) AS INTEGER) AS rank, msisdn, records,
+       records / (SELECT sum(records) FROM c) AS share
+FROM c ORDER BY rank LIMIT 10
+"""
+
+LATE_SIGNAL_REPORT_SQL = _SIGNAL_EVENTS_SQL + """
+SELECT make_timestamp(epoch_us("timestamp") // 3600000000 * 3600000000) AS hour_start, count(*) AS records,
+       count(*) FILTER (WHERE (epoch_us("timestamp") - epoch_us(event_time)) / 1e6 > 600) AS late,
+       max((epoch_us("timestamp") - epoch_us(event_time)) / 1e6) AS max_lag_s
+FROM ev GROUP BY ALL
+"""
+
+SIGNAL_WINDOW_COUNTS_SQL = """
+SELECT make_timestamp(epoch_us("timestamp") // 60000000 * 60000000) AS window_start, count(*) AS messages,
+       count(DISTINCT key) AS subscribers
+FROM signal_log GROUP BY ALL
+"""
+
+SUBSCRIBER_DAILY_ACTIVITY_SQL = _SIGNAL_EVENTS_SQL + """
+SELECT msisdn, CAST(event_time AS DATE) AS day, count(*) AS records, count(DISTINCT (tac, eci)) AS cells,
+       min(event_time) AS first_event, max(event_time) AS last_event
+FROM ev WHERE msisdn <> '' GROUP BY ALL
+"""
+
 WATCHLIST_MATCH_SQL = _SIGNAL_SPLIT_SQL + """
 SELECT concat_ws(',', imsi, msisdn, tac, eci, apn) AS value
 FROM good JOIN subscriber_watch w ON good.msisdn = w.product_no
