@@ -8,6 +8,46 @@ from sigflow.operators import employees
 from sigflow.sources.tables import read_table
 
 
+# Employee records in SQL: one JSON object per non-empty line; age may be a digit string.
+_EMPLOYEES_SQL = """
+WITH e AS (
+  SELECT value AS v FROM employee_json WHERE value <> '' AND json_valid(value) AND json_type(value) = 'OBJECT'
+), p AS (
+  SELECT json_extract_string(v, '$.name') AS name, json_extract_string(v, '$."job number"') AS job,
+         CASE WHEN json_type(v, '$.age') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(v, '$.age') AS BIGINT)
+              WHEN json_type(v, '$.age') = 'VARCHAR' AND regexp_full_match(json_extract_string(v, '$.age'), '[+-]?[0-9]+')
+                THEN TRY_CAST(json_extract_string(v, '$.age') AS BIGINT) END AS age,
+         json_extract_string(v, '$.gender') AS gender,
+         CASE WHEN json_type(v, '$.depId') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract_string(v, '$.depId') AS BIGINT) END AS "depId"
+  FROM e
+)
+"""
+
+EMPLOYEE_RECORDS_SQL = _EMPLOYEES_SQL + 'SELECT name, job AS id, age, gender, "depId" FROM p'
+
+EMPLOYEE_NAME_EXPORT_SQL = _EMPLOYEES_SQL + "SELECT name AS value FROM p"
+
+EMPLOYEE_DEPARTMENT_JOIN_SQL = _EMPLOYEES_SQL + """
+SELECT p.name, p.job AS job_number, p.age, p.gender, p."depId", d."depId" AS dept_id, d.name AS dept_name
+FROM p FULL OUTER JOIN departments d ON p."depId" = d."depId"
+"""
+
+DEPARTMENT_REPORT_SQL = _EMPLOYEES_SQL + """
+SELECT d.name, max(p.age) AS max_age, count(p.gender) AS gender_count
+FROM p FULL OUTER JOIN departments d ON p."depId" = d."depId" GROUP BY d.name
+"""
+
+OLDEST_EMPLOYEE_PER_DEPARTMENT_SQL = _EMPLOYEES_SQL + """
+SELECT "depId", name, job AS job_number, age FROM (
+  SELECT *, row_number() OVER (PARTITION BY "depId" ORDER BY age DESC, job DESC NULLS LAST,
+                                                        name DESC NULLS LAST) AS n
+  FROM p WHERE "depId" IS NOT NULL AND age IS NOT NULL) WHERE n = 1
+"""
+
+DEPARTMENT_TABLE_SQL = 'SELECT "depId", name FROM departments'
+
+
 def _employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return employees.parse_employees(read_table(spark, tables_dir, "employee_json"))
 

@@ -65,6 +65,15 @@ SELECT l.topic, l."partition", l."offset", l."timestamp"
 FROM signal_log l JOIN st USING (topic, "partition") WHERE l."offset" >= st.start_o
 """
 
+DECODE_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", decode(key) AS key, decode(value) AS value FROM message_log
+"""
+
+FILES_TO_TOPIC_SQL = r"""
+SELECT 'cepUserPhone' AS topic, CAST(NULL AS BLOB) AS key, encode(value) AS value
+FROM text_files WHERE regexp_matches(value, '[^\x00-\x20]')
+"""
+
 TOPIC_ARCHIVE_SQL = """
 SELECT topic, decode(value) AS value FROM message_log WHERE value IS NOT NULL
 """

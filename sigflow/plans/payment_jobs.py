@@ -9,6 +9,64 @@ from sigflow.operators import payments
 from sigflow.sources.tables import read_table
 
 
+# Payments in SQL: the JSON type of each member decides whether the message is usable.
+_PAYMENTS_SQL = r"""
+WITH p AS (
+  SELECT "partition", "offset", "timestamp", decode(value) AS line FROM message_log WHERE topic = 'user_payment'
+), j AS (
+  SELECT *, CASE WHEN line IS NOT NULL AND json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS obj
+  FROM p
+), f AS (
+  SELECT *, json_type(obj, '$.user') AS ut, json_extract_string(obj, '$.user') AS usr,
+         json_type(obj, '$.payment') AS pt,
+         regexp_replace(json_extract_string(obj, '$.payment'), '\s', '', 'g') AS ptxt
+  FROM j
+), r AS (
+  SELECT *,
+         CASE WHEN obj IS NULL THEN 'malformed json'
+              WHEN ut IS DISTINCT FROM 'VARCHAR' THEN 'bad user'
+              WHEN pt IS NULL OR pt = 'NULL' THEN 'missing payment'
+              WHEN pt NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+                   OR NOT regexp_full_match(ptxt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                THEN 'bad payment' END AS reason
+  FROM f
+), good AS (
+  SELECT "timestamp", usr AS "user", CAST(ptxt AS DECIMAL(30, 10)) AS amount
+  FROM r WHERE reason IS NULL AND usr <> 'zhangsan'
+)
+"""
+
+PAYMENT_QUARANTINE_SQL = _PAYMENTS_SQL + """
+SELECT "partition", "offset", line AS value, reason FROM r WHERE reason IS NOT NULL
+"""
+
+PAYMENT_BATCH_TOTALS_SQL = _PAYMENTS_SQL + """
+SELECT make_timestamp(epoch_us("timestamp") // 60000000 * 60000000) AS window_start, "user",
+       CAST(round(sum(amount), 2) AS DECIMAL(18, 2)) AS batch_sum
+FROM good GROUP BY ALL
+"""
+
+PAYMENT_RUNNING_TOTALS_SQL = _PAYMENTS_SQL + """
+SELECT "user", CAST(round(sum(amount), 2) AS DECIMAL(18, 2)) AS total FROM good GROUP BY ALL
+"""
+
+PAYMENT_GRAND_TOTAL_SQL = _PAYMENTS_SQL + """
+SELECT count(*) AS payments, CAST(round(sum(amount), 2) AS DECIMAL(18, 2)) AS total FROM good
+"""
+
+PAYMENT_DAILY_TOTALS_SQL = _PAYMENTS_SQL + """
+SELECT "user", CAST(make_timestamp(epoch_us("timestamp")) AS DATE) AS day, count(*) AS payments,
+       CAST(round(sum(amount), 2) AS DECIMAL(18, 2)) AS total
+FROM good GROUP BY ALL
+"""
+
+PAYMENT_TOP_USERS_SQL = _PAYMENTS_SQL + """
+, t AS (SELECT "user", CAST(round(sum(amount), 2) AS DECIMAL(18, 2)) AS total FROM good GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, "user") AS INTEGER) AS rank, "user", total
+FROM t ORDER BY rank LIMIT 10
+"""
+
+
 def _payment_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = read_table(spark, tables_dir, "message_log")
     return log.where(F.col("topic") == payments.PAYMENT_TOPIC)

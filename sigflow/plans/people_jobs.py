@@ -22,6 +22,16 @@ WITH raw AS (
 )
 """
 
+PEOPLE_FILTER_TOPIC_FILES_SQL = _PEOPLE_SPLIT_SQL + """
+, s AS (SELECT topic, "partition", max(next_offset) AS stored FROM offset_store
+        WHERE group_id = 'people_filter' GROUP BY ALL)
+SELECT typed.topic, typed."partition", typed."offset",
+       '[' || name || ',' || phone || ',' || CAST(age AS VARCHAR) || ']' AS value
+FROM typed LEFT JOIN s ON typed.topic = s.topic AND typed."partition" = s."partition"
+WHERE n >= 4 AND age IS NOT NULL AND contains(phone, '183111') AND age BETWEEN 20 AND 30
+  AND (s.stored IS NULL OR typed."offset" >= s.stored)
+"""
+
 PEOPLE_PARSE_SQL = _PEOPLE_SPLIT_SQL + """
 SELECT "partition", "offset", name, phone, age, sex FROM typed WHERE n >= 4 AND age IS NOT NULL
 """

@@ -8,6 +8,59 @@ from sigflow.operators import sheets
 from sigflow.sources.tables import read_table
 
 
+ARRAY_POSITIONS_SQL = """
+SELECT sheet_id, CAST(i - 1 AS INTEGER) AS pos, CAST(len(nums) - i AS INTEGER) AS rev_pos, nums[i] AS value
+FROM number_sheets, range(1, len(nums) + 1) t(i) WHERE nums IS NOT NULL
+"""
+
+ARRAY_FILTER_MAP_SQL = """
+SELECT sheet_id, list_transform(nums, lambda x: x * 2) AS doubled,
+       list_transform(list_filter(nums, lambda x: x % 2 = 0), lambda x: x * 2) AS evens_doubled
+FROM number_sheets
+"""
+
+ARRAY_STATS_SQL = """
+SELECT sheet_id, CAST(list_sum(nums) AS BIGINT) AS total, list_max(nums) AS max_value, list_min(nums) AS min_value,
+       list_max(words) AS max_word
+FROM number_sheets
+"""
+
+ARRAY_SORTED_SQL = """
+SELECT sheet_id, list_sort(nums, 'ASC', 'NULLS LAST') AS ascending, list_sort(nums, 'DESC', 'NULLS LAST') AS descending
+FROM number_sheets
+"""
+
+ARRAY_TO_STRING_SQL = """
+SELECT sheet_id,
+       CASE WHEN nums IS NOT NULL THEN coalesce(list_aggr(list_transform(list_filter(nums, lambda x: x IS NOT NULL),
+                                                 lambda x: CAST(x AS VARCHAR)), 'string_agg', ' and '), '') END AS joined,
+       CASE WHEN nums IS NOT NULL THEN '{' || coalesce(list_aggr(list_transform(list_filter(nums, lambda x: x IS NOT NULL),
+                                                 lambda x: CAST(x AS VARCHAR)), 'string_agg', ','), '') || '}' END AS braced
+FROM number_sheets
+"""
+
+NESTED_GRID_SQL = """
+SELECT sheet_id, 'grid' AS kind, CAST(r AS INTEGER) AS r, CAST(c AS INTEGER) AS c,
+       CASE WHEN r = 1 AND c = 2 THEN 42 ELSE 0 END AS value
+FROM number_sheets, range(grid_rows) tr(r), range(grid_cols) tc(c)
+UNION ALL
+SELECT sheet_id, 'triangle', CAST(r AS INTEGER), CAST(c AS INTEGER), 0
+FROM number_sheets, range(grid_rows) tr(r), range(r + 1) tc(c)
+"""
+
+MAP_SORTED_ENTRIES_SQL = """
+SELECT sheet_id, CAST(i - 1 AS INTEGER) AS pos, e[i].key AS name, e[i].value AS score
+FROM (SELECT sheet_id, list_sort(map_entries(scores)) AS e FROM number_sheets WHERE scores IS NOT NULL),
+     range(1, len(e) + 1) t(i)
+"""
+
+MAP_INVERT_SQL = """
+SELECT sheet_id, e.value AS score, max(e.key) AS name
+FROM (SELECT sheet_id, unnest(map_entries(scores)) AS e FROM number_sheets)
+WHERE e.value IS NOT NULL GROUP BY ALL
+"""
+
+
 def _sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "number_sheets")
 

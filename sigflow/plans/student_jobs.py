@@ -8,6 +8,24 @@ from pyspark.sql import functions as F
 from sigflow.operators import students
 from sigflow.sources.tables import read_table
 
+STUDENT_LOAD_SQL = r"""
+WITH f AS (
+  SELECT regexp_split_to_array(regexp_replace(value, '^\s+|\s+$', '', 'g'), '\s+') AS f FROM student_lines
+)
+SELECT id, name, gender, age FROM student_table
+UNION ALL
+SELECT TRY_CAST(f[1] AS INTEGER), f[2], f[3], TRY_CAST(f[4] AS INTEGER) FROM f
+WHERE len(f) >= 4 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_full_match(f[4], '[+-]?[0-9]+')
+  AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL
+"""
+
+STUDENT_MESSAGES_SQL = """
+WITH m AS (SELECT decode(key) AS key, decode(value) AS v FROM message_log WHERE topic = 'student_info'),
+o AS (SELECT key, json_extract_string(v, '$.id') AS id, json_extract_string(v, '$.name') AS name
+      FROM m WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT')
+SELECT key, id, name, 'student:' || id || ': ' || name || '!' AS label FROM o
+"""
+
 STUDENT_RAW_LABELS_SQL = """
 SELECT 'student:' || decode(value) || '!' AS label FROM message_log
 WHERE topic = 'student_info' AND value IS NOT NULL
