@@ -93,22 +93,38 @@ def _overwrite_table(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def start_payment_running_totals(message_stream: DataFrame, totals_dir: str, checkpoint_dir: str,
-                                 trigger: dict | None = None) -> StreamingQuery:
-    """Keep all-time totals per user; after each batch the folder holds every user's total.
-
-    The aggregation runs in complete mode, so idle users are re-emitted with
-    their totals; state is restored from the checkpoint on restart.  Each
-    batch overwrites the folder, so replaying a batch is harmless.
+                                 trigger: dict | None = None, output_mode: str = "complete") -> StreamingQuery:
+    """Keep all-time totals per user, restored from the checkpoint after a restart.
+
+    `complete` (the default): after each batch the folder holds every user's
+    total, idle users included; each batch overwrites it, so a replay is
+    harmless.  `update`, for many users: each batch writes only the users it
+    changed into `batch=<id>`, replaced if the batch is replayed, and
+    `latest_totals` reads the newest total per user.
     """
+    if output_mode not in ("complete", "update"):
+        raise ValueError(f"output_mode must be 'complete' or 'update', not {output_mode!r}")
     good = payments.good_payments(message_stream.where(F.col("topic") == payments.PAYMENT_TOPIC))
     totals = payments.totals_by_user(good)
-    writer = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_overwrite_table(totals_dir)))
+
+    def write_changed(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(totals_dir))
+
+    sink = _overwrite_table(totals_dir) if output_mode == "complete" else write_changed
+    writer = (totals.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(sink))
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
+def latest_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
+    """The newest total per user from folders written in `update` mode."""
+    return (spark.read.parquet(totals_dir).groupBy("user")
+            .agg(F.max_by("total", "batch").alias("total")))
+
+
 def start_payment_batch_totals(message_stream: DataFrame, output_dir: str, checkpoint_dir: str,
                                quarantine_dir: str | None = None, late_delay: str = "1 hour",
                                trigger: dict | None = None) -> list[StreamingQuery]:
