@@ -142,4 +142,5 @@ def files_to_topic(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_OU
     lines = read_table(spark, tables_dir, "text_files")
     return (lines.where(~is_blank("value"))
             .select(F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
-                    F.encode("value", "UTF-8").alias("value")))
+                    # Spark strings are UTF-8 already: the cast hands over their bytes.
+                    F.col("value").cast("binary").alias("value")))

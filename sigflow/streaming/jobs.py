@@ -222,7 +222,8 @@ def start_people_topic_files(spark: SparkSession, message_stream: DataFrame, off
 def start_files_to_topic(line_stream: DataFrame, sink: Callable[[DataFrame], StreamingQuery],
                          topic: str = "cepUserPhone") -> StreamingQuery:
     """Publish every non-blank line as a message with no key; `sink` starts the Kafka (or test) writer."""
-    messages = to_messages(line_stream.where(~is_blank("value")), topic, F.encode("value", "UTF-8"))
+    # Spark strings are UTF-8 already: the cast hands over their bytes without re-encoding.
+    messages = to_messages(line_stream.where(~is_blank("value")), topic, F.col("value").cast("binary"))
     return sink(messages)
 
 
