@@ -46,13 +46,29 @@ def start_quarantine(bad: DataFrame, path: str, checkpoint_dir: str, trigger: di
 
 
 def start_watchlist_match(signal_stream: DataFrame, watch: DataFrame, output_dir: str, checkpoint_dir: str,
-                          quarantine_dir: str | None = None, trigger: dict | None = None) -> list[StreamingQuery]:
+                          quarantine_dir: str | None = None, trigger: dict | None = None,
+                          one_read: bool = False) -> list[StreamingQuery]:
     """Append `imsi,msisdn,tac,eci,apn` lines of watched subscribers to a text folder.
 
     `watch` is a batch frame (a JDBC or Parquet read) and is not cached, so
     every micro-batch joins against its current rows.  Bad records go to
-    `quarantine_dir` (a second query with its own checkpoint) when given.
+    `quarantine_dir` when given: by default as a second query with its own
+    checkpoint (file sinks, exactly-once), or with `one_read` from the same
+    micro-batch, so the source is consumed once.  In that mode each batch
+    writes `batch=<id>` folders under both outputs and replaces them if the
+    batch is replayed.
     """
+    if one_read and quarantine_dir is not None:
+        def process(batch: DataFrame, batch_id: int) -> None:
+            batch = batch.persist()
+            lines = watchlist.watchlist_lines(watchlist.match_watchlist(parse_signals(batch, keep=[]), watch))
+            _write_batch(lines, output_dir, batch_id, "text")
+            _write_batch(signal_quarantine(batch), quarantine_dir, batch_id, "parquet")
+            batch.unpersist()
+        writer = signal_stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        return [writer.start()]
     lines = watchlist.watchlist_lines(watchlist.match_watchlist(parse_signals(signal_stream, keep=[]), watch))
     queries = [_start(lines, "text", output_dir, checkpoint_dir, trigger=trigger)]
     if quarantine_dir is not None:
@@ -61,6 +77,12 @@ def start_watchlist_match(signal_stream: DataFrame, watch: DataFrame, output_dir
     return queries
 
 
+def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str) -> None:
+    """Write one micro-batch's rows under `batch=<id>`, replacing that folder only."""
+    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").format(fmt).save(path))
+
+
 def start_people_filter(message_stream: DataFrame, output_dir: str, checkpoint_dir: str,
                         quarantine_dir: str | None = None, trigger: dict | None = None,
                         phone_fragment: str = "183111", min_age: int = 20, max_age: int = 30
