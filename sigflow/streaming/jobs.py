@@ -85,12 +85,30 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str) -> None:
 
 def start_people_filter(message_stream: DataFrame, output_dir: str, checkpoint_dir: str,
                         quarantine_dir: str | None = None, trigger: dict | None = None,
-                        phone_fragment: str = "183111", min_age: int = 20, max_age: int = 30
-                        ) -> list[StreamingQuery]:
-    """Append `[name,phone,age]` lines of matching people to a text folder; bad lines to quarantine."""
+                        phone_fragment: str = "183111", min_age: int = 20, max_age: int = 30,
+                        one_read: bool = False) -> list[StreamingQuery]:
+    """Append `[name,phone,age]` lines of matching people to a text folder; bad lines to quarantine.
+
+    `one_read` writes both outputs from one read of each micro-batch, under
+    `batch=<id>` folders replaced on replay (see `start_watchlist_match`).
+    """
     feed = message_stream.where(F.col("topic") == people.PEOPLE_TOPIC)
-    kept = people.filter_people(people.parse_people(feed, keep=[]), phone_fragment, min_age, max_age)
-    queries = [_start(people.people_lines(kept, keep=[]), "text", output_dir, checkpoint_dir, trigger=trigger)]
+
+    def kept_lines(messages: DataFrame) -> DataFrame:
+        kept = people.filter_people(people.parse_people(messages, keep=[]), phone_fragment, min_age, max_age)
+        return people.people_lines(kept, keep=[])
+
+    if one_read and quarantine_dir is not None:
+        def process(batch: DataFrame, batch_id: int) -> None:
+            batch = batch.persist()
+            _write_batch(kept_lines(batch), output_dir, batch_id, "text")
+            _write_batch(people.people_quarantine(batch), quarantine_dir, batch_id, "parquet")
+            batch.unpersist()
+        writer = feed.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        return [writer.start()]
+    queries = [_start(kept_lines(feed), "text", output_dir, checkpoint_dir, trigger=trigger)]
     if quarantine_dir is not None:
         queries.append(start_quarantine(people.people_quarantine(feed), quarantine_dir,
                                         checkpoint_dir.rstrip("/") + "-quarantine", trigger))
