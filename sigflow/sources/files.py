@@ -26,8 +26,10 @@ def stream_directory_lines(spark: SparkSession, directory: str, charset: str = "
     """Stream the lines of files dropped into a directory, each file read once.
 
     Files are split into lines on '\\n'; the bytes of each line are then decoded
-    in `charset`, which must encode '\\n' as one byte (ASCII-compatible).  Output
-    columns: `file_name`, `file_time` (modification time) and `value`.
+    in `charset`, which must encode '\\n' as one byte (ASCII-compatible).  Charsets
+    outside Spark's standard set (GBK, for one) also need
+    `spark.sql.legacy.javaCharsets=true`.  Output columns: `file_name`,
+    `file_time` (modification time) and `value`.
     """
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
