@@ -10,6 +10,12 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
+def length_or_zero(a: Column | str) -> Column:
+    """Number of elements; 0 for a null array whatever the session's null-size setting."""
+    a = _col(a)
+    return F.when(a.isNull(), F.lit(0)).otherwise(F.size(a))
+
+
 def index_range(n: Column | str, step: int = 1) -> Column:
     """0, step, 2*step ... below n; empty when n <= 0 (unlike `sequence(0, -1)`)."""
     n = _col(n)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sigflow.functions.arrays import length_or_zero
 from sigflow.functions.format import format_row
 from sigflow.functions.text import decode_utf8, is_integer_text, strip_whitespace
 
@@ -25,7 +26,7 @@ def split_people(messages: DataFrame, keep: list[str]) -> DataFrame:
     parts = F.split(line, ",", len(PEOPLE_FIELDS) + 1)
     age_text = strip_whitespace(F.get(F.col("_parts"), 2))
     age = F.when(is_integer_text(age_text), age_text.try_cast("int"))
-    n = F.coalesce(F.size("_parts"), F.lit(0))
+    n = length_or_zero("_parts")
     return (messages.select(*keep, line.alias("line"), parts.alias("_parts"))
             .select(*keep, "line",
                     F.get(F.col("_parts"), 0).alias("name"), F.get(F.col("_parts"), 1).alias("phone"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sigflow.functions.arrays import length_or_zero
 from sigflow.functions.text import decode_utf8, split_keep_empty
 from sigflow.functions.time import epoch_millis_to_timestamp
 
@@ -41,7 +42,7 @@ def split_signals(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     # optimizer from copying the split into each later filter: every line is split once.
     return (log.select(*keep, F.explode(F.array(_fields(F.col("value")))).alias("_fields"),
                        F.col("value").isNull().alias("_null"))
-            .withColumn("field_count", F.coalesce(F.size("_fields"), F.lit(0)).cast("int")))
+            .withColumn("field_count", length_or_zero("_fields").cast("int")))
 
 
 def _pick(extra: dict[str, int] | None) -> list[Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigflow.functions import json as J
+from sigflow.functions.arrays import length_or_zero
 from sigflow.functions.format import format_label
 from sigflow.functions.text import decode_utf8, is_integer_text, whitespace_fields
 
@@ -30,7 +31,7 @@ def split_student_lines(lines: DataFrame) -> DataFrame:
             .select("value",
                     _int_field(fields, 0).alias("id"), F.get(fields, 1).alias("name"),
                     F.get(fields, 2).alias("gender"), _int_field(fields, 3).alias("age"),
-                    (F.size(fields) >= 4).alias("_enough"))
+                    (length_or_zero(fields) >= 4).alias("_enough"))
             .withColumn("good", F.col("_enough") & F.col("id").isNotNull() & F.col("age").isNotNull())
             .drop("_enough"))
 
