@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sigflow.operators import offsets, students
 from sigflow.plans import employee_jobs, message_jobs, payment_jobs, people_jobs, signal_jobs, student_jobs, text_jobs
-from sigflow.sinks import files, jdbc, kafka
+from sigflow.sinks import files, jdbc, kafka, offset_store
 from sigflow.sources.tables import read_table
 
 
@@ -21,26 +21,32 @@ def export_employee_names(spark: SparkSession, tables_dir: str, path: str) -> No
 
 
 def export_employees_parquet(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Employee records as Parquet, 'job number' renamed to id; fails if `path` exists."""
     files.write_parquet(employee_jobs.employee_records(spark, tables_dir), path)
 
 
 def export_employees_json(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Employee records as JSON lines, null fields left out; fails if `path` exists."""
     files.write_json_lines(employee_jobs.employee_records(spark, tables_dir), path)
 
 
 def save_department_table(spark: SparkSession, tables_dir: str, table_name: str = "departments") -> DataFrame:
-    """Save the department file as a catalog table (replacing any earlier one) and return the table."""
-    files.save_table(employee_jobs.department_table(spark, tables_dir), table_name)
+    """Save the department file as a catalog table, replacing any earlier one, and return the table."""
+    files.save_table(employee_jobs.department_table(spark, tables_dir), table_name, mode="overwrite")
     return spark.table(table_name)
 
 
-def store_parsed_signals(spark: SparkSession, tables_dir: str, path: str) -> None:
-    """Parsed records as Parquet partitioned by arrival day; rerunning replaces only those days."""
-    files.write_parquet(signal_jobs.parsed_signal_store(spark, tables_dir), path, partition_by=["day"])
+def store_parsed_signals(spark: SparkSession, tables_dir: str, path: str, mode: str = "errorifexists") -> None:
+    """Parsed records as Parquet partitioned by arrival day.
+
+    A rerun with `mode="overwrite"` replaces only the days present, leaving the same rows.
+    """
+    files.write_parquet(signal_jobs.parsed_signal_store(spark, tables_dir), path, partition_by=["day"], mode=mode)
 
 
-def store_deduplicated_signals(spark: SparkSession, tables_dir: str, path: str) -> None:
-    files.write_parquet(message_jobs.signal_dedup(spark, tables_dir), path)
+def store_deduplicated_signals(spark: SparkSession, tables_dir: str, path: str, mode: str = "errorifexists") -> None:
+    """The de-duplicated signalling log as a Parquet table."""
+    files.write_parquet(message_jobs.signal_dedup(spark, tables_dir), path, mode=mode)
 
 
 def write_quarantines(spark: SparkSession, tables_dir: str, root: str) -> None:
@@ -79,15 +85,14 @@ def publish_file_lines(spark: SparkSession, tables_dir: str, bootstrap_servers:
     kafka.write_messages(message_jobs.files_to_topic(spark, tables_dir, topic), bootstrap_servers, acks)
 
 
-def write_then_commit(batch: DataFrame, output: DataFrame, output_path: str, offset_store: DataFrame,
-                      store_path: str, group_id: str, committed_at=None) -> None:
-    """Append a batch's output lines, and only then replace the offset store with the new positions.
+def write_then_commit(batch: DataFrame, output: DataFrame, output_path: str, store_dir: str,
+                      group_id: str, committed_at=None) -> None:
+    """Append a batch's output lines, and only then commit the batch's next offsets.
 
-    If the write raises, nothing is committed.  The store has one row per
-    (group, topic, partition), so it is small enough to stage through
-    `checkpoint` before overwriting the folder it was read from.
+    The commit adds a new snapshot of the store (see `offset_store`); if the
+    write raises, no snapshot is added and the store is unchanged.
     """
     files.write_lines(output, output_path, mode="append")
     when = F.current_timestamp() if committed_at is None else committed_at
-    new_store = offsets.commit_offsets(offset_store, batch, group_id, when).checkpoint()
-    new_store.write.mode("overwrite").parquet(store_path)
+    current = offset_store.read_latest(batch.sparkSession, store_dir)
+    offset_store.write_snapshot(offsets.commit_offsets(current, batch, group_id, when), store_dir)

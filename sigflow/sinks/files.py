@@ -16,10 +16,12 @@ def write_lines(df: DataFrame, path: str, column: str = "value", mode: str = "er
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "overwrite") -> None:
-    """Write Parquet; with partition columns and overwrite, only the partitions present are replaced.
+                  mode: str = "errorifexists") -> None:
+    """Write Parquet; by default fail if the folder exists.
 
-    Dynamic partition overwrite makes a rerun over the same input leave the same rows.
+    With partition columns and `mode="overwrite"` (the caller's choice), only
+    the partitions present in `df` are replaced, so a rerun over the same
+    input leaves the same rows.
     """
     writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     if partition_by:
@@ -32,8 +34,8 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     df.write.mode(mode).option("ignoreNullFields", "true").json(path)
 
 
-def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> None:
-    """Save as a named catalog table, replacing an earlier one by default."""
+def save_table(df: DataFrame, name: str, mode: str = "errorifexists") -> None:
+    """Save as a named catalog table; `mode="overwrite"` replaces an earlier one."""
     df.write.mode(mode).saveAsTable(name)
 
 

@@ -4,7 +4,8 @@ Each function starts one query and returns it.  Position and state live in
 the query's checkpoint folder, so a restart on the same folder resumes with
 no row lost or repeated.  File sinks commit through their `_spark_metadata`
 log and are exactly-once for readers that honour it; `foreachBatch` writers
-here are idempotent per batch id.
+here are idempotent per batch id: they replace only the `batch=<id>` folder
+the same query wrote for that batch, or append rows a reader collapses.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from sigflow.operators import payments, people, watchlist, words
 from sigflow.operators.joins import broadcast_if_bounded
 from sigflow.operators.messages import topic_values
 from sigflow.operators.signals import parse_signals, signal_quarantine
+from sigflow.sinks import offset_store
 from sigflow.sinks.kafka import to_messages
-from sigflow.sources.tables import OFFSET_STORE_SCHEMA
 
 
 def _start(df: DataFrame, fmt: str, path: str | None, checkpoint_dir: str, mode: str = "append",
@@ -126,42 +127,35 @@ def start_topic_archive(message_stream: DataFrame, output_dir: str, checkpoint_d
                   partition_by=["topic"])
 
 
-def _overwrite_table(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def start_payment_running_totals(message_stream: DataFrame, totals_dir: str, checkpoint_dir: str,
                                  trigger: dict | None = None, output_mode: str = "complete") -> StreamingQuery:
     """Keep all-time totals per user, restored from the checkpoint after a restart.
 
-    `complete` (the default): after each batch the folder holds every user's
-    total, idle users included; each batch overwrites it, so a replay is
-    harmless.  `update`, for many users: each batch writes only the users it
-    changed into `batch=<id>`, replaced if the batch is replayed, and
-    `latest_totals` reads the newest total per user.
+    Each batch appends its totals under `batch=<id>`; `latest_totals` reads the
+    newest total of every user.  `complete` (the default) writes every user's
+    total after each batch, idle users included; `update`, for many users,
+    writes only the users the batch changed.  A replayed batch appends the
+    same rows again, which the reader cannot tell apart, so nothing is deleted.
     """
     if output_mode not in ("complete", "update"):
         raise ValueError(f"output_mode must be 'complete' or 'update', not {output_mode!r}")
     good = payments.good_payments(message_stream.where(F.col("topic") == payments.PAYMENT_TOPIC))
     totals = payments.totals_by_user(good)
 
-    def write_changed(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(totals_dir))
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(totals_dir)
 
-    sink = _overwrite_table(totals_dir) if output_mode == "complete" else write_changed
     writer = (totals.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(sink))
+              .foreachBatch(append_batch))
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
 def latest_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
-    """The newest total per user from folders written in `update` mode."""
-    return (spark.read.parquet(totals_dir).groupBy("user")
+    """The newest total per user from the folders the running-totals stream appends."""
+    schema = f"user string, total {payments.TOTAL_TYPE}, batch long"
+    return (spark.read.schema(schema).parquet(totals_dir).groupBy("user")
             .agg(F.max_by("total", "batch").alias("total")))
 
 
@@ -231,8 +225,9 @@ def start_people_topic_files(spark: SparkSession, message_stream: DataFrame, off
     """Resume at the group's stored offsets, write kept people lines per topic, then commit offsets.
 
     Each micro-batch: drop rows before the stored position, write lines into
-    `topic=<t>/batch=<id>` folders, and only after that write succeeds
-    replace the offset store with the batch's next offsets.  A failing batch
+    `topic=<t>/batch=<id>` folders, and only after that write succeeds add a
+    snapshot of the offset store (`sigflow.sinks.offset_store`) with the
+    batch's next offsets.  A failing batch
     raises before the commit, so the store never runs ahead of the output,
     and a replayed batch replaces its own folders instead of adding lines.
     """
@@ -240,17 +235,15 @@ def start_people_topic_files(spark: SparkSession, message_stream: DataFrame, off
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        store = spark.read.schema(OFFSET_STORE_SCHEMA).parquet(offset_store_dir)
+        store = offset_store.read_latest(spark, offset_store_dir)
         resumed = offset_ops.resume_from_offsets(batch, store, group_id)
         parsed = people.parse_people(resumed, keep=["topic", "partition", "offset"])
         lines = people.people_lines(people.filter_people(parsed), keep=["topic"])
         # One sub-folder per batch id, replaced on replay: a retried batch does not write twice.
         (lines.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("topic", "batch").text(output_dir))
-        # Stage the new store (one row per group, topic and partition) in the checkpoint
-        # folder, so the overwrite does not read the folder it replaces.
-        new_store = offset_ops.commit_offsets(store, resumed, group_id, F.current_timestamp()).checkpoint()
-        new_store.write.mode("overwrite").parquet(offset_store_dir)
+        offset_store.write_snapshot(offset_ops.commit_offsets(store, resumed, group_id, F.current_timestamp()),
+                                    offset_store_dir)
         batch.unpersist()
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)
