@@ -19,6 +19,21 @@ SELECT sheet_id, list_transform(nums, lambda x: x * 2) AS doubled,
 FROM number_sheets
 """
 
+ARRAY_KEEP_FIRST_NEGATIVE_SQL = """
+SELECT sheet_id,
+       CASE WHEN p IS NULL THEN nums ELSE list_filter(nums, lambda x, i: i <= p OR x > 0) END AS kept
+FROM (SELECT sheet_id, nums, list_position(list_transform(nums, lambda x: coalesce(x < 0, false)), true) AS p
+      FROM number_sheets)
+"""
+
+MAP_LOOKUP_SQL = """
+SELECT sheet_id, CAST(i - 1 AS INTEGER) AS pos, removals[i] AS name,
+       coalesce(map_contains(scores, removals[i]), false) AS present, scores[removals[i]] AS score,
+       CASE WHEN coalesce(map_contains(scores, removals[i]), false) THEN scores[removals[i]] ELSE 0 END
+         AS score_or_zero
+FROM number_sheets, range(1, len(removals) + 1) t(i) WHERE removals IS NOT NULL
+"""
+
 ARRAY_STATS_SQL = """
 SELECT sheet_id, CAST(list_sum(nums) AS BIGINT) AS total, list_max(nums) AS max_value, list_min(nums) AS min_value,
        list_max(words) AS max_word
