@@ -19,7 +19,8 @@ WITH raw AS (
   FROM signal_log
 ), good AS (
   SELECT topic, "partition", "offset", "timestamp", key,
-         f[6] AS imsi, f[8] AS msisdn, f[42] AS tac, f[43] AS eci, f[46] AS apn, f[10] AS start_text
+         f[6] AS imsi, f[8] AS msisdn, f[42] AS tac, f[43] AS eci, f[46] AS apn, f[10] AS start_text,
+         f[11] AS end_text
   FROM raw WHERE len(f) >= 46
 )
 """
@@ -107,6 +108,33 @@ SELECT msisdn, CAST(event_time AS DATE) AS day, count(*) AS records, count(DISTI
 FROM ev WHERE msisdn <> '' GROUP BY ALL
 """
 
+SUBSCRIBER_SESSIONS_SQL = _SIGNAL_EVENTS_SQL + """
+, o AS (SELECT msisdn, event_time, lag(event_time) OVER (PARTITION BY msisdn ORDER BY event_time) AS prev
+        FROM ev WHERE msisdn <> ''),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY msisdn ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid
+      FROM o)
+SELECT msisdn, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS records
+FROM s GROUP BY msisdn, sid
+"""
+
+CELL_CHANGES_SQL = _SIGNAL_EVENTS_SQL + """
+, o AS (SELECT msisdn, CAST(event_time AS DATE) AS day, (tac, eci) AS cell,
+               lag((tac, eci)) OVER (PARTITION BY msisdn, CAST(event_time AS DATE)
+                                     ORDER BY event_time, "partition", "offset") AS prev
+        FROM ev WHERE msisdn <> '')
+SELECT msisdn, day, count(*) AS records, count(*) FILTER (WHERE prev IS NOT NULL AND prev <> cell) AS cell_changes
+FROM o GROUP BY ALL
+"""
+
+SIGNAL_DURATIONS_BY_APN_SQL = _SIGNAL_EVENTS_SQL + """
+, d AS (SELECT lower(apn) AS apn, (CAST(end_text AS BIGINT) - CAST(start_text AS BIGINT)) / 1000.0 AS secs
+        FROM ev WHERE regexp_full_match(end_text, '[0-9]+'))
+SELECT apn, count(*) AS records, count(*) FILTER (WHERE secs < 0) AS end_before_start,
+       avg(secs) FILTER (WHERE secs >= 0) AS mean_duration_s, max(secs) FILTER (WHERE secs >= 0) AS max_duration_s
+FROM d GROUP BY apn
+"""
+
 WATCHLIST_MATCH_SQL = _SIGNAL_SPLIT_SQL + """
 SELECT concat_ws(',', imsi, msisdn, tac, eci, apn) AS value
 FROM good JOIN subscriber_watch w ON good.msisdn = w.product_no
