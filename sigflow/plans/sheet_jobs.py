@@ -63,6 +63,15 @@ SELECT sheet_id, 'triangle', CAST(r AS INTEGER), CAST(c AS INTEGER), 0
 FROM number_sheets, range(grid_rows) tr(r), range(r + 1) tc(c)
 """
 
+MAP_UPDATE_SQL = """
+SELECT sheet_id, map_from_entries(list_concat(
+         list_filter(map_entries(coalesce(scores, CAST(MAP {} AS MAP(VARCHAR, INTEGER)))),
+                     lambda e: NOT coalesce(list_contains(removals, e.key), false)
+                               AND NOT coalesce(map_contains(updates, e.key), false)),
+         map_entries(coalesce(updates, CAST(MAP {} AS MAP(VARCHAR, INTEGER)))))) AS result
+FROM number_sheets
+"""
+
 MAP_SORTED_ENTRIES_SQL = """
 SELECT sheet_id, CAST(i - 1 AS INTEGER) AS pos, e[i].key AS name, e[i].value AS score
 FROM (SELECT sheet_id, list_sort(map_entries(scores)) AS e FROM number_sheets WHERE scores IS NOT NULL),

@@ -26,6 +26,16 @@ o AS (SELECT key, json_extract_string(v, '$.id') AS id, json_extract_string(v, '
 SELECT key, id, name, 'student:' || id || ': ' || name || '!' AS label FROM o
 """
 
+STUDENT_JSON_ENCODE_SQL = """
+SELECT 'student' AS key,
+       CASE WHEN id IS NOT NULL AND name IS NOT NULL
+              THEN '{"id":' || to_json(CAST(id AS VARCHAR)) || ',"name":' || to_json(name) || '}'
+            WHEN id IS NOT NULL THEN '{"id":' || to_json(CAST(id AS VARCHAR)) || '}'
+            WHEN name IS NOT NULL THEN '{"name":' || to_json(name) || '}'
+            ELSE '{}' END AS value
+FROM student_table
+"""
+
 STUDENT_RAW_LABELS_SQL = """
 SELECT 'student:' || decode(value) || '!' AS label FROM message_log
 WHERE topic = 'student_info' AND value IS NOT NULL
