@@ -160,12 +160,13 @@ def latest_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
 
 
 def start_payment_batch_totals(message_stream: DataFrame, output_dir: str, checkpoint_dir: str,
-                               quarantine_dir: str | None = None, late_delay: str = "1 hour",
+                               quarantine_dir: str | None = None, late_delay: str = "2 hours",
                                trigger: dict | None = None) -> list[StreamingQuery]:
     """Per one-minute window of arrival and user: the payment total, appended once the window closes.
 
-    Arrival times may step back, so windows stay open for `late_delay`
-    beyond the latest arrival seen; rows later than that are dropped.
+    Arrival times step back by up to an hour, so windows stay open for
+    `late_delay` (two hours by default) beyond the latest arrival seen; rows
+    later than that are dropped.
     """
     feed = message_stream.where(F.col("topic") == payments.PAYMENT_TOPIC)
     good = payments.good_payments(feed).withWatermark("timestamp", late_delay)
@@ -180,7 +181,7 @@ def start_payment_batch_totals(message_stream: DataFrame, output_dir: str, check
 
 
 def start_stream_word_count(line_stream: DataFrame, output_dir: str, checkpoint_dir: str,
-                            time_col: str = "file_time", seconds: int = 30, late_delay: str = "1 hour",
+                            time_col: str = "file_time", seconds: int = 30, late_delay: str = "2 hours",
                             trigger: dict | None = None) -> StreamingQuery:
     """Word counts per tumbling window of file time, each window appended once when it closes."""
     toks = words.tokens(line_stream.withWatermark(time_col, late_delay), [time_col])
@@ -191,7 +192,7 @@ def start_stream_word_count(line_stream: DataFrame, output_dir: str, checkpoint_
 
 
 def start_signal_window_counts(signal_stream: DataFrame, output_dir: str, checkpoint_dir: str,
-                               late_delay: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
+                               late_delay: str = "2 hours", trigger: dict | None = None) -> StreamingQuery:
     """Messages and distinct keys per one-minute window of arrival.
 
     Streaming aggregation has no exact COUNT(DISTINCT), so two chained
@@ -207,7 +208,7 @@ def start_signal_window_counts(signal_stream: DataFrame, output_dir: str, checkp
 
 
 def start_watchlist_hits_hourly(signal_stream: DataFrame, watch: DataFrame, output_dir: str,
-                                checkpoint_dir: str, late_delay: str = "1 hour",
+                                checkpoint_dir: str, late_delay: str = "2 hours",
                                 trigger: dict | None = None) -> StreamingQuery:
     """Hits per watched msisdn and hour of arrival, appended once per hour when it closes."""
     signals = parse_signals(signal_stream, keep=["timestamp"]).withWatermark("timestamp", late_delay)
