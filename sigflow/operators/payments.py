@@ -57,10 +57,20 @@ def _reason(obj):
 
 
 def good_payments(messages: DataFrame, keep: list[str] | None = None,
-                  excluded_user: str | None = EXCLUDED_USER) -> DataFrame:
-    """Usable payments (user, amount and the kept columns), less the excluded user (exact match)."""
+                  excluded_user: str | None = EXCLUDED_USER, on_error: str = "drop") -> DataFrame:
+    """Usable payments (user, amount and the kept columns), less the excluded user (exact match).
+
+    Unusable messages are left out (`on_error="drop"`, see `payment_quarantine`)
+    or fail the job with their reason (`on_error="fail"`).
+    """
     keep = keep if keep is not None else ["timestamp"]
-    good = read_payments(messages, keep).where(F.col("reason").isNull())
+    read = read_payments(messages, keep)
+    if on_error == "fail":
+        read = read.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("unusable payment message: "), F.col("reason")))))
+    elif on_error != "drop":
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    good = read.where(F.col("reason").isNull())
     if excluded_user is not None:
         good = good.where(F.col("user") != excluded_user)
     return good.select(*keep, "user", "amount")

@@ -35,10 +35,20 @@ def split_people(messages: DataFrame, keep: list[str]) -> DataFrame:
                     .when(age.isNull(), F.lit(BAD_AGE)).alias("reason")))
 
 
-def parse_people(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Good people records with the kept columns (default partition and offset)."""
+def parse_people(messages: DataFrame, keep: list[str] | None = None, on_error: str = "drop") -> DataFrame:
+    """Good people records with the kept columns (default partition and offset).
+
+    Bad lines are left out (`on_error="drop"`, see `people_quarantine`) or
+    fail the job with their reason (`on_error="fail"`).
+    """
     keep = keep if keep is not None else ["partition", "offset"]
-    return split_people(messages, keep).where(F.col("reason").isNull()).select(*keep, *PEOPLE_FIELDS)
+    split = split_people(messages, keep)
+    if on_error == "fail":
+        split = split.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("bad people record: "), F.col("reason")))))
+    elif on_error != "drop":
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    return split.where(F.col("reason").isNull()).select(*keep, *PEOPLE_FIELDS)
 
 
 def people_quarantine(messages: DataFrame) -> DataFrame:

@@ -51,16 +51,24 @@ def _pick(extra: dict[str, int] | None) -> list[Column]:
 
 
 def parse_signals(log: DataFrame, keep: list[str] | None = None,
-                  extra_fields: dict[str, int] | None = None) -> DataFrame:
+                  extra_fields: dict[str, int] | None = None, on_error: str = "drop") -> DataFrame:
     """Good records: the kept log columns (default: position and arrival time) plus the named fields.
 
     A record is good when its value is not null and has at least 46 fields;
-    every good row is kept, repeated rows included.
+    every good row is kept, repeated rows included.  Bad records are left
+    out (`on_error="drop"`, see `signal_quarantine`) or fail the job
+    (`on_error="fail"`).
     """
     keep = keep if keep is not None else POSITION_COLUMNS
-    return (split_signals(log, keep)
-            .where(F.col("field_count") >= MIN_FIELDS)
-            .select(*keep, *_pick(extra_fields)))
+    split = split_signals(log, keep)
+    good = F.col("field_count") >= MIN_FIELDS
+    if on_error == "fail":
+        split = split.where(F.when(good, F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("bad signalling record: "), F.col("field_count").cast("string"),
+                                   F.lit(" fields")))))
+    elif on_error != "drop":
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    return split.where(good).select(*keep, *_pick(extra_fields))
 
 
 def signal_quarantine(log: DataFrame) -> DataFrame:
