@@ -343,3 +343,16 @@ def test_strict_parsing_fails_on_bad_records(spark):
             df.collect()
     good_only = envelope(spark, [(None, _signal(GOOD), "s", 0, 1, 0)])
     assert signals.parse_signals(good_only, on_error="fail").count() == 1
+
+
+def test_student_message_round_trip(spark, sf001):
+    from sigflow.sinks.kafka import to_messages
+    from sigflow.sources.tables import read_table
+    table = read_table(spark, sf001, "student_table")
+    sent = to_messages(students.encode_students(table), "student_info", "value", "key")
+    envelope_rows = sent.select("key", "value", "topic", F.lit(0).alias("partition"),
+                                F.monotonically_increasing_id().alias("offset"),
+                                F.current_timestamp().alias("timestamp"))
+    back = students.student_messages(envelope_rows).collect()
+    expected = [("student", None if r.id is None else str(r.id), r.name) for r in table.collect()]
+    assert_same_rows([(r.key, r.id, r.name) for r in back], expected, "round trip")
