@@ -41,4 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value
-    return spark.sparkContext.getCheckpointDir()
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # A session without a JVM context (Spark Connect) exposes the setting only as conf.
+        return None
