@@ -356,3 +356,15 @@ def test_student_message_round_trip(spark, sf001):
     back = students.student_messages(envelope_rows).collect()
     expected = [("student", None if r.id is None else str(r.id), r.name) for r in table.collect()]
     assert_same_rows([(r.key, r.id, r.name) for r in back], expected, "round trip")
+
+
+def test_fallback_joins_match_broadcast_joins(spark, sf001):
+    from sigflow.sources.tables import read_table
+    sig = signals.parse_signals(read_table(spark, sf001, "signal_log"), keep=["timestamp"])
+    watch = read_table(spark, sf001, "subscriber_watch")
+    for fn in (watchlist.match_watchlist, watchlist.hits_per_subscriber, watchlist.hits_hourly):
+        assert_same_rows(fn(sig, watch, max_broadcast_rows=0).collect(), fn(sig, watch).collect(), fn.__name__)
+    emps = employees.parse_employees(read_table(spark, sf001, "employee_json"))
+    depts = read_table(spark, sf001, "departments")
+    assert_same_rows(employees.join_departments(emps, depts, max_broadcast_rows=0).collect(),
+                     employees.join_departments(emps, depts).collect(), "department join")
