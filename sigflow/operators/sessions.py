@@ -5,13 +5,15 @@ all records) in one task.  Here every record-level sort is bounded by a time
 block: records are ordered only within (subscriber, block), and what crosses
 block edges is carried by one summary row per (subscriber, block).
 
-1. Within a block, the previous record comes from `lag`; the first record of
-   a block takes the last record time of the previous non-empty block.
-2. A record opens a session when it has no previous record or the gap is
-   above the limit.
-3. Each record's session start is the latest opening at or before it: a
-   running max within the block, else the latest opening carried from
-   earlier blocks.
+1. Within a block, one window pass finds the openings decided inside it (a
+   gap above the limit from the previous record) and, for each record, the
+   latest such opening at or before it.
+2. One summary row per block (first and last time, last inner opening) and a
+   window over those rows decide whether the block's first record opens a
+   session (against the previous block's last record) and, if not, which
+   earlier opening it continues.
+3. Records join their block's summary once; each record's session start is
+   its latest inner opening, else the session it entered the block in.
 4. Sessions are then a plain, map-side combinable aggregation.
 """
 
@@ -33,22 +35,22 @@ def subscriber_sessions(events: DataFrame, gap_minutes: int = 30, block_minutes:
     in_block = Window.partitionBy("msisdn", "blk").orderBy("t")
     by_block = Window.partitionBy("msisdn").orderBy("blk")
 
-    # 1. previous record time, across block edges through the previous block's last record
-    edges = (rec.groupBy("msisdn", "blk").agg(F.max("t").alias("hi"))
-             .withColumn("prev_hi", F.lag("hi").over(by_block)).drop("hi"))
-    rec = rec.withColumn("prev", F.lag("t").over(in_block)).join(edges, ["msisdn", "blk"])
-    prev = F.coalesce(F.col("prev"), F.col("prev_hi"))
-    # 2. openings
-    rec = rec.withColumn("opens", prev.isNull() | (F.col("t") - prev > gap)).drop("prev", "prev_hi")
-    # 3. latest opening at or before each record
-    opening = F.when(F.col("opens"), F.col("t"))
-    carried = (rec.groupBy("msisdn", "blk").agg(F.max(opening).alias("last_open"))
-               .withColumn("carry", F.last("last_open", ignorenulls=True).over(
-                   by_block.rowsBetween(Window.unboundedPreceding, -1)))
-               .drop("last_open"))
-    rec = (rec.withColumn("open_in_block", F.max(opening).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-           .join(carried, ["msisdn", "blk"])
-           .withColumn("session", F.coalesce("open_in_block", "carry")))
+    # 1. openings inside the block, and the latest one so far
+    prev = F.lag("t").over(in_block)
+    rec = rec.withColumn("inner_open", F.when(prev.isNotNull() & (F.col("t") - prev > gap), F.col("t")))
+    rec = rec.withColumn("inner_start", F.max("inner_open").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+    # 2. per block: does its first record open a session, and which session does it enter in
+    blocks = (rec.groupBy("msisdn", "blk")
+              .agg(F.min("t").alias("lo"), F.max("t").alias("hi"), F.max("inner_open").alias("last_inner")))
+    prev_hi = F.lag("hi").over(by_block)
+    blocks = blocks.withColumn("first_opens", prev_hi.isNull() | (F.col("lo") - prev_hi > gap))
+    blocks = blocks.withColumn("last_open", F.coalesce("last_inner", F.when(F.col("first_opens"), F.col("lo"))))
+    carried = F.last("last_open", ignorenulls=True).over(by_block.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.select("msisdn", "blk",
+                           F.when(F.col("first_opens"), F.col("lo")).otherwise(carried).alias("entry_start"))
+    # 3. each record's session start
+    rec = (rec.join(blocks, ["msisdn", "blk"])
+           .withColumn("session", F.coalesce("inner_start", "entry_start")))
     # 4. sessions
     return (rec.groupBy("msisdn", "session")
             .agg(F.min("t").alias("_s"), F.max("t").alias("_e"), F.count(F.lit(1)).alias("records"))
