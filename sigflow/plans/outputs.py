@@ -44,9 +44,16 @@ def store_parsed_signals(spark: SparkSession, tables_dir: str, path: str, mode:
     files.write_parquet(signal_jobs.parsed_signal_store(spark, tables_dir), path, partition_by=["day"], mode=mode)
 
 
-def store_deduplicated_signals(spark: SparkSession, tables_dir: str, path: str, mode: str = "errorifexists") -> None:
-    """The de-duplicated signalling log as a Parquet table."""
-    files.write_parquet(message_jobs.signal_dedup(spark, tables_dir), path, mode=mode)
+def store_deduplicated_signals(spark: SparkSession, tables_dir: str, path: str | None = None,
+                               mode: str = "errorifexists", table_name: str | None = None) -> None:
+    """The de-duplicated signalling log as a Parquet folder (`path`) or a catalog table (`table_name`)."""
+    dedup = message_jobs.signal_dedup(spark, tables_dir)
+    if table_name is not None:
+        files.save_table(dedup, table_name, mode=mode)
+    elif path is not None:
+        files.write_parquet(dedup, path, mode=mode)
+    else:
+        raise ValueError("give a path or a table name")
 
 
 def write_quarantines(spark: SparkSession, tables_dir: str, root: str) -> None:
