@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 STORE_COLUMNS = ["group_id", "topic", "partition", "next_offset", "committed_at"]
@@ -24,10 +25,12 @@ def read_latest(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def latest_version(spark: SparkSession, store_dir: str) -> int | None:
-    """Highest version number present (one small aggregate over the store's few rows)."""
-    if not os.path.isdir(store_dir) and "://" not in store_dir:
+    """Highest version number present, or None for a store not yet written."""
+    try:
+        versions = spark.read.parquet(store_dir)
+    except AnalysisException:
         return None
-    return spark.read.parquet(store_dir).agg(F.max("version")).first()[0]
+    return versions.agg(F.max("version")).first()[0]
 
 
 def write_snapshot(store: DataFrame, store_dir: str, version: int | None = None) -> int:
