@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigflow.functions import json as J
+from sigflow.operators.common import compute_once
 from sigflow.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 
 EMPLOYEE_COLUMNS = ["name", "job number", "age", "gender", "depId"]
@@ -18,7 +19,7 @@ def parse_employees(lines: DataFrame) -> DataFrame:
     values and missing members are null.  'job number' keeps its space.
     """
     obj = F.col("_obj")
-    return (lines.select(J.parse_json_object("value").alias("_obj"))
+    return (compute_once(lines, [], "_obj", J.parse_json_object("value"))
             .where(obj.isNotNull())
             .select(J.as_text(J.member(obj, "name")).alias("name"),
                     J.as_text(J.member(obj, "job number")).alias("job number"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sigflow.functions import json as J
 from sigflow.functions.text import decode_utf8, is_decimal_text, remove_whitespace
 from sigflow.functions.time import floor_to, utc_date
+from sigflow.operators.common import compute_once
 from sigflow.operators.ranking import top_n
 
 PAYMENT_TOPIC = "user_payment"
@@ -34,7 +35,9 @@ def read_payments(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     text = decode_utf8("value")
     obj = F.col("_obj")
     user_v = J.member(obj, "user")
-    return (messages.select(*keep, text.alias("line"), J.parse_json_object(text).alias("_obj"))
+    parsed = compute_once(messages.withColumn("line", text), [*keep, "line"], "_obj",
+                          J.parse_json_object(F.col("line")))
+    return (parsed
             .select(*keep, "line",
                     F.when(J.is_json_string(user_v), J.as_text(user_v)).alias("user"),
                     _amount(obj).alias("amount"),

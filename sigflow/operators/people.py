@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sigflow.functions.arrays import length_or_zero
 from sigflow.functions.format import format_row
 from sigflow.functions.text import decode_utf8, is_integer_text, strip_whitespace
+from sigflow.operators.common import compute_once
 
 PEOPLE_TOPIC = "people_feed"
 PEOPLE_FIELDS = ["name", "phone", "age", "sex"]
@@ -23,11 +24,11 @@ BAD_AGE = "bad age"
 def split_people(messages: DataFrame, keep: list[str]) -> DataFrame:
     """Decode and split each line; adds `line`, the four fields, `age` (int or null) and `reason`."""
     line = decode_utf8("value")
-    parts = F.split(line, ",", len(PEOPLE_FIELDS) + 1)
     age_text = strip_whitespace(F.get(F.col("_parts"), 2))
     age = F.when(is_integer_text(age_text), age_text.try_cast("int"))
     n = length_or_zero("_parts")
-    return (messages.select(*keep, line.alias("line"), parts.alias("_parts"))
+    parts = F.split(F.col("line"), ",", len(PEOPLE_FIELDS) + 1)
+    return (compute_once(messages.withColumn("line", line), [*keep, "line"], "_parts", parts)
             .select(*keep, "line",
                     F.get(F.col("_parts"), 0).alias("name"), F.get(F.col("_parts"), 1).alias("phone"),
                     age.alias("age"), F.get(F.col("_parts"), 3).alias("sex"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sigflow.functions.arrays import length_or_zero
 from sigflow.functions.text import decode_utf8, split_keep_empty
+from sigflow.operators.common import compute_once
 from sigflow.functions.time import epoch_millis_to_timestamp
 
 # Zero-based positions of the named fields in a signalling line.
@@ -38,11 +39,10 @@ def _fields(value: Column) -> Column:
 def split_signals(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add `_fields` (first 46 fields and the rest) and `field_count` (exact below 46)."""
     keep = keep if keep is not None else [c for c in log.columns if c != "value"]
-    # Exploding a one-element array yields exactly one row per record, and it keeps the
-    # optimizer from copying the split into each later filter: every line is split once.
-    return (log.select(*keep, F.explode(F.array(_fields(F.col("value")))).alias("_fields"),
-                       F.col("value").isNull().alias("_null"))
-            .withColumn("field_count", length_or_zero("_fields").cast("int")))
+    # Every line is split once, however many filters and fields use the pieces.
+    split = compute_once(log.withColumn("_null", F.col("value").isNull()), [*keep, "_null"], "_fields",
+                         _fields(F.col("value")))
+    return split.withColumn("field_count", length_or_zero("_fields").cast("int"))
 
 
 def _pick(extra: dict[str, int] | None) -> list[Column]:

@@ -9,6 +9,7 @@ from sigflow.functions import json as J
 from sigflow.functions.arrays import length_or_zero
 from sigflow.functions.format import format_label
 from sigflow.functions.text import decode_utf8, is_integer_text, whitespace_fields
+from sigflow.operators.common import compute_once
 
 STUDENT_TOPIC = "student_info"
 STUDENT_KEY = "student"
@@ -56,8 +57,8 @@ def student_messages(messages: DataFrame) -> DataFrame:
 
     Values that are not a JSON object give no row.
     """
-    obj = J.parse_json_object(decode_utf8("value"))
-    decoded = (messages.select(decode_utf8("key").alias("key"), obj.alias("_obj"))
+    decoded = (compute_once(messages.withColumn("key", decode_utf8("key")), ["key"], "_obj",
+                            J.parse_json_object(decode_utf8("value")))
                .where(F.col("_obj").isNotNull())
                .select("key", J.as_text(J.member(F.col("_obj"), "id")).alias("id"),
                        J.as_text(J.member(F.col("_obj"), "name")).alias("name")))

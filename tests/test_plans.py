@@ -58,3 +58,11 @@ def test_sheet_jobs_do_not_shuffle(spark, sf0001):
 def test_signal_lines_split_once(spark, sf0001):
     text = plan(signal_jobs.signal_parse(spark, sf0001))
     assert text.count("split(") == 1
+
+
+def test_messages_are_parsed_once(spark, sf0001):
+    people_plan = plan(people_jobs.people_filter(spark, sf0001))
+    assert people_plan.count("split(") == 1
+    for df in (payment_jobs.payment_running_totals(spark, sf0001), employee_jobs.department_report(spark, sf0001)):
+        text = plan(df)
+        assert text.count("parseJson") == 1, text
