@@ -62,28 +62,29 @@ def cell_changes(events: DataFrame, block_minutes: int = 60) -> DataFrame:
     """Per subscriber and UTC day of event time: records and the number of cell changes between
     consecutive records (ordered by event time, then partition and offset).
 
-    Records are ordered only within (subscriber, day, block); the first record
-    of a block is compared with the last record of the previous non-empty
-    block of the same day, taken from one summary row per block.
+    Records are ordered only within (subscriber, block), where a window counts
+    the changes inside the block.  One summary row per block keeps its first
+    and last cell; a window over those rows adds a change wherever a block
+    starts in another cell than the previous block of the same day ended in.
+    The records are shuffled once and never joined back.
     """
+    if (24 * 60) % block_minutes:
+        raise ValueError("block_minutes must divide a day")
     block = block_minutes * MICROS_PER_MINUTE
-    day = 24 * 60 * MICROS_PER_MINUTE
+    order = ["t", "partition", "offset"]
     rec = (events.where(F.col("msisdn") != "")
            .select("msisdn", F.unix_micros("event_time").alias("t"), "partition", "offset",
                    F.struct("tac", "eci").alias("cell"))
-           .withColumn("day", F.floor(F.col("t") / F.lit(day)))
            .withColumn("blk", F.floor(F.col("t") / F.lit(block))))
-    order = ["t", "partition", "offset"]
-    in_block = Window.partitionBy("msisdn", "blk").orderBy(*order)
-    last = (rec.groupBy("msisdn", "day", "blk")
-            .agg(F.max(F.struct(*order, "cell")).alias("_last"))
-            .withColumn("prev_cell", F.lag("_last.cell").over(Window.partitionBy("msisdn", "day").orderBy("blk")))
-            .drop("_last"))
-    rec = (rec.withColumn("_prev", F.lag("cell").over(in_block))
-           .join(last, ["msisdn", "day", "blk"])
-           .withColumn("_before", F.coalesce("_prev", "prev_cell")))
-    changed = F.col("_before").isNotNull() & (F.col("_before") != F.col("cell"))
-    return (rec.groupBy("msisdn", "day")
-            .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(changed, True)).alias("cell_changes"))
+    prev = F.lag("cell").over(Window.partitionBy("msisdn", "blk").orderBy(*order))
+    rec = rec.withColumn("_changed", (prev.isNotNull() & (prev != F.col("cell"))).cast("long"))
+    blocks = (rec.groupBy("msisdn", "blk")
+              .agg(F.count(F.lit(1)).alias("records"), F.sum("_changed").alias("inner"),
+                   F.min(F.struct(*order, "cell")).alias("_first"), F.max(F.struct(*order, "cell")).alias("_last"))
+              .withColumn("day", F.floor(F.col("blk") * F.lit(block_minutes) / F.lit(24 * 60))))
+    before = F.lag("_last.cell").over(Window.partitionBy("msisdn", "day").orderBy("blk"))
+    blocks = blocks.withColumn("edge", (before.isNotNull() & (before != F.col("_first.cell"))).cast("long"))
+    return (blocks.groupBy("msisdn", "day")
+            .agg(F.sum("records").alias("records"), (F.sum("inner") + F.sum("edge")).alias("cell_changes"))
             .select("msisdn", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "records",
                     "cell_changes"))
