@@ -2,19 +2,19 @@
 
 A plain window over each subscriber would sort the hot subscriber (a tenth of
 all records) in one task.  Here every record-level sort is bounded by a time
-block: records are ordered only within (subscriber, block), and what crosses
-block edges is carried by one summary row per (subscriber, block).
+block: records are ordered only within (subscriber, block).
 
-1. Within a block, one window pass finds the openings decided inside it (a
-   gap above the limit from the previous record) and, for each record, the
-   latest such opening at or before it.
-2. One summary row per block (first and last time, last inner opening) and a
-   window over those rows decide whether the block's first record opens a
-   session (against the previous block's last record) and, if not, which
-   earlier opening it continues.
-3. Records join their block's summary once; each record's session start is
-   its latest inner opening, else the session it entered the block in.
-4. Sessions are then a plain, map-side combinable aggregation.
+1. Within a block, one window pass marks the records that follow a gap above
+   the limit; they cut the block into segments.
+2. Each segment becomes one row (start, end, records), on the partitioning the
+   window already made.
+3. Segments are ordered per subscriber: a block's first segment opens a
+   session only if the gap from the previous segment's end is above the
+   limit; every later segment of a block opens one.  Sessions are separated by
+   more than the limit, so a subscriber has at most one per limit of time
+   span: this ordering is bounded by the time covered, not by record count.
+4. A running count of openings numbers the sessions; summing segments per
+   number gives the sessions.  Records are shuffled once and never joined back.
 """
 
 from __future__ import annotations
@@ -33,27 +33,23 @@ def subscriber_sessions(events: DataFrame, gap_minutes: int = 30, block_minutes:
            .select("msisdn", F.unix_micros("event_time").alias("t"))
            .withColumn("blk", F.floor(F.col("t") / F.lit(block))))
     in_block = Window.partitionBy("msisdn", "blk").orderBy("t")
-    by_block = Window.partitionBy("msisdn").orderBy("blk")
-
-    # 1. openings inside the block, and the latest one so far
+    # 1. cuts inside the block, numbered in time order
     prev = F.lag("t").over(in_block)
-    rec = rec.withColumn("inner_open", F.when(prev.isNotNull() & (F.col("t") - prev > gap), F.col("t")))
-    rec = rec.withColumn("inner_start", F.max("inner_open").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-    # 2. per block: does its first record open a session, and which session does it enter in
-    blocks = (rec.groupBy("msisdn", "blk")
-              .agg(F.min("t").alias("lo"), F.max("t").alias("hi"), F.max("inner_open").alias("last_inner")))
-    prev_hi = F.lag("hi").over(by_block)
-    blocks = blocks.withColumn("first_opens", prev_hi.isNull() | (F.col("lo") - prev_hi > gap))
-    blocks = blocks.withColumn("last_open", F.coalesce("last_inner", F.when(F.col("first_opens"), F.col("lo"))))
-    carried = F.last("last_open", ignorenulls=True).over(by_block.rowsBetween(Window.unboundedPreceding, -1))
-    blocks = blocks.select("msisdn", "blk",
-                           F.when(F.col("first_opens"), F.col("lo")).otherwise(carried).alias("entry_start"))
-    # 3. each record's session start
-    rec = (rec.join(blocks, ["msisdn", "blk"])
-           .withColumn("session", F.coalesce("inner_start", "entry_start")))
+    rec = rec.withColumn("_cut", (prev.isNotNull() & (F.col("t") - prev > gap)).cast("int"))
+    rec = rec.withColumn("seg", F.sum("_cut").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+    # 2. one row per segment
+    segments = (rec.groupBy("msisdn", "blk", "seg")
+                .agg(F.min("t").alias("lo"), F.max("t").alias("hi"), F.count(F.lit(1)).alias("records")))
+    # 3. which segments open a session
+    by_segment = Window.partitionBy("msisdn").orderBy("blk", "seg")
+    prev_hi = F.lag("hi").over(by_segment)
+    opens = (F.col("seg") > 0) | prev_hi.isNull() | (F.col("lo") - prev_hi > gap)
+    segments = segments.withColumn("_opens", opens.cast("int"))
+    segments = segments.withColumn("session", F.sum("_opens").over(
+        by_segment.rowsBetween(Window.unboundedPreceding, 0)))
     # 4. sessions
-    return (rec.groupBy("msisdn", "session")
-            .agg(F.min("t").alias("_s"), F.max("t").alias("_e"), F.count(F.lit(1)).alias("records"))
+    return (segments.groupBy("msisdn", "session")
+            .agg(F.min("lo").alias("_s"), F.max("hi").alias("_e"), F.sum("records").alias("records"))
             .select("msisdn", F.timestamp_micros("_s").alias("session_start"),
                     F.timestamp_micros("_e").alias("session_end"), "records"))
 
