@@ -209,15 +209,39 @@ def start_signal_window_counts(signal_stream: DataFrame, output_dir: str, checkp
 
 def start_watchlist_hits_hourly(signal_stream: DataFrame, watch: DataFrame, output_dir: str,
                                 checkpoint_dir: str, late_delay: str = "2 hours",
-                                trigger: dict | None = None) -> StreamingQuery:
-    """Hits per watched msisdn and hour of arrival, appended once per hour when it closes."""
+                                trigger: dict | None = None, output_mode: str = "append") -> StreamingQuery:
+    """Hits per watched msisdn and hour of arrival.
+
+    `append` (the default) writes each hour once, when the watermark passes
+    it.  `update` appends, after every batch, the hours whose counts changed
+    under `batch=<id>`, so open hours are visible at once; `latest_hourly_hits`
+    reads the newest count per number and hour.
+    """
+    if output_mode not in ("append", "update"):
+        raise ValueError(f"output_mode must be 'append' or 'update', not {output_mode!r}")
     signals = parse_signals(signal_stream, keep=["timestamp"]).withWatermark("timestamp", late_delay)
     numbers = broadcast_if_bounded(watchlist.watch_numbers(watch, distinct=True))
     matched = signals.join(numbers, signals["msisdn"] == numbers["product_no"], "left_semi")
     hits = (matched.groupBy("msisdn", F.window("timestamp", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("hits"))
             .select("msisdn", F.col("w.start").alias("hour_start"), "hits"))
-    return _start(hits, "parquet", output_dir, checkpoint_dir, trigger=trigger)
+    if output_mode == "append":
+        return _start(hits, "parquet", output_dir, checkpoint_dir, trigger=trigger)
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(output_dir)
+
+    writer = (hits.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(append_batch))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def latest_hourly_hits(spark: SparkSession, hits_dir: str) -> DataFrame:
+    """The newest count per watched number and hour from folders written in `update` mode."""
+    return (spark.read.schema("msisdn string, hour_start timestamp, hits long, batch long").parquet(hits_dir)
+            .groupBy("msisdn", "hour_start").agg(F.max_by("hits", "batch").alias("hits")))
 
 
 def start_people_topic_files(spark: SparkSession, message_stream: DataFrame, offset_store_dir: str,
