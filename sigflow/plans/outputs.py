@@ -15,6 +15,10 @@ from sigflow.sinks import files, jdbc, kafka, offset_store
 from sigflow.sources.tables import read_table
 
 
+# Records per Parquet file in the day-partitioned signal store (about 0.5 GB of parsed rows).
+STORE_RECORDS_PER_FILE = 5_000_000
+
+
 def export_employee_names(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Employee names as text lines; fails if `path` exists."""
     files.write_lines(employee_jobs.employee_name_export(spark, tables_dir), path)
@@ -41,7 +45,8 @@ def store_parsed_signals(spark: SparkSession, tables_dir: str, path: str, mode:
 
     A rerun with `mode="overwrite"` replaces only the days present, leaving the same rows.
     """
-    files.write_parquet(signal_jobs.parsed_signal_store(spark, tables_dir), path, partition_by=["day"], mode=mode)
+    files.write_parquet(signal_jobs.parsed_signal_store(spark, tables_dir), path, partition_by=["day"], mode=mode,
+                        max_records_per_file=STORE_RECORDS_PER_FILE)
 
 
 def store_deduplicated_signals(spark: SparkSession, tables_dir: str, path: str | None = None,

@@ -16,14 +16,17 @@ def write_lines(df: DataFrame, path: str, column: str = "value", mode: str = "er
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "errorifexists") -> None:
+                  mode: str = "errorifexists", max_records_per_file: int | None = None) -> None:
     """Write Parquet; by default fail if the folder exists.
 
     With partition columns and `mode="overwrite"` (the caller's choice), only
     the partitions present in `df` are replaced, so a rerun over the same
-    input leaves the same rows.
+    input leaves the same rows.  `max_records_per_file` splits each task's
+    output per partition into files of bounded size.
     """
     writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
