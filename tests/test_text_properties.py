@@ -1,0 +1,42 @@
+"""Splitting and measuring rules hold for generated strings, checked against plain Python."""
+
+from __future__ import annotations
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from sigflow.functions import text as T
+
+ALPHABET = st.sampled_from(["a", "b", " ", ",", "|", "\t", "\r", "é", "\U0001F600", "\x0b", "　"])
+LINES = st.lists(st.text(ALPHABET, max_size=12), min_size=1, max_size=60)
+
+
+def drop_trailing(s: str, sep: str) -> list[str]:
+    if s == "":
+        return [""]
+    parts = s.split(sep)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def keep_empty(s: str, sep: str) -> list[str]:
+    return [] if s == "" else s.split(sep)
+
+
+@settings(max_examples=8, deadline=None)
+@given(LINES)
+def test_split_rules_match_python(spark, lines):
+    df = spark.createDataFrame([(s,) for s in lines], "v string")
+    rows = df.select("v", T.split_drop_trailing("v", " ").alias("a"), T.split_keep_empty("v", ",").alias("b"),
+                     T.split_keep_empty("v", "|", 3).alias("c"), T.whitespace_fields("v").alias("w"),
+                     T.code_points("v").alias("cp"), T.utf16_units("v").alias("u"),
+                     T.is_blank("v").alias("blank")).collect()
+    for r in rows:
+        s = r.v
+        assert r.a == drop_trailing(s, " ")
+        assert r.b == keep_empty(s, ",")
+        assert r.c == ([] if s == "" else s.split("|", 2))
+        assert r.w == s.split()
+        assert r.cp == len(s) and r.u == len(s.encode("utf-16-le")) // 2
+        assert r.blank == (s.strip("".join(chr(i) for i in range(0x21))) == "")
