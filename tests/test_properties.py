@@ -87,3 +87,65 @@ def test_array_and_map_rules_match_python(spark, sheets):
                 if v is not None and (v not in inverted or k.encode() > inverted[v].encode()):
                     inverted[v] = k
             assert [(e.score, e.name) for e in r.inv] == sorted(inverted.items())
+
+
+def _payment_reason(text):
+    import decimal
+    import json
+    import re
+    try:
+        obj = json.loads(text, parse_float=decimal.Decimal, parse_int=decimal.Decimal)
+    except ValueError:
+        return None, None, "malformed json"
+    if not isinstance(obj, dict):
+        return None, None, "malformed json"
+    user, pay = obj.get("user"), obj.get("payment")
+    if not isinstance(user, str):
+        return None, None, "bad user"
+    if pay is None:
+        return user, None, "missing payment"
+    if isinstance(pay, (str, decimal.Decimal)):
+        t = "".join(str(pay).split())
+        if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+            return user, decimal.Decimal(t), None
+    return user, None, "bad payment"
+
+
+USERS = st.sampled_from(['"a"', '"zhangsan"', '"Zhangsan "', "7", "null", None])
+AMOUNTS = st.sampled_from(['"1.50"', '" 2.25 "', '"-3"', '"1.2e1"', "4.75", "10", "2E0", '"x"', "null", "true",
+                           '"1,5"', '".5"', None])
+JUNK = st.sampled_from(["{bad", "[1,2]", "", '"s"', "not json"])  # made-up malformed messages
+
+
+@st.composite
+def payment_messages(draw):
+    if draw(st.booleans()) and draw(st.booleans()):
+        return draw(JUNK)
+    members = []
+    user, amount = draw(USERS), draw(AMOUNTS)
+    if user is not None:
+        members.append(f'"user":{user}')
+    if amount is not None:
+        members.append(f'"payment":{amount}')
+    if draw(st.booleans()):
+        members.reverse()
+    return "{" + ",".join(members) + "}"
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(payment_messages(), min_size=1, max_size=50))
+def test_payment_rules_match_python(spark, texts):
+    import datetime as dt
+    import decimal
+    from sigflow.operators import payments
+    from sigflow.sources.tables import ENVELOPE_SCHEMA
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    log = spark.createDataFrame([(None, t.encode(), "user_payment", 0, i, t0) for i, t in enumerate(texts)],
+                                ENVELOPE_SCHEMA)
+    got = {r.offset: r for r in payments.read_payments(log, ["offset"]).collect()}
+    for i, text in enumerate(texts):
+        user, amount, reason = _payment_reason(text)
+        r = got[i]
+        assert r.reason == reason, text
+        if reason is None:
+            assert r.user == user and r.amount == amount.quantize(decimal.Decimal("1e-10")), text
