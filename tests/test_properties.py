@@ -189,3 +189,42 @@ def test_signal_rules_match_python(spark, values):
             assert r.field_count == (0 if fields is None else len(fields))
             assert r.reason == ("null value" if v is None else "too few fields")
             assert i not in good
+
+
+PEOPLE_PART = st.sampled_from(["Ann", '"Lo', ' Bo"', "18311100", "555", " 25 ", "20", "x", "", "99999999999", "-3",
+                               "+21", "F"])
+STUDENT_PART = st.sampled_from(["1", "22", "x", "Ann", "F", "2147483648", "-7", "+3", "é"])
+SPACES = st.sampled_from([" ", "  ", "\t", " \t "])
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.lists(PEOPLE_PART, max_size=6), min_size=1, max_size=40),
+       st.lists(st.tuples(st.lists(STUDENT_PART, max_size=6), SPACES, st.booleans()), min_size=1, max_size=40))
+def test_people_and_student_lines_match_python(spark, people_rows, student_rows):
+    import datetime as dt
+    import re
+    from sigflow.operators import people, students
+    from sigflow.sources.tables import ENVELOPE_SCHEMA
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    lines = [",".join(p) for p in people_rows]
+    log = spark.createDataFrame([(None, s.encode(), "people_feed", 0, i, t0) for i, s in enumerate(lines)],
+                                ENVELOPE_SCHEMA)
+    split = {r.offset: r for r in people.split_people(log, ["offset"]).collect()}
+
+    def as_int(text):
+        text = text.strip()
+        return int(text) if re.fullmatch(r"[+-]?[0-9]+", text) and -2**31 <= int(text) < 2**31 else None
+    for i, s in enumerate(lines):
+        f = s.split(",")
+        reason = "too few fields" if len(f) < 4 else ("bad age" if as_int(f[2]) is None else None)
+        assert split[i].reason == reason, s
+        if reason is None:
+            assert (split[i].name, split[i].phone, split[i].age, split[i].sex) == (f[0], f[1], as_int(f[2]), f[3])
+    texts = [(sp if lead else "") + sp.join(parts) for parts, sp, lead in student_rows]
+    got = students.split_student_lines(spark.createDataFrame([(t,) for t in texts], "value string")).collect()
+    for r in got:
+        f = r.value.split()
+        ok = len(f) >= 4 and as_int(f[0]) is not None and as_int(f[3]) is not None
+        assert r.good == ok, r.value
+        if ok:
+            assert (r.id, r.name, r.gender, r.age) == (as_int(f[0]), f[1], f[2], as_int(f[3]))
