@@ -228,3 +228,42 @@ def test_people_and_student_lines_match_python(spark, people_rows, student_rows)
         assert r.good == ok, r.value
         if ok:
             assert (r.id, r.name, r.gender, r.age) == (as_int(f[0]), f[1], f[2], as_int(f[3]))
+
+
+AGE = st.sampled_from(["30", '"41"', '" 41"', "30.5", "true", "null", '"x"', "-2", None])
+DEP = st.sampled_from(["1", '"1"', "2.0", "null", "7", None])
+GENDER = st.sampled_from(['"F"', '"M"', "null", None])
+
+
+@st.composite
+def employee_lines(draw):
+    if draw(st.integers(0, 9)) == 0:
+        return draw(st.sampled_from(["", '{"name":"x"', "[]", "plain text"]))  # made-up broken lines
+    members = ['"name":"E"', '"job number":"J1"']
+    for key, value in (("age", draw(AGE)), ("depId", draw(DEP)), ("gender", draw(GENDER))):
+        if value is not None:
+            members.append(f'"{key}":{value}')
+    return "{" + ", ".join(members) + "}"
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(employee_lines(), min_size=1, max_size=40))
+def test_employee_rules_match_python(spark, lines):
+    import json
+    import re
+    from sigflow.operators import employees
+    got = employees.parse_employees(spark.createDataFrame([(s,) for s in lines], "value string")).collect()
+    expected = []
+    for s in lines:
+        try:
+            obj = json.loads(s) if s else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            continue
+        age, dep = obj.get("age"), obj.get("depId")
+        age = (age if isinstance(age, int) and not isinstance(age, bool)
+               else int(age) if isinstance(age, str) and re.fullmatch(r"[+-]?[0-9]+", age) else None)
+        dep = dep if isinstance(dep, int) and not isinstance(dep, bool) else None
+        expected.append((obj.get("name"), obj.get("job number"), age, obj.get("gender"), dep))
+    assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
