@@ -1,4 +1,8 @@
-"""Decoding, splitting, trimming and measuring text columns."""
+"""Decoding, splitting, trimming and measuring text columns.
+
+Patterns end in `\\z`, not `$`: in Java regexes `$` also matches before a final
+line terminator, which would treat a trailing carriage return as the end.
+"""
 
 from __future__ import annotations
 
@@ -42,7 +46,7 @@ def split_drop_trailing(c: Column | str, sep: str = " ") -> Column:
     empty token and a string made only of separators gives none.
     """
     c = _col(c)
-    stripped = F.regexp_replace(c, re.escape(sep) + "+$", "")
+    stripped = F.regexp_replace(c, re.escape(sep) + r"+\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, re.escape(sep), -1)))
@@ -50,7 +54,7 @@ def split_drop_trailing(c: Column | str, sep: str = " ") -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove white space (in the Unicode sense) from both ends."""
-    return F.regexp_replace(_col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.regexp_replace(_col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z", "")
 
 
 def remove_whitespace(c: Column | str) -> Column:
@@ -67,7 +71,7 @@ def whitespace_fields(c: Column | str) -> Column:
 
 def trim_control(c: Column | str) -> Column:
     """Strip characters U+0000 to U+0020 from both ends (the JVM `String.trim` set)."""
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def is_blank(c: Column | str) -> Column:
@@ -89,9 +93,9 @@ def utf16_units(c: Column | str) -> Column:
 
 def is_integer_text(c: Column | str) -> Column:
     """Optional sign followed by ASCII digits."""
-    return _col(c).rlike(r"^[+-]?[0-9]+$")
+    return _col(c).rlike(r"^[+-]?[0-9]+\z")
 
 
 def is_decimal_text(c: Column | str) -> Column:
     """A decimal number: optional sign, digits with an optional point, optional exponent."""
-    return _col(c).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    return _col(c).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")

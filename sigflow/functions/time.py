@@ -40,5 +40,5 @@ def epoch_millis_to_timestamp(text: Column | str) -> Column:
     t = _col(text)
     millis = t.try_cast("bigint")
     # Past about year 285,000 the value no longer fits a timestamp; such a start is unusable too.
-    return F.when(t.rlike(r"^[0-9]+$") & (millis < F.lit(9_000_000_000_000_000)),
+    return F.when(t.rlike(r"^[0-9]+\z") & (millis < F.lit(9_000_000_000_000_000)),
                   F.timestamp_millis(millis))

@@ -47,9 +47,10 @@ def test_line_and_word_counts(spark):
 
 
 def test_token_rules(spark):
-    df = lines_df(spark, ["", "   ", " a  b ", "a\tb\r", "x  "])
+    df = lines_df(spark, ["", "   ", " a  b ", "a\tb\r", "x  ", "y \r", " \r"])
     got = words.word_count(df).collect()
-    assert_same_rows(got, [("", 3), ("a", 1), ("b", 1), ("a\tb\r", 1), ("x", 1)])
+    # A trailing carriage return is a token of its own after a space, not the end of the line.
+    assert_same_rows(got, [("", 4), ("a", 1), ("b", 1), ("a\tb\r", 1), ("x", 1), ("y", 1), ("\r", 2)])
 
 
 @pytest.mark.parametrize("value,drop_trailing,keep_empty", [
