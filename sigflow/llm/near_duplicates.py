@@ -1,8 +1,8 @@
 """Groups of documents whose word shingles overlap almost completely, found exactly.
 
-Similar documents are first put into groups.  A token-group matrix then says, for
-a document outside a group, how much of it the group's tokens could cover at
-most; only groups that could hold a partner are opened and compared.
+Similar documents are put into groups, and a token-group matrix says which tokens
+the documents of each group hold.  From a document's row in it follows whether it
+could have a partner that is not connected to it yet; only then is it compared.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigflow.llm.common import hashed_words, in_chunks, mixed, saved, small_side
-from sigflow.llm.components import connected, mixed_buckets, shared_buckets
+from sigflow.llm.components import connected, shared_buckets, still_apart
 
 _SEED = np.uint64(0x9E3779B97F4A7C15)
 _ROWS = 2048
@@ -103,6 +103,26 @@ def _tokens(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(tokens, "id long, tokens array<long>")
 
 
+def _placed(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """`group, id, apart, slack`: each document's row in the token-group matrix.
+
+    The matrix sums up which tokens a group's documents hold; those of more than
+    half of them are the group's core.  `apart` has the tokens in which a document
+    differs from the core, `slack` how far it is from it for its size.
+    """
+    inside = members.join(sets, "id")
+    counts = inside.select("group", F.explode("tokens").alias("token")).groupBy("group", "token").agg(F.count(F.lit(1)).alias("n"))
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    # Tokens that most members hold: twice as many as a member has, on average, at most.
+    core = counts.where("n > 1").join(sizes, "group").where("2 * n > size").groupBy("group").agg(F.collect_list("token").alias("core"))
+    core_of = F.coalesce("core", F.array().cast("array<long>"))
+    apart = F.concat(F.array_except("tokens", core_of), F.array_except(core_of, "tokens"))
+    lacking = F.floor(F.size("tokens") * (100 - percent) / percent).cast("int")
+    return (inside.join(core, "group", "left").select("group", "id", "tokens", apart.alias("apart"), lacking.alias("lacking")).select(
+        "group", "id", ((100 + percent) * F.size("apart") - (100 - percent) * F.size("tokens")).alias("slack"),
+        F.slice(F.array_sort("apart"), F.lit(1), F.col("lacking") + 1).alias("apart")))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs `a, b` of set ids that are similar enough."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("x")), "a")
@@ -111,20 +131,6 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
-def _open_groups(mixed_rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs to compare: documents with those members of other groups that the token-group matrix lets through."""
-    groups = mixed_rows.select("bucket", F.col("component").alias("group")).distinct()
-    asked = mixed_rows.join(groups, "bucket").where("component > group").select("id", "group").distinct()
-    members = mixed_rows.select("id", F.col("component").alias("group")).distinct()
-    matrix = members.join(sets, "id").select("group", F.explode("tokens").alias("token")).distinct()
-    covered = (asked.join(sets, "id").select("id", "group", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
-               .join(matrix, ["group", "token"]).groupBy("id", "group", "n").agg(F.count(F.lit(1)).alias("covered")))
-    opened = covered.where(100 * F.col("covered") >= percent * F.col("n")).select("id", "group")
-    inside = mixed_rows.select("bucket", F.col("component").alias("group"), F.col("id").alias("b"))
-    return (mixed_rows.select("bucket", "id").join(opened, "id").join(inside, ["bucket", "group"])
-            .select(F.col("id").alias("a"), "b").distinct())
-
-
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """`doc_id, n_shingles, component_id` for every row of `docs`.
 
@@ -133,27 +139,36 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     doc_id.  Texts without words link with nothing.  Rows that repeat count as
     copies.  A null doc_id names a component only if nothing else does.
 
-    Documents with equal sets are one from the start.  The others meet in
-    buckets that any similar pair shares (`block_keys`).  Each is compared with
-    its bucket's first, which joins groups of copies in linear time; only
-    documents and groups that are still apart afterwards are compared further.
+    Documents with equal sets are one from the start.  Of the others, all that
+    share a key (`block_keys`) come into one group.  Each is compared with the
+    document nearest to its group's core, and with no other.  That is enough for
+    two similar documents that differ from the core in no token alike: both are
+    then similar to the nearest one as well.  Any other similar pair shares a
+    token that fewer than half of the group have or lack.  Such tokens form the
+    next groups, of half the size at most; only those whose documents are not
+    connected by then are opened.  So copies of one text cost a comparison each,
+    whatever their number, and no link is missed.
     """
     sketches = saved(_sketches(docs, width, percent), "sketches")
     worded = sketches.where("n_shingles > 0")
-    sets = worded.groupBy(F.col("set_id").alias("id")).agg(F.min("doc_id").alias("first_doc"), F.first("keys").alias("keys"))
-    buckets = saved(shared_buckets(sets.select("id", F.explode("keys").alias("bucket"))), "buckets")
-    met = buckets.select("id").distinct()
+    sets = worded.groupBy(F.col("set_id").alias("id")).agg(F.first("n_shingles").alias("mark"), F.first("keys").alias("keys"))
+    buckets = saved(shared_buckets(sets.select("id", "mark", F.explode("keys").alias("bucket"))), "buckets")
     firsts = worded.groupBy(F.col("set_id").alias("id")).agg(F.min("doc_id").alias("first_doc"))
-    wanted = saved(met.join(firsts, "id").select("first_doc").distinct(), "wanted")
+    wanted = saved(buckets.select("id").distinct().join(firsts, "id").select("first_doc").distinct(), "wanted")
     texts = docs.join(small_side(wanted, 16), docs["doc_id"].eqNullSafe(wanted["first_doc"]), "leftsemi")
     tokens = saved(_tokens(texts, width).groupBy("id").agg(F.first("tokens").alias("tokens")), "token-sets")
 
-    links = saved(_links(buckets.where("leader != id").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(),
-                         tokens, percent), "similar")
-    groups = connected(links)
-    apart = saved(mixed_buckets(buckets, groups), "apart")
-    if not apart.isEmpty():
-        groups = connected(links.union(_links(_open_groups(apart, tokens, percent), tokens, percent)))
+    met = connected(buckets.select(F.col("leader.id").alias("a"), F.col("id").alias("b")).where("a != b").distinct())
+    members, links = met.select("id", F.col("component").alias("group")), None
+    while links is None or not members.isEmpty():
+        placed = saved(_placed(members, tokens, percent), "placed")
+        nearest = placed.groupBy("group").agg(F.min(F.struct("slack", "id")).getField("id").alias("a"))
+        pairs = placed.join(nearest, "group").select("a", F.col("id").alias("b")).where("a != b").distinct()
+        found = saved(_links(pairs, tokens, percent), "similar")
+        links = found if links is None else links.union(found)
+        groups = connected(links)
+        cells = placed.select("group", "id", F.explode("apart").alias("token")).select("id", F.xxhash64("group", "token").alias("bucket"))
+        members = saved(still_apart(shared_buckets(cells.withColumn("mark", F.lit(0))), groups).select(F.col("bucket").alias("group"), "id"), "members")
 
     grouped = firsts.join(groups, "id", "left").select("id", "first_doc", F.coalesce("component", "id").alias("component"))
     names = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
