@@ -104,5 +104,5 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     def judged(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([profiles.judge(t) for t in texts], columns=["lang_pred", "score"])
 
-    return (docs.drop("lang_pred", "score", "_judged").withColumn("_judged", judged("text"))
-            .select("*", "_judged.lang_pred", "_judged.score").drop("_judged"))
+    result = judged("text")  # Spark runs it once for both columns
+    return docs.withColumns({name: result.getField(name) for name in ("lang_pred", "score")})
