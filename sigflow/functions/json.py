@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sigflow.functions.text import is_integer_text
 
+_END = "end of the json text"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -21,10 +22,16 @@ def _col(c):
 
 
 def parse_json_object(text: Column | str) -> Column:
-    """VARIANT of a JSON object; null for malformed JSON or any other JSON value."""
+    """VARIANT of a text that is one JSON object and nothing else; null for anything else.
+
+    The parser stops after the first value and would accept text behind it.  So
+    the text is parsed as the first of two elements of an array, and the second
+    one must follow right behind it.  An object that repeats a member is malformed.
+    """
     text = _col(text)
-    parsed = F.try_parse_json(text)
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), parsed)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get(parsed, "$[1]", "string") == _END) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(text.rlike(r"^[ \t\r\n]*\{") & whole, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def member(obj: Column, name: str) -> Column:

@@ -39,6 +39,6 @@ def epoch_millis_to_timestamp(text: Column | str) -> Column:
     """Epoch milliseconds written as digits to a timestamp; anything else gives null."""
     t = _col(text)
     millis = t.try_cast("bigint")
-    # Past about year 285,000 the value no longer fits a timestamp; such a start is unusable too.
-    return F.when(t.rlike(r"^[0-9]+\z") & (millis < F.lit(9_000_000_000_000_000)),
+    # A timestamp holds 2^63 - 1 microseconds; a later start is unusable too.
+    return F.when(t.rlike(r"^[0-9]+\z") & (millis < F.lit(((1 << 63) - 1) // 1000 + 1)),
                   F.timestamp_millis(millis))

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from sigflow.functions.time import hour_start, utc_date
 from sigflow.operators.ranking import top_n
 
-# Relative standard error of the HyperLogLog++ sketch behind the approximate count: 2% needs
-# 4096 registers (about 3 KB) per group, a quarter of what 1% would cost.
-APPROX_RSD = 0.02
+# Base-2 logarithm of the sketch's size: 4096 registers keep the usual error under 2%.
+SKETCH_SIZE = 12
 
 
 def _with_subscriber(events: DataFrame) -> DataFrame:
@@ -31,16 +30,16 @@ def cell_distinct_subscribers(events: DataFrame) -> DataFrame:
             .agg(F.count_distinct("msisdn").alias("subscribers")))
 
 
-def cell_distinct_subscribers_approx(events: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per cell and UTC day: HyperLogLog++ estimate of distinct subscribers.
+def cell_distinct_subscribers_approx(events: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """Per cell and UTC day: HyperLogLog estimate of distinct subscribers.
 
-    The sketch is a fixed-size aggregation buffer, so this runs as one partial
-    and one final aggregate with no per-subscriber shuffle.  Small counts are
-    exact because HLL++ uses its sparse, linear-counting regime there.
+    The sketch has a bounded size, so this runs as one partial and one final
+    aggregate with no per-subscriber shuffle.  It starts as a list of the hashes
+    met, which makes small counts exact.
     """
     return (_with_subscriber(events)
             .groupBy("tac", "eci", utc_date("event_time").alias("day"))
-            .agg(F.approx_count_distinct("msisdn", rsd).cast("double").alias("subscribers_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("msisdn", sketch_size)).cast("double").alias("subscribers_est")))
 
 
 def apn_usage_daily(events: DataFrame) -> DataFrame:

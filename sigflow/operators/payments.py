@@ -19,8 +19,8 @@ from sigflow.operators.ranking import top_n
 
 PAYMENT_TOPIC = "user_payment"
 EXCLUDED_USER = "zhangsan"
-# Amounts are held with 10 decimal places; totals are reported with 2.
-AMOUNT_TYPE = "decimal(30,10)"
+# Amounts are held with 18 decimal places; totals are reported with 2.
+AMOUNT_TYPE = "decimal(38,18)"
 TOTAL_TYPE = "decimal(18,2)"
 
 MALFORMED = "malformed json"
@@ -44,15 +44,21 @@ def read_payments(messages: DataFrame, keep: list[str] | None = None) -> DataFra
                     _reason(obj).alias("reason")))
 
 
+def _amount_text(obj):
+    return remove_whitespace(J.as_text(J.member(obj, "payment")))
+
+
 def _amount(obj):
-    pay_text = remove_whitespace(J.as_text(J.member(obj, "payment")))
-    return F.when(is_decimal_text(pay_text), pay_text.try_cast(AMOUNT_TYPE))
+    """The exact amount; one that no total could hold (20 digits before the point) fails the job instead of going missing."""
+    text = _amount_text(obj)
+    too_large = F.raise_error(F.concat(F.lit("payment amount too large for a total: "), text)).cast(AMOUNT_TYPE)
+    return F.when(is_decimal_text(text), F.coalesce(text.try_cast(AMOUNT_TYPE), too_large))
 
 
 def _reason(obj):
     user_v = J.member(obj, "user")
     pay_v = J.member(obj, "payment")
-    usable = (J.is_json_string(pay_v) | J.is_json_number(pay_v)) & _amount(obj).isNotNull()
+    usable = (J.is_json_string(pay_v) | J.is_json_number(pay_v)) & is_decimal_text(_amount_text(obj))
     return (F.when(obj.isNull(), F.lit(MALFORMED))
             .when(~J.is_json_string(user_v), F.lit(BAD_USER))
             .when(J.is_json_null(pay_v), F.lit(MISSING_PAYMENT))
@@ -94,6 +100,12 @@ def totals_by_user(payments: DataFrame) -> DataFrame:
     return payments.groupBy("user").agg(_total().alias("total"))
 
 
+def batch_sums(payments: DataFrame, batch_seconds: int = 60) -> DataFrame:
+    """Unrounded sums per user and tumbling window, to be added up further."""
+    return (payments.groupBy(floor_to("timestamp", batch_seconds * 1_000_000).alias("window_start"), "user")
+            .agg(F.sum("amount").cast(AMOUNT_TYPE).alias("amount")))
+
+
 def batch_totals(payments: DataFrame, batch_seconds: int = 60) -> DataFrame:
     """Total per user within each tumbling window of arrival time (epoch aligned)."""
     return (payments.groupBy(floor_to("timestamp", batch_seconds * 1_000_000).alias("window_start"), "user")

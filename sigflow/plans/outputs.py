@@ -104,7 +104,10 @@ def write_then_commit(batch: DataFrame, output: DataFrame, output_path: str, sto
     The commit adds a new snapshot of the store (see `offset_store`); if the
     write raises, no snapshot is added and the store is unchanged.
     """
-    files.write_lines(output, output_path, mode="append")
     when = F.current_timestamp() if committed_at is None else committed_at
     current = offset_store.read_latest(batch.sparkSession, store_dir)
-    offset_store.write_snapshot(offsets.commit_offsets(current, batch, group_id, when), store_dir)
+    # Fixed before the output is written: rows that arrive meanwhile are not committed unwritten.
+    committed = offsets.commit_offsets(current, batch, group_id, when)
+    committed = batch.sparkSession.createDataFrame(committed.collect(), committed.schema)  # a row for each partition
+    files.write_lines(output, output_path, mode="append")
+    offset_store.write_snapshot(committed, store_dir)

@@ -165,7 +165,7 @@ def signal_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parsed_signal_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed records once per log position, with the UTC arrival day used to partition storage."""
     parsed = parse_signals(read_table(spark, tables_dir, "signal_log"))
-    return (parsed.dropDuplicates(["topic", "partition", "offset"])
+    return (parsed.distinct()
             .withColumn("day", utc_date("timestamp")))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 
 def read_lines(spark: SparkSession, path: str, with_file_name: bool = False) -> DataFrame:
-    """One row per line (`value`), local or distributed file system; large files split across tasks."""
-    df = spark.read.text(path)
+    """One row per line (`value`), ended by '\\n' alone, so carriage returns stay; large files split across tasks."""
+    df = spark.read.text(path, lineSep="\n")
     return df.withColumn("file_name", F.col("_metadata.file_path")) if with_file_name else df
 
 
@@ -31,7 +31,7 @@ def stream_directory_lines(spark: SparkSession, directory: str, charset: str = "
     `spark.sql.legacy.javaCharsets=true`.  Output columns: `file_name`,
     `file_time` (modification time) and `value`.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(directory)

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sigflow.functions.text import is_blank
+from sigflow.functions.time import floor_to
 from sigflow.operators import offsets as offset_ops
 from sigflow.operators import payments, people, watchlist, words
-from sigflow.operators.joins import broadcast_if_bounded
 from sigflow.operators.messages import topic_values
 from sigflow.operators.signals import parse_signals, signal_quarantine
 from sigflow.sinks import offset_store
@@ -46,25 +46,28 @@ def start_quarantine(bad: DataFrame, path: str, checkpoint_dir: str, trigger: di
     return _start(bad, "parquet", path, checkpoint_dir, trigger=trigger)
 
 
-def start_watchlist_match(signal_stream: DataFrame, watch: DataFrame, output_dir: str, checkpoint_dir: str,
+def start_watchlist_match(signal_stream: DataFrame, watch: DataFrame | Callable[[], DataFrame], output_dir: str, checkpoint_dir: str,
                           quarantine_dir: str | None = None, trigger: dict | None = None,
                           one_read: bool = False) -> list[StreamingQuery]:
     """Append `imsi,msisdn,tac,eci,apn` lines of watched subscribers to a text folder.
 
-    `watch` is a batch frame (a JDBC or Parquet read) and is not cached, so
-    every micro-batch joins against its current rows.  Bad records go to
+    A Parquet frame keeps the files it found when it was made.  For a list that
+    changes while the stream runs, pass a function that reads it: it is called
+    for every micro-batch, whose lines go to a `batch=<id>` folder.  Bad records go to
     `quarantine_dir` when given: by default as a second query with its own
     checkpoint (file sinks, exactly-once), or with `one_read` from the same
     micro-batch, so the source is consumed once.  In that mode each batch
     writes `batch=<id>` folders under both outputs and replaces them if the
     batch is replayed.
     """
-    if one_read and quarantine_dir is not None:
+    if callable(watch) or one_read and quarantine_dir is not None:
         def process(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
-            lines = watchlist.watchlist_lines(watchlist.match_watchlist(parse_signals(batch, keep=[]), watch))
+            listed = watch() if callable(watch) else watch
+            lines = watchlist.watchlist_lines(watchlist.match_watchlist(parse_signals(batch, keep=[]), listed))
             _write_batch(lines, output_dir, batch_id, "text")
-            _write_batch(signal_quarantine(batch), quarantine_dir, batch_id, "parquet")
+            if quarantine_dir is not None:
+                _write_batch(signal_quarantine(batch), quarantine_dir, batch_id, "parquet")
             batch.unpersist()
         writer = signal_stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)
         if trigger:
@@ -159,89 +162,78 @@ def latest_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
             .agg(F.max_by("total", "batch").alias("total")))
 
 
-def start_payment_batch_totals(message_stream: DataFrame, output_dir: str, checkpoint_dir: str,
-                               quarantine_dir: str | None = None, late_delay: str = "2 hours",
-                               trigger: dict | None = None) -> list[StreamingQuery]:
-    """Per one-minute window of arrival and user: the payment total, appended once the window closes.
+def _start_partials(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], output_dir: str, checkpoint_dir: str,
+                    trigger: dict | None) -> StreamingQuery:
+    """Write each micro-batch's own sums under `batch=<id>`; a reader adds them up.
 
-    Arrival times step back by up to an hour, so windows stay open for
-    `late_delay` (two hours by default) beyond the latest arrival seen; rows
-    later than that are dropped.
+    No window is ever closed, so a row counts however late it arrives, and the
+    stream keeps no state.  A replayed batch replaces its own folder.
     """
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda batch, batch_id: _write_batch(partial(batch), output_dir, batch_id, "parquet"))
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def start_payment_batch_totals(message_stream: DataFrame, output_dir: str, checkpoint_dir: str,
+                               quarantine_dir: str | None = None, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Payment sums per one-minute window of arrival and user, for `read_payment_batch_totals`."""
     feed = message_stream.where(F.col("topic") == payments.PAYMENT_TOPIC)
-    good = payments.good_payments(feed).withWatermark("timestamp", late_delay)
-    sums = (good.groupBy(F.window("timestamp", "60 seconds").alias("w"), "user")
-            .agg(F.round(F.sum("amount"), 2).cast(payments.TOTAL_TYPE).alias("batch_sum"))
-            .select(F.col("w.start").alias("window_start"), "user", "batch_sum"))
-    queries = [_start(sums, "parquet", output_dir, checkpoint_dir, trigger=trigger)]
+    queries = [_start_partials(feed, lambda batch: payments.batch_sums(payments.good_payments(batch)), output_dir, checkpoint_dir, trigger)]
     if quarantine_dir is not None:
         queries.append(start_quarantine(payments.payment_quarantine(feed), quarantine_dir,
                                         checkpoint_dir.rstrip("/") + "-quarantine", trigger))
     return queries
 
 
-def start_stream_word_count(line_stream: DataFrame, output_dir: str, checkpoint_dir: str,
-                            time_col: str = "file_time", seconds: int = 30, late_delay: str = "2 hours",
-                            trigger: dict | None = None) -> StreamingQuery:
-    """Word counts per tumbling window of file time, each window appended once when it closes."""
-    toks = words.tokens(line_stream.withWatermark(time_col, late_delay), [time_col])
-    counts = (toks.groupBy(F.window(time_col, f"{seconds} seconds").alias("w"), "word")
-              .agg(F.count(F.lit(1)).alias("count"))
-              .select(F.col("w.start").alias("window_start"), "word", "count"))
-    return _start(counts, "parquet", output_dir, checkpoint_dir, trigger=trigger)
+def read_payment_batch_totals(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Per window and user, the total of all payments that the stream has seen."""
+    sums = spark.read.schema(f"window_start timestamp, user string, amount {payments.AMOUNT_TYPE}").parquet(output_dir)
+    return payments.batch_totals(sums.withColumnRenamed("window_start", "timestamp"))
+
+
+def start_stream_word_count(line_stream: DataFrame, output_dir: str, checkpoint_dir: str, time_col: str = "file_time",
+                            seconds: int = 30, trigger: dict | None = None) -> StreamingQuery:
+    """Word counts per tumbling window of file time, for `read_stream_word_count`."""
+    window = floor_to(time_col, seconds * 1_000_000).alias("window_start")
+    return _start_partials(line_stream, lambda batch: words.tokens(batch, [time_col]).groupBy(window, "word").count(),
+                           output_dir, checkpoint_dir, trigger)
+
+
+def read_stream_word_count(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Per window and word, its count in all lines that the stream has seen."""
+    return (spark.read.schema("window_start timestamp, word string, count long").parquet(output_dir)
+            .groupBy("window_start", "word").agg(F.sum("count").alias("count")))
 
 
 def start_signal_window_counts(signal_stream: DataFrame, output_dir: str, checkpoint_dir: str,
-                               late_delay: str = "2 hours", trigger: dict | None = None) -> StreamingQuery:
-    """Messages and distinct keys per one-minute window of arrival.
+                               trigger: dict | None = None) -> StreamingQuery:
+    """Messages per one-minute window of arrival and key, for `read_signal_window_counts`."""
+    window = floor_to("timestamp", 60_000_000).alias("window_start")
+    return _start_partials(signal_stream, lambda batch: batch.groupBy(window, "key").agg(F.count(F.lit(1)).alias("messages")),
+                           output_dir, checkpoint_dir, trigger)
 
-    Streaming aggregation has no exact COUNT(DISTINCT), so two chained
-    aggregations do it: per (window, key) first, then per window.  Both
-    stages are keyed, so no window's keys are gathered into one state row.
-    """
-    per_key = (signal_stream.withWatermark("timestamp", late_delay)
-               .groupBy(F.window("timestamp", "60 seconds").alias("w"), "key")
-               .agg(F.count(F.lit(1)).alias("n")))
-    per_window = (per_key.groupBy("w").agg(F.sum("n").alias("messages"), F.count("key").alias("subscribers"))
-                  .select(F.col("w.start").alias("window_start"), "messages", "subscribers"))
-    return _start(per_window, "parquet", output_dir, checkpoint_dir, trigger=trigger)
-
-
-def start_watchlist_hits_hourly(signal_stream: DataFrame, watch: DataFrame, output_dir: str,
-                                checkpoint_dir: str, late_delay: str = "2 hours",
-                                trigger: dict | None = None, output_mode: str = "append") -> StreamingQuery:
-    """Hits per watched msisdn and hour of arrival.
-
-    `append` (the default) writes each hour once, when the watermark passes
-    it.  `update` appends, after every batch, the hours whose counts changed
-    under `batch=<id>`, so open hours are visible at once; `latest_hourly_hits`
-    reads the newest count per number and hour.
-    """
-    if output_mode not in ("append", "update"):
-        raise ValueError(f"output_mode must be 'append' or 'update', not {output_mode!r}")
-    signals = parse_signals(signal_stream, keep=["timestamp"]).withWatermark("timestamp", late_delay)
-    numbers = broadcast_if_bounded(watchlist.watch_numbers(watch, distinct=True))
-    matched = signals.join(numbers, signals["msisdn"] == numbers["product_no"], "left_semi")
-    hits = (matched.groupBy("msisdn", F.window("timestamp", "1 hour").alias("w"))
-            .agg(F.count(F.lit(1)).alias("hits"))
-            .select("msisdn", F.col("w.start").alias("hour_start"), "hits"))
-    if output_mode == "append":
-        return _start(hits, "parquet", output_dir, checkpoint_dir, trigger=trigger)
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(output_dir)
+def read_signal_window_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Messages and distinct keys per window, over all that the stream has seen."""
+    per_key = (spark.read.schema("window_start timestamp, key binary, messages long").parquet(output_dir)
+               .groupBy("window_start", "key").agg(F.sum("messages").alias("messages")))
+    return per_key.groupBy("window_start").agg(F.sum("messages").alias("messages"), F.count("key").alias("subscribers"))
 
-    writer = (hits.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(append_batch))
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+
+def start_watchlist_hits_hourly(signal_stream: DataFrame, watch: DataFrame | Callable[[], DataFrame], output_dir: str,
+                                checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Hits per watched msisdn and hour of arrival, for `read_hourly_hits`.
+
+    Pass a function that reads the watch list if it changes while the stream runs.
+    """
+    return _start_partials(signal_stream, lambda batch: watchlist.hits_hourly(
+        parse_signals(batch, keep=["timestamp"]), watch() if callable(watch) else watch), output_dir, checkpoint_dir, trigger)
 
 
-def latest_hourly_hits(spark: SparkSession, hits_dir: str) -> DataFrame:
-    """The newest count per watched number and hour from folders written in `update` mode."""
-    return (spark.read.schema("msisdn string, hour_start timestamp, hits long, batch long").parquet(hits_dir)
-            .groupBy("msisdn", "hour_start").agg(F.max_by("hits", "batch").alias("hits")))
+def read_hourly_hits(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Per watched number and hour, the hits among all messages that the stream has seen."""
+    return (spark.read.schema("msisdn string, hour_start timestamp, hits long").parquet(output_dir)
+            .groupBy("msisdn", "hour_start").agg(F.sum("hits").alias("hits")))
 
 
 def start_people_topic_files(spark: SparkSession, message_stream: DataFrame, offset_store_dir: str,

@@ -12,18 +12,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from sigflow.functions import arrays as A
+from sigflow.functions import json as J
 from sigflow.functions import maps as M
 from sigflow.functions import text as T
-from sigflow.operators import employees, messages, offsets, payments, people, ranking, signals, students, watchlist
+from sigflow.functions.time import epoch_millis_to_timestamp
+from sigflow.operators import cells, employees, messages, offsets, payments, people, ranking, signals, students, watchlist
 from sigflow.operators import words
+from sigflow.sources.files import read_lines
 from sigflow.sources.tables import ENVELOPE_SCHEMA
 from tests.compare import assert_same_rows
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 2, tzinfo=UTC)
 
-LINES = ["hadoop", "spark hadoop", "hadoop spark", "spark", "hadoop", "flume", "kafka", "spark", "spark",
-         "spark hadoop"]
+LINES = ["tram", "bus tram", "ferry", "tram", "bus tram", "walk slowly home"]
 
 
 def lines_df(spark, values):
@@ -39,11 +41,9 @@ def envelope(spark, rows):
 
 def test_line_and_word_counts(spark):
     df = lines_df(spark, LINES)
-    assert_same_rows(words.line_frequency(df).collect(),
-                     [("spark", 3), ("spark hadoop", 2), ("hadoop", 2), ("flume", 1), ("hadoop spark", 1),
-                      ("kafka", 1)])
-    assert_same_rows(words.word_count(df).collect(), [("spark", 6), ("hadoop", 5), ("flume", 1), ("kafka", 1)])
-    assert words.total_line_length(df).first().asDict() == {"lines": 10, "code_points": 73, "utf16_units": 73}
+    assert_same_rows(words.line_frequency(df).collect(), [("tram", 2), ("bus tram", 2), ("ferry", 1), ("walk slowly home", 1)])
+    assert_same_rows(words.word_count(df).collect(), [("tram", 4), ("bus", 2), ("ferry", 1), ("walk", 1), ("slowly", 1), ("home", 1)])
+    assert words.total_line_length(df).first().asDict() == {"lines": 6, "code_points": 45, "utf16_units": 45}
 
 
 def test_token_rules(spark):
@@ -222,15 +222,15 @@ def test_global_rank_across_partitions(spark, use_checkpoint):
 
 
 def test_array_fixtures(spark):
-    df = spark.createDataFrame([([2, 3, 5, 7, 11],), ([1, 3, -2, -6, -9, 16],), ([0, -1, 0, 2],), ([1, 7, 2, 9],),
+    df = spark.createDataFrame([([6, 5, 8],), ([4, -1, 7, -2],), ([-5, 3],), ([8, 3, 5],),
                                 ([1, None, -3, None, 4],), ([],), (None,)], "a array<int>")
     got = df.select(A.double_all("a").alias("d"), A.double_evens("a").alias("e"),
                     A.keep_first_negative("a").alias("k"), A.non_null_sum("a").alias("s"),
                     A.sort_nulls_last("a").alias("up"), A.sort_nulls_last("a", False).alias("down"),
                     A.join_elements("a", " and ").alias("j"), A.join_elements("a", ",", "{", "}").alias("b")).collect()
-    assert got[0].d == [4, 6, 10, 14, 22] and got[0].e == [4]
-    assert got[1].k == [1, 3, -2, 16] and got[2].k == [0, -1, 2]
-    assert got[3].s == 19 and got[3].up == [1, 2, 7, 9] and got[3].down == [9, 7, 2, 1]
+    assert got[0].d == [12, 10, 16] and got[0].e == [12, 16]
+    assert got[1].k == [4, -1, 7] and got[2].k == [-5, 3]
+    assert got[3].s == 16 and got[3].up == [3, 5, 8] and got[3].down == [8, 5, 3]
     assert got[4].k == [1, None, -3, 4] and got[4].up == [-3, 1, 4, None, None] and got[4].down == [4, 1, -3, None, None]
     assert got[4].j == "1 and -3 and 4" and got[4].b == "{1,-3,4}"
     assert (got[5].s, got[5].j, got[5].b, got[5].k) == (None, "", "{}", [])
@@ -242,17 +242,17 @@ def test_array_fixtures(spark):
 
 
 def test_map_fixtures(spark):
-    df = spark.createDataFrame([({"Alice": 10, "Bob": 3, "Cindy": 8}, {"Bob": 10, "Fred": 7}, ["Alice"]),
+    df = spark.createDataFrame([({"Ada": 10, "Ben": 3, "Cleo": 8}, {"Ben": 10, "Finn": 7}, ["Ada"]),
                                 ({"x": 1, "y": 1, "z": None}, None, ["x", None, "x"]),
                                 (None, {"a": 1}, None)],
                                "m map<string,int>, u map<string,int>, r array<string>")
-    got = df.select(M.lookup("m", F.lit("Bob")).alias("bob"), M.has_key("m", F.lit("z")).alias("hz"),
+    got = df.select(M.lookup("m", F.lit("Ben")).alias("bob"), M.has_key("m", F.lit("z")).alias("hz"),
                     M.lookup_or("m", F.lit("nobody"), 0).alias("d"),
                     M.remove_then_upsert("m", "r", "u").alias("up"), M.invert("m").alias("inv"),
                     M.sorted_entries("m").alias("se")).collect()
-    assert got[0].bob == 3 and got[0].up == {"Bob": 10, "Cindy": 8, "Fred": 7}
-    assert [tuple(e) for e in got[0].inv] == [(3, "Bob"), (8, "Cindy"), (10, "Alice")]
-    assert [e.key for e in got[0].se] == ["Alice", "Bob", "Cindy"]
+    assert got[0].bob == 3 and got[0].up == {"Ben": 10, "Cleo": 8, "Finn": 7}
+    assert [tuple(e) for e in got[0].inv] == [(3, "Ben"), (8, "Cleo"), (10, "Ada")]
+    assert [e.key for e in got[0].se] == ["Ada", "Ben", "Cleo"]
     assert got[1].hz is True and got[1].up == {"y": 1, "z": None} and [tuple(e) for e in got[1].inv] == [(1, "y")]
     assert got[2].up == {"a": 1} and got[2].hz is False and got[2].d == 0 and got[2].inv is None
 
@@ -369,3 +369,39 @@ def test_fallback_joins_match_broadcast_joins(spark, sf001):
     depts = read_table(spark, sf001, "departments")
     assert_same_rows(employees.join_departments(emps, depts, max_broadcast_rows=0).collect(),
                      employees.join_departments(emps, depts).collect(), "department join")
+
+
+@pytest.mark.parametrize("text, whole", [
+    ('{"a": 1}', True), (' {"a": {"b": []}} \n', True), ('{"a": 1} trailing', False), ('{"a": 1}, "x"', False), ('{"a": 1}]', False),
+    ('{"a": 1}{"a": 1}', False), ('[{"a": 1}]', False), ('{"a": 1', False), ("", False), (None, False), ('{"a": 1, "a": 2}', False)])
+def test_only_a_whole_json_object_counts(spark, text, whole):
+    row = spark.createDataFrame([(text,)], "v string").select(J.member(J.parse_json_object("v"), "a").isNotNull().alias("ok")).first()
+    assert row.ok == whole
+
+
+def test_large_and_long_payment_amounts(spark):
+    amounts = ["12345678901234.005", "0.000000000000000001", "99999999999999999999"]
+    rows = [(None, f'{{"user": "u{i}", "payment": "{a}"}}'.encode(), "user_payment", 0, i, 0) for i, a in enumerate(amounts)]
+    got = payments.read_payments(envelope(spark, rows)).collect()
+    assert [(r.amount, r.reason) for r in got] == [(decimal.Decimal(a), None) for a in amounts]
+    huge = envelope(spark, [(None, b'{"user": "u", "payment": 1e25}', "user_payment", 0, 0, 0)])
+    assert payments.payment_quarantine(huge).count() == 0
+    with pytest.raises(Exception, match="too large"):
+        payments.grand_total(payments.good_payments(huge)).collect()
+
+
+def test_event_start_at_the_edge_of_timestamps(spark):
+    df = spark.createDataFrame([("9223372036854775",), ("9223372036854776",), ("1x",)], "v string")
+    got = [r.us for r in df.select(F.unix_micros(epoch_millis_to_timestamp("v")).alias("us")).collect()]
+    assert got == [9223372036854775000, None, None]
+
+
+def test_small_approximate_counts_are_exact(spark):
+    events = spark.range(20_000).select(
+        F.lit("t").alias("tac"), (F.col("id") % 2000).cast("string").alias("eci"), F.lit(T0).alias("event_time"), F.col("id").cast("string").alias("msisdn"))
+    assert cells.cell_distinct_subscribers_approx(events).where("subscribers_est != 10").count() == 0
+
+
+def test_text_readers_keep_carriage_returns(spark, tmp_path):
+    (tmp_path / "lines.txt").write_bytes(b"a b\r\nc\rd\n")
+    assert [r.value for r in read_lines(spark, str(tmp_path)).collect()] == ["a b\r", "c\rd"]
