@@ -30,8 +30,13 @@ def parse_json_object(text: Column | str) -> Column:
     """
     text = _col(text)
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    whole = (F.try_variant_get(parsed, "$[1]", "string") == _END) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
-    return F.when(text.rlike(r"^[ \t\r\n]*\{") & whole, F.variant_get(parsed, "$[0]", "variant"))
+
+    def first_of_two(pair: Column) -> Column:
+        whole = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+        return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
+
+    # A one-element array holds the parsed pair, so that it is parsed once for all three looks at it.
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.get(F.transform(F.array(parsed), first_of_two), F.lit(0)))
 
 
 def member(obj: Column, name: str) -> Column:
