@@ -11,11 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigflow.llm.common import hashed_words, in_chunks, mixed, saved, small_side
-from sigflow.llm.components import connected, shared_buckets, still_apart
+from sigflow.llm.components import connected, shared_buckets
 
 _SEED = np.uint64(0x9E3779B97F4A7C15)
 _ROWS = 2048
@@ -108,7 +108,9 @@ def _placed(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     The matrix sums up which tokens a group's documents hold; those of more than
     half of them are the group's core.  `apart` has the tokens in which a document
-    differs from the core, `slack` how far it is from it for its size.
+    differs from the core, `slack` how far it is from it for its size: two
+    documents are similar enough if their slacks add up to no more than
+    2 * (100 + percent) for each token that both have in `apart`.
     """
     inside = members.join(sets, "id")
     counts = inside.select("group", F.explode("tokens").alias("token")).groupBy("group", "token").agg(F.count(F.lit(1)).alias("n"))
@@ -117,18 +119,27 @@ def _placed(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     core = counts.where("n > 1").join(sizes, "group").where("2 * n > size").groupBy("group").agg(F.collect_list("token").alias("core"))
     core_of = F.coalesce("core", F.array().cast("array<long>"))
     apart = F.concat(F.array_except("tokens", core_of), F.array_except(core_of, "tokens"))
-    lacking = F.floor(F.size("tokens") * (100 - percent) / percent).cast("int")
-    return (inside.join(core, "group", "left").select("group", "id", "tokens", apart.alias("apart"), lacking.alias("lacking")).select(
-        "group", "id", ((100 + percent) * F.size("apart") - (100 - percent) * F.size("tokens")).alias("slack"),
-        F.slice(F.array_sort("apart"), F.lit(1), F.col("lacking") + 1).alias("apart")))
+    return inside.join(core, "group", "left").select("group", "id", F.size("tokens").alias("tokens"), apart.alias("apart")).select(
+        "group", "id", "apart", ((100 + percent) * F.size("apart") - (100 - percent) * F.col("tokens")).alias("slack"))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs `a, b` of set ids that are similar enough."""
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("y")), "b")
-            .select("a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("sizes")))
-    return both.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b")
+def _rare_cells(placed: DataFrame, nearest: DataFrame, percent: int) -> DataFrame:
+    """`group, token, id, slack, far, near`: the cells by which pairs that the nearest document does not connect can meet.
+
+    Of such a pair, the document with more slack has more than the nearest one
+    could make up for.  From that follows how many tokens of `apart` the two
+    share at least, and so in how many of its rarest ones each must look: `near`
+    marks those of a document as the one with less slack, `far` as the other.
+    """
+    cells = placed.select("group", "id", "slack", F.size("apart").alias("size"), F.explode("apart").alias("token"))
+    counts = cells.groupBy("group", "token").agg(F.count(F.lit(1)).alias("n"))
+    least = nearest.select("group", F.col("nearest.slack").alias("least"))
+    ranked = cells.join(counts, ["group", "token"]).join(least, "group").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("id").orderBy("n", "token")))
+    within = lambda slacks: F.col("rank") <= F.col("size") + 1 - F.greatest(F.lit(1), F.ceil(slacks / (2 * (100 + percent))))
+    near = within(F.col("slack") + F.greatest(F.col("slack"), 1 - F.col("least")))
+    far = within(F.col("slack") + F.col("least")) & (F.col("slack") > -F.col("least"))
+    return ranked.where("n > 1").select("group", "token", "id", "slack", far.alias("far"), near.alias("near")).where("far or near")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -141,14 +152,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     Documents with equal sets are one from the start.  Of the others, all that
     share a key (`block_keys`) come into one group.  Each is compared with the
-    document nearest to its group's core, and with no other.  That is enough for
-    two similar documents that differ from the core in no token alike: both are
-    then similar to the nearest one as well.  Any other similar pair shares a
-    token that fewer than half of the group have or lack.  Such tokens form the
-    next groups, of half the size at most; only those whose documents are not
-    connected by then are opened.  So copies of one text cost a comparison each,
-    whatever their number, and no link is missed.
+    document nearest to its group's core.  That is enough for two similar
+    documents that differ from the core in no token alike: both are then similar
+    to the nearest one as well.  Any other similar pair shares some of the rarest
+    tokens in which it differs from the core; such pairs are compared if they are
+    not connected by then.  So copies of one text cost a comparison each, whatever
+    their number, and no link is missed.
     """
+    similar = lambda slack, apart, other_slack, other_apart: (
+        F.col(slack) + F.col(other_slack) <= 2 * (100 + percent) * F.size(F.array_intersect(apart, other_apart)))
     sketches = saved(_sketches(docs, width, percent), "sketches")
     worded = sketches.where("n_shingles > 0")
     sets = worded.groupBy(F.col("set_id").alias("id")).agg(F.first("n_shingles").alias("mark"), F.first("keys").alias("keys"))
@@ -159,16 +171,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     tokens = saved(_tokens(texts, width).groupBy("id").agg(F.first("tokens").alias("tokens")), "token-sets")
 
     met = connected(buckets.select(F.col("leader.id").alias("a"), F.col("id").alias("b")).where("a != b").distinct())
-    members, links = met.select("id", F.col("component").alias("group")), None
-    while links is None or not members.isEmpty():
-        placed = saved(_placed(members, tokens, percent), "placed")
-        nearest = placed.groupBy("group").agg(F.min(F.struct("slack", "id")).getField("id").alias("a"))
-        pairs = placed.join(nearest, "group").select("a", F.col("id").alias("b")).where("a != b").distinct()
-        found = saved(_links(pairs, tokens, percent), "similar")
-        links = found if links is None else links.union(found)
-        groups = connected(links)
-        cells = placed.select("group", "id", F.explode("apart").alias("token")).select("id", F.xxhash64("group", "token").alias("bucket"))
-        members = saved(still_apart(shared_buckets(cells.withColumn("mark", F.lit(0))), groups).select(F.col("bucket").alias("group"), "id"), "members")
+    placed = saved(_placed(met.select("id", F.col("component").alias("group")), tokens, percent), "placed")
+    nearest = saved(placed.groupBy("group").agg(F.min(F.struct("slack", "id", "apart")).alias("nearest")), "nearest")
+    links = saved(placed.join(nearest, "group").where(similar("slack", "apart", "nearest.slack", "nearest.apart"))
+                  .select(F.col("nearest.id").alias("a"), F.col("id").alias("b")), "similar")
+    groups = connected(links)
+
+    cells = saved(_rare_cells(placed, nearest, percent).join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "cells")
+    far, near = cells.where("far").alias("far"), cells.where("near").alias("near")
+    pairs = far.join(near, ["group", "token"]).where("near.slack <= far.slack and near.component != far.component").select(
+        F.col("far.id").alias("a"), F.col("near.id").alias("b")).distinct()
+    more = (pairs.join(placed.select(F.col("id").alias("a"), F.col("slack").alias("a_slack"), F.col("apart").alias("a_apart")), "a")
+            .join(placed.select(F.col("id").alias("b"), F.col("slack").alias("b_slack"), F.col("apart").alias("b_apart")), "b")
+            .where(similar("a_slack", "a_apart", "b_slack", "b_apart")).select("a", "b"))
+    groups = connected(links.union(more))
 
     grouped = firsts.join(groups, "id", "left").select("id", "first_doc", F.coalesce("component", "id").alias("component"))
     names = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
