@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigflow.llm.common import hashed_words, in_chunks, mixed, saved, small_side
-from sigflow.llm.components import connected, shared_buckets
+from sigflow.llm.components import connected
 
 _SEED = np.uint64(0x9E3779B97F4A7C15)
 _ROWS = 2048
@@ -163,21 +163,27 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         F.col(slack) + F.col(other_slack) <= 2 * (100 + percent) * F.size(F.array_intersect(apart, other_apart)))
     sketches = saved(_sketches(docs, width, percent), "sketches")
     worded = sketches.where("n_shingles > 0")
-    sets = worded.groupBy(F.col("set_id").alias("id")).agg(F.first("n_shingles").alias("mark"), F.first("keys").alias("keys"))
-    buckets = saved(shared_buckets(sets.select("id", "mark", F.explode("keys").alias("bucket"))), "buckets")
+    sets = worded.where(F.size("keys") > 0).groupBy(F.col("set_id").alias("id")).agg(F.first("keys").alias("keys"))
+    bucket = Window.partitionBy("bucket")
+    keyed = sets.select("id", F.explode("keys").alias("bucket")).select("id", F.min("id").over(bucket).alias("leader"), F.max("id").over(bucket).alias("last"))
+    buckets = saved(keyed.where("leader != last").select("id", "leader").distinct(), "buckets")
     firsts = worded.groupBy(F.col("set_id").alias("id")).agg(F.min("doc_id").alias("first_doc"))
     wanted = saved(buckets.select("id").distinct().join(firsts, "id").select("first_doc").distinct(), "wanted")
     texts = docs.join(small_side(wanted, 16), docs["doc_id"].eqNullSafe(wanted["first_doc"]), "leftsemi")
     tokens = saved(_tokens(texts, width).groupBy("id").agg(F.first("tokens").alias("tokens")), "token-sets")
 
-    met = connected(buckets.select(F.col("leader.id").alias("a"), F.col("id").alias("b")).where("a != b").distinct())
+    met = connected(buckets.select(F.col("leader").alias("a"), F.col("id").alias("b")))
     placed = saved(_placed(met.select("id", F.col("component").alias("group")), tokens, percent), "placed")
     nearest = saved(placed.groupBy("group").agg(F.min(F.struct("slack", "id", "apart")).alias("nearest")), "nearest")
-    links = saved(placed.join(nearest, "group").where(similar("slack", "apart", "nearest.slack", "nearest.apart"))
-                  .select(F.col("nearest.id").alias("a"), F.col("id").alias("b")), "similar")
+    compared = saved(placed.join(nearest, "group").select(
+        "group", F.col("nearest.id").alias("a"), F.col("id").alias("b"), similar("slack", "apart", "nearest.slack", "nearest.apart").alias("linked"),
+        (F.col("slack") + F.col("nearest.slack") <= 2 * (100 + percent) * F.size("apart")).alias("could_link")), "compared")
+    links = compared.where("linked").select("a", "b")
     groups = connected(links)
 
-    cells = saved(_rare_cells(placed, nearest, percent).join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "cells")
+    # Only groups with a document that is not linked yet, but could be, are opened.
+    opened = compared.where("not linked and could_link").select("group").distinct()
+    cells = saved(_rare_cells(placed.join(opened, "group", "leftsemi"), nearest, percent).join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "cells")
     far, near = cells.where("far").alias("far"), cells.where("near").alias("near")
     pairs = far.join(near, ["group", "token"]).where("near.slack <= far.slack and near.component != far.component").select(
         F.col("far.id").alias("a"), F.col("near.id").alias("b")).distinct()
