@@ -20,6 +20,12 @@ def lookup(m: Column | str, key: Column) -> Column:
     return F.try_element_at(_col(m), key)
 
 
+def lookup_strict(m: Column | str, key: Column) -> Column:
+    """The value under key (even a null value); the query fails when the key is absent."""
+    missing = F.raise_error(F.concat(F.lit("key not found: "), F.coalesce(key.cast("string"), F.lit("null"))))
+    return F.when(has_key(m, key), lookup(m, key)).otherwise(missing)
+
+
 def lookup_or(m: Column | str, key: Column, default) -> Column:
     """The value under key (even a null value), or `default` when the key is absent."""
     return F.when(has_key(m, key), lookup(m, key)).otherwise(F.lit(default))

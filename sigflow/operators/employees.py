@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sigflow.functions import json as J
 from sigflow.operators.common import compute_once
-from sigflow.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 
 EMPLOYEE_COLUMNS = ["name", "job number", "age", "gender", "depId"]
 
@@ -37,20 +36,17 @@ def _departments(departments: DataFrame) -> DataFrame:
     return departments.select(F.col("depId").alias("dept_id"), F.col("name").alias("dept_name"))
 
 
-def join_departments(employees: DataFrame, departments: DataFrame,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_departments(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Full outer join on depId: matched pairs, unmatched employees, departments without staff.
 
     Staff are skewed toward a few departments, and a shuffled full outer join
-    cannot split a hot key.  When the department side is provably small it is
-    broadcast into a left join, and the staffless departments are added by an
-    anti join against the distinct staffed ids (a small aggregate).
+    cannot split a hot key.  A left join can, whether Spark broadcasts the
+    departments or shuffles them; the staffless ones are added by an anti join
+    against the distinct staffed ids (a small aggregate).
     """
     depts = _departments(departments)
     emp = employees.select("name", F.col("job number").alias("job_number"), "age", "gender", "depId")
-    if not has_at_most(depts, max_broadcast_rows):
-        return emp.join(depts, emp["depId"] == depts["dept_id"], "full_outer")
-    matched = emp.join(F.broadcast(depts), emp["depId"] == depts["dept_id"], "left")
+    matched = emp.join(depts, emp["depId"] == depts["dept_id"], "left")
     staffed = emp.where(F.col("depId").isNotNull()).select(F.col("depId").alias("dept_id")).distinct()
     empty = depts.join(staffed, "dept_id", "left_anti")
     blank = [F.lit(None).cast(t).alias(c) for c, t in

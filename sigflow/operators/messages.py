@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigflow.functions.text import decode_utf8
@@ -34,23 +34,27 @@ def message_counts(log: DataFrame) -> DataFrame:
             .withColumn("is_empty", F.col("messages") == 0))
 
 
+def _payload_digest(key: str, value: str) -> Column:
+    """32 bytes that stand for a key and value; the length of the key keeps the two apart, and null differs from empty."""
+    parts = [F.coalesce(F.length(key), F.lit(-1)).cast("string").cast("binary"),
+             F.when(F.col(value).isNull(), F.lit("/")).otherwise(F.lit(":")).cast("binary"),
+             F.coalesce(F.col(key), F.lit(b"")), F.coalesce(F.col(value), F.lit(b""))]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def duplicate_report(log: DataFrame) -> DataFrame:
     """Per topic: rows, distinct positions, distinct payloads among them, repeated rows, redeliveries.
 
     Rows at the same (topic, partition, offset) are copies, so the distinct
     payloads of the positions are the distinct (key, value) pairs of the rows.
-    Positions are counted from the three small columns; payloads need one
-    shuffle of (key, value), combined map-side.  The two per-topic results
-    are joined on topic (one row each).
+    The log is read once; positions and 32-byte digests of the payloads are
+    shuffled, not the messages.
     """
-    per_position = log.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("_rows"))
-    positions = per_position.groupBy("topic").agg(F.sum("_rows").alias("rows"),
-                                                  F.count(F.lit(1)).alias("positions"))
-    payloads = (log.select("topic", "key", "value").distinct()
-                .groupBy("topic").agg(F.count(F.lit(1)).alias("payloads")))
-    return (positions.join(payloads, "topic")
-            .select("topic", "rows", "positions", "payloads",
-                    (F.col("rows") - F.col("positions")).alias("repeated_rows"),
+    rows = log.select("topic", F.struct("partition", "offset").alias("_position"), _payload_digest("key", "value").alias("_payload"))
+    return (rows.groupBy("topic")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_position").alias("positions"),
+                 F.count_distinct("_payload").alias("payloads"))
+            .select("*", (F.col("rows") - F.col("positions")).alias("repeated_rows"),
                     (F.col("positions") - F.col("payloads")).alias("redelivered")))
 
 

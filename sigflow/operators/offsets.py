@@ -100,11 +100,13 @@ def offset_gaps(log: DataFrame, block_bits: int = GAP_BLOCK_BITS) -> DataFrame:
     Offsets are grouped into fixed blocks per (topic, partition).  Inside a
     block, `lead` over the sorted offsets finds gaps (repeated rows give a
     successor equal to the offset, which is no gap).  Gaps that cross block
-    edges are found from one (min, max) row per block.  Every sort is bounded
-    by the block size, however hot the partition.  `offset` repeats the first
+    edges are found from one (min, max) row per block, made from the same
+    shuffled rows.  Every sort is bounded by the block size, however hot the
+    partition.  `offset` repeats the first
     missing offset of the run.
     """
     rows = log.select(*PARTITION_KEYS, "offset").withColumn("_block", F.shiftright("offset", block_bits))
+    rows = rows.repartition(*PARTITION_KEYS, "_block")
     within = (rows.withColumn("_next", F.lead("offset").over(
         Window.partitionBy(*PARTITION_KEYS, "_block").orderBy("offset")))
         .select(*PARTITION_KEYS, F.col("offset").alias("_a"), F.col("_next").alias("_b")))

@@ -1,20 +1,16 @@
 """Activity sessions per subscriber: records by event time with no gap above a limit.
 
 A plain window over each subscriber would sort the hot subscriber (a tenth of
-all records) in one task.  Here every record-level sort is bounded by a time
-block: records are ordered only within (subscriber, block).
+all records) in one task.  Time is cut into blocks no longer than the limit
+instead, so the records of one subscriber and block always belong together:
 
-1. Within a block, one window pass marks the records that follow a gap above
-   the limit; they cut the block into segments.
-2. Each segment becomes one row (start, end, records), on the partitioning the
-   window already made.
-3. Segments are ordered per subscriber: a block's first segment opens a
-   session only if the gap from the previous segment's end is above the
-   limit; every later segment of a block opens one.  Sessions are separated by
-   more than the limit, so a subscriber has at most one per limit of time
-   span: this ordering is bounded by the time covered, not by record count.
-4. A running count of openings numbers the sessions; summing segments per
-   number gives the sessions.  Records are shuffled once and never joined back.
+1. Each (subscriber, block) becomes one row (start, end, records), combined
+   before the shuffle.
+2. Ordered by time, such a row opens a session if the gap from the previous
+   one's end is above the limit.  This ordering is bounded by the time covered,
+   not by the number of records.
+3. A running count of openings numbers the sessions; summing blocks per number
+   gives the sessions.
 """
 
 from __future__ import annotations
@@ -25,30 +21,25 @@ from pyspark.sql import functions as F
 MICROS_PER_MINUTE = 60_000_000
 
 
-def subscriber_sessions(events: DataFrame, gap_minutes: int = 30, block_minutes: int = 30) -> DataFrame:
-    """One row per session: msisdn, session_start, session_end (event times) and records."""
+def subscriber_sessions(events: DataFrame, gap_minutes: int = 30, block_minutes: int | None = None) -> DataFrame:
+    """One row per session: msisdn, session_start, session_end (event times) and records.
+
+    Blocks are as long as the gap unless `block_minutes` gives a shorter length.
+    """
     gap = gap_minutes * MICROS_PER_MINUTE
-    block = block_minutes * MICROS_PER_MINUTE
-    rec = (events.where(F.col("msisdn") != "")
-           .select("msisdn", F.unix_micros("event_time").alias("t"))
-           .withColumn("blk", F.floor(F.col("t") / F.lit(block))))
-    in_block = Window.partitionBy("msisdn", "blk").orderBy("t")
-    # 1. cuts inside the block, numbered in time order
-    prev = F.lag("t").over(in_block)
-    rec = rec.withColumn("_cut", (prev.isNotNull() & (F.col("t") - prev > gap)).cast("int"))
-    rec = rec.withColumn("seg", F.sum("_cut").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-    # 2. one row per segment
-    segments = (rec.groupBy("msisdn", "blk", "seg")
-                .agg(F.min("t").alias("lo"), F.max("t").alias("hi"), F.count(F.lit(1)).alias("records")))
-    # 3. which segments open a session
-    by_segment = Window.partitionBy("msisdn").orderBy("blk", "seg")
-    prev_hi = F.lag("hi").over(by_segment)
-    opens = (F.col("seg") > 0) | prev_hi.isNull() | (F.col("lo") - prev_hi > gap)
-    segments = segments.withColumn("_opens", opens.cast("int"))
-    segments = segments.withColumn("session", F.sum("_opens").over(
-        by_segment.rowsBetween(Window.unboundedPreceding, 0)))
-    # 4. sessions
-    return (segments.groupBy("msisdn", "session")
+    block = (block_minutes or gap_minutes) * MICROS_PER_MINUTE
+    if block > gap:
+        raise ValueError("a block must not be longer than the gap")
+    blocks = (events.where(F.col("msisdn") != "")
+              .select("msisdn", F.unix_micros("event_time").alias("t"))
+              .groupBy("msisdn", F.floor(F.col("t") / F.lit(block)).alias("blk"))
+              .agg(F.min("t").alias("lo"), F.max("t").alias("hi"), F.count(F.lit(1)).alias("records")))
+    in_time = Window.partitionBy("msisdn").orderBy("blk")
+    prev_hi = F.lag("hi").over(in_time)
+    opens = (prev_hi.isNull() | (F.col("lo") - prev_hi > gap)).cast("int")
+    numbered = blocks.withColumn("_opens", opens).withColumn(
+        "session", F.sum("_opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("msisdn", "session")
             .agg(F.min("lo").alias("_s"), F.max("hi").alias("_e"), F.sum("records").alias("records"))
             .select("msisdn", F.timestamp_micros("_s").alias("session_start"),
                     F.timestamp_micros("_e").alias("session_end"), "records"))

@@ -6,35 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigflow.functions import json as J
-from sigflow.functions.arrays import length_or_zero
 from sigflow.functions.format import format_label
-from sigflow.functions.text import decode_utf8, is_integer_text, whitespace_fields
+from sigflow.functions.text import decode_utf8
 from sigflow.operators.common import compute_once
+from sigflow.operators.fields import split_to_schema
 
 STUDENT_TOPIC = "student_info"
 STUDENT_KEY = "student"
+STUDENT_SCHEMA = "id int, name string, gender string, age int"
 STUDENT_COLUMNS = ["id", "name", "gender", "age"]
 
 
-def _int_field(fields, i):
-    text = F.get(fields, i)
-    return F.when(is_integer_text(text), text.try_cast("int"))
-
-
 def split_student_lines(lines: DataFrame) -> DataFrame:
     """Each line's fields (runs of white space separate them) with the parsed row and `good` flag.
 
     A line is good with at least 4 fields whose first and fourth are integers
     in int range; later fields are ignored.
     """
-    fields = F.col("_f")
-    return (lines.select("value", whitespace_fields("value").alias("_f"))
-            .select("value",
-                    _int_field(fields, 0).alias("id"), F.get(fields, 1).alias("name"),
-                    F.get(fields, 2).alias("gender"), _int_field(fields, 3).alias("age"),
-                    (length_or_zero(fields) >= 4).alias("_enough"))
-            .withColumn("good", F.col("_enough") & F.col("id").isNotNull() & F.col("age").isNotNull())
-            .drop("_enough"))
+    return split_to_schema(lines, STUDENT_SCHEMA)
 
 
 def parse_student_lines(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigflow.functions.format import format_delimited
-from sigflow.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 from sigflow.operators.signals import SIGNAL_COLUMNS
 from sigflow.functions.time import hour_start
 
@@ -17,16 +16,16 @@ def watch_numbers(watch: DataFrame, distinct: bool = False) -> DataFrame:
     return numbers.distinct() if distinct else numbers
 
 
-def match_watchlist(signals: DataFrame, watch: DataFrame,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def match_watchlist(signals: DataFrame, watch: DataFrame) -> DataFrame:
     """Signals whose msisdn equals a listed number exactly, one row per pair.
 
     This is an inner join, not a semi join: a number listed twice doubles its
-    rows.  The list is broadcast when its size is within the bound, so the
-    signal side (with its hot subscriber) is never shuffled; otherwise a
-    shuffle join with adaptive skew splitting takes over.
+    rows.  Spark broadcasts the list while its size in bytes is within
+    `spark.sql.autoBroadcastJoinThreshold`, so the signal side (with its hot
+    subscriber) is not shuffled; a longer list meets it in a shuffle join whose
+    busy partitions adaptive execution splits.
     """
-    numbers = broadcast_if_bounded(watch_numbers(watch), max_broadcast_rows)
+    numbers = watch_numbers(watch)
     return signals.join(numbers, signals["msisdn"] == numbers["product_no"], "inner").drop("product_no")
 
 
@@ -35,17 +34,15 @@ def watchlist_lines(matches: DataFrame) -> DataFrame:
     return matches.select(format_delimited(*SIGNAL_COLUMNS).alias("value"))
 
 
-def hits_per_subscriber(signals: DataFrame, watch: DataFrame,
-                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def hits_per_subscriber(signals: DataFrame, watch: DataFrame) -> DataFrame:
     """Per watched number: hits, first and last arrival (0 and nulls for numbers never seen).
 
-    Signals are first narrowed to watched numbers by a broadcast semi join, then
+    Signals are first narrowed to watched numbers by a semi join, then
     reduced to one row per msisdn (a partial aggregate, so the hot subscriber
     costs one row per task), then right-joined to the distinct watched numbers.
     """
     numbers = watch_numbers(watch, distinct=True)
-    listed = broadcast_if_bounded(numbers, max_broadcast_rows)
-    matched = signals.join(listed, signals["msisdn"] == listed["product_no"], "left_semi")
+    matched = signals.join(numbers, signals["msisdn"] == numbers["product_no"], "left_semi")
     per_number = (matched.groupBy("msisdn")
                   .agg(F.count(F.lit(1)).alias("hits"),
                        F.min("timestamp").alias("first_seen"),
@@ -56,10 +53,9 @@ def hits_per_subscriber(signals: DataFrame, watch: DataFrame,
                          "first_seen", "last_seen")
 
 
-def hits_hourly(signals: DataFrame, watch: DataFrame,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def hits_hourly(signals: DataFrame, watch: DataFrame) -> DataFrame:
     """Per watched msisdn and UTC hour of arrival: matching rows (numbers counted once each)."""
-    numbers = broadcast_if_bounded(watch_numbers(watch, distinct=True), max_broadcast_rows)
+    numbers = watch_numbers(watch, distinct=True)
     matched = signals.join(numbers, signals["msisdn"] == numbers["product_no"], "left_semi")
     return (matched.groupBy("msisdn", hour_start("timestamp").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("hits")))

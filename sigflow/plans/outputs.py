@@ -43,9 +43,11 @@ def save_department_table(spark: SparkSession, tables_dir: str, table_name: str
 def store_parsed_signals(spark: SparkSession, tables_dir: str, path: str, mode: str = "errorifexists") -> None:
     """Parsed records as Parquet partitioned by arrival day.
 
+    Rows are gathered by day first, so a task writes few files; adaptive execution splits busy days.
     A rerun with `mode="overwrite"` replaces only the days present, leaving the same rows.
     """
-    files.write_parquet(signal_jobs.parsed_signal_store(spark, tables_dir), path, partition_by=["day"], mode=mode,
+    records = signal_jobs.parsed_signal_store(spark, tables_dir).hint("rebalance", F.col("day"))
+    files.write_parquet(records, path, partition_by=["day"], mode=mode,
                         max_records_per_file=STORE_RECORDS_PER_FILE)
 
 

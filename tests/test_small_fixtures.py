@@ -18,6 +18,7 @@ from sigflow.functions import text as T
 from sigflow.functions.time import epoch_millis_to_timestamp
 from sigflow.operators import cells, employees, messages, offsets, payments, people, ranking, signals, students, watchlist
 from sigflow.operators import words
+from sigflow.operators.fields import split_to_schema
 from sigflow.sources.files import read_lines
 from sigflow.sources.tables import ENVELOPE_SCHEMA
 from tests.compare import assert_same_rows
@@ -359,15 +360,29 @@ def test_student_message_round_trip(spark, sf001):
     assert_same_rows([(r.key, r.id, r.name) for r in back], expected, "round trip")
 
 
-def test_fallback_joins_match_broadcast_joins(spark, sf001):
+def test_shuffled_joins_match_broadcast_joins(spark, sf001):
     from sigflow.sources.tables import read_table
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+
+    def shuffled(df_of):
+        before = {name: spark.conf.get(name, None) for name in limits}
+        for name in limits:
+            spark.conf.set(name, "-1")
+        try:
+            df = df_of()
+            assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+            return df.collect()
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value) if value else spark.conf.unset(name)
+
     sig = signals.parse_signals(read_table(spark, sf001, "signal_log"), keep=["timestamp"])
     watch = read_table(spark, sf001, "subscriber_watch")
     for fn in (watchlist.match_watchlist, watchlist.hits_per_subscriber, watchlist.hits_hourly):
-        assert_same_rows(fn(sig, watch, max_broadcast_rows=0).collect(), fn(sig, watch).collect(), fn.__name__)
+        assert_same_rows(shuffled(lambda: fn(sig, watch)), fn(sig, watch).collect(), fn.__name__)
     emps = employees.parse_employees(read_table(spark, sf001, "employee_json"))
     depts = read_table(spark, sf001, "departments")
-    assert_same_rows(employees.join_departments(emps, depts, max_broadcast_rows=0).collect(),
+    assert_same_rows(shuffled(lambda: employees.join_departments(emps, depts)),
                      employees.join_departments(emps, depts).collect(), "department join")
 
 
@@ -405,3 +420,25 @@ def test_small_approximate_counts_are_exact(spark):
 def test_text_readers_keep_carriage_returns(spark, tmp_path):
     (tmp_path / "lines.txt").write_bytes(b"a b\r\nc\rd\n")
     assert [r.value for r in read_lines(spark, str(tmp_path)).collect()] == ["a b\r", "c\rd"]
+
+
+def test_lines_read_to_a_given_schema(spark):
+    lines = spark.createDataFrame([("7  anna 1.5 more",), ("x bert 2",), (" 8 carl",), (None,), ("",)], "value string")
+    got = split_to_schema(lines, "id long, name string, score double").collect()
+    assert [tuple(r)[1:] for r in got] == [
+        (7, "anna", 1.5, True), (None, "bert", 2.0, False), (8, "carl", None, False), (None, None, None, False), (None, None, None, False)]
+
+
+def test_strict_lookup_fails_on_a_missing_key(spark):
+    df = spark.sql("select map('a', 1, 'b', null) as m")
+    assert df.select(M.lookup_strict("m", F.lit("a")), M.lookup_strict("m", F.lit("b"))).first()[:] == (1, None)
+    with pytest.raises(Exception, match="key not found: c"):
+        df.select(M.lookup_strict("m", F.lit("c"))).collect()
+
+
+def test_duplicate_report_tells_null_from_empty_payloads(spark):
+    payloads = [(b"a", b"b"), (b"ab", b""), (None, b"ab"), (b"ab", None), (None, None), (b"", b""), (b"a", b"b")]
+    log = spark.createDataFrame([("t", 0, i, bytearray(k) if k is not None else None, bytearray(v) if v is not None else None)
+                                 for i, (k, v) in enumerate(payloads)],
+                                "topic string, partition int, offset long, key binary, value binary")
+    assert messages.duplicate_report(log.union(log.limit(1))).first()[:] == ("t", 8, 7, 6, 1, 1)
