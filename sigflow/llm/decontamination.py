@@ -71,29 +71,31 @@ def benchmark_passages(benchmark: DataFrame) -> DataFrame:
         cut, "item_id long, passage int, words array<long>, answer array<long>")
 
 
-def latent_terms(passages: DataFrame, terms: np.ndarray, weights: np.ndarray, rank: int, rounds: int = 3) -> np.ndarray:
-    """A row for each of `terms`: the right singular vectors of the passages' TF-IDF matrix, by randomised iteration.
+@dataclass(frozen=True)
+class LatentSpace:
+    """Each term's row in `basis` (-1: the last row, of zeros), weighted term vectors, unit vectors of the passages, and the first one's number."""
 
-    The passages stay distributed: each round multiplies a random start, then
-    its improved basis, with their matrix and back, and adds up the products of
-    the tasks.  A product has one row a term.
-    """
-    columns = passages.select("words").rdd.map(
-        lambda row: np.searchsorted(terms, _terms(np.array(row["words"], np.int64).view(np.uint64))))
-    basis = np.random.default_rng(1).standard_normal((len(terms), rank)).astype(np.float32)
-    context, weights = passages.sparkSession.sparkContext, weights[terms][:, None]
-    for _ in range(rounds):
-        shared = context.broadcast(basis)
+    place: np.ndarray
+    basis: np.ndarray
+    passages: np.ndarray
+    first: int
 
-        def product(rows: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-            total = np.zeros_like(shared.value)
-            for row in rows:
-                np.add.at(total, row, weights[row] * (shared.value[row] * weights[row]).sum(axis=0))
-            yield total
 
-        basis = np.linalg.qr(columns.mapPartitions(product).treeReduce(np.add))[0]
-        shared.unpersist()
-    return basis
+def latent_space(passages: list[np.ndarray], weights: np.ndarray, first: int) -> LatentSpace:
+    """The space of the right singular vectors of the passages' TF-IDF matrix.
+
+    It has as many dimensions as there are passages, so it holds each of them whole.
+    """
+    rows = [_terms(words) for words in passages]
+    terms = np.unique(np.concatenate(rows))
+    place = np.full(1 << TERM_BITS, -1, np.int32)
+    place[terms] = np.arange(len(terms))
+    matrix = np.stack([np.bincount(place[row], weights[row], len(terms)) for row in rows])
+    axes = np.linalg.svd(matrix, full_matrices=False)[2].T
+    vectors = matrix @ axes
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    basis = np.vstack([axes * weights[terms][:, None], np.zeros((1, axes.shape[1]))])
+    return LatentSpace(place, basis.astype(np.float32), vectors.astype(np.float32), first)
 
 
 def common_subsequence(words: list[int], text: list[int]) -> int:
@@ -118,10 +120,11 @@ class Limits:
     answered: float = 0.8  # share of the answer's words found in order
 
 
-def near_windows(words: np.ndarray, owner: np.ndarray, space: "LatentSpace", least: float) -> tuple[np.ndarray, ...]:
+def near_windows(words: np.ndarray, owner: np.ndarray, weights: np.ndarray, spaces: list[LatentSpace],
+                 least: float) -> Iterator[tuple[int, int, float]]:
     """Windows and passages whose cosine is `least` or more: the window's first word, the passage, and the cosine.
 
-    A window's terms outside the passages' vocabulary have no part in its latent
+    A window's terms outside a space's vocabulary have no part in its latent
     vector, but count for its length.  So the share of its weight that lies
     inside bounds the cosine, and only windows above that bound are projected.
     """
@@ -135,29 +138,20 @@ def near_windows(words: np.ndarray, owner: np.ndarray, space: "LatentSpace", lea
         windows[follows] += blocks[1:][follows[:-1]]
         return windows
 
-    squares, place = space.weights[terms] ** 2, space.place[terms]
+    squares, sizes = weights[terms] ** 2, np.diff(np.append(starts, len(words)))
     length = in_windows(np.add.reduceat(squares, starts))
-    inside = in_windows(np.add.reduceat(np.where(place >= 0, squares, 0), starts))
-    chosen = (inside >= least ** 2 * length) & (inside > 0)
-    if not chosen.any():
-        return (np.empty(0, np.int64),) * 3
-    needed = chosen | np.append(False, (chosen & follows)[:-1])
-    sizes = np.diff(np.append(starts, len(words)))
-    rows = np.zeros((len(starts), space.basis.shape[1]), np.float32)
-    rows[needed] = np.add.reduceat(space.basis[place[np.repeat(needed, sizes)]], np.append(0, np.cumsum(sizes[needed])[:-1]))
-    cosines = in_windows(rows)[chosen] @ space.passages.T / np.sqrt(length[chosen])[:, None]
-    window, passage = np.nonzero(cosines >= least)
-    return starts[chosen][window], passage, cosines[window, passage]
-
-
-@dataclass(frozen=True)
-class LatentSpace:
-    """Term weights, each term's row in `basis` (-1: the last row, of zeros), weighted term vectors, and unit vectors of the passages."""
-
-    weights: np.ndarray
-    place: np.ndarray
-    basis: np.ndarray
-    passages: np.ndarray
+    for space in spaces:
+        place = space.place[terms]
+        inside = in_windows(np.add.reduceat(np.where(place >= 0, squares, 0), starts))
+        chosen = (inside >= least ** 2 * length) & (inside > 0)
+        if not chosen.any():
+            continue
+        needed = chosen | np.append(False, (chosen & follows)[:-1])
+        rows = np.zeros((len(starts), space.basis.shape[1]), np.float32)
+        rows[needed] = np.add.reduceat(space.basis[place[np.repeat(needed, sizes)]], np.append(0, np.cumsum(sizes[needed])[:-1]))
+        cosines = in_windows(rows)[chosen] @ space.passages.T / np.sqrt(length[chosen])[:, None]
+        window, passage = np.nonzero(cosines >= least)
+        yield from zip(starts[chosen][window], passage + space.first, cosines[window, passage])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, limits: Limits = Limits()) -> DataFrame:
@@ -170,8 +164,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, limits: L
     around it.  Case does not count.  Null and empty texts and items match
     nothing.  Repeated rows give repeated results.
 
-    The benchmark is sent to every task: a vector of `rank` numbers for each
-    passage and for each of its terms, 2^18 at most.
+    Every `rank` passages have a latent space of their own, which holds them
+    whole however many others there are.  The benchmark is sent to every task:
+    a vector of `rank` numbers for each passage and for each term of a space.
     """
     passages = benchmark_passages(benchmark)
     known = passages.toPandas()
@@ -179,19 +174,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, limits: L
     if known.empty:
         return docs.sparkSession.createDataFrame([], schema)
     weights = term_weights(docs)
-    rows = [_terms(np.asarray(w, np.int64).view(np.uint64)) for w in known["words"]]
-    terms = np.unique(np.concatenate(rows))
-    basis = np.vstack([latent_terms(passages, terms, weights, rank) * weights[terms][:, None], np.zeros((1, min(rank, len(terms))))])
-    place = np.full(1 << TERM_BITS, -1)
-    place[terms] = np.arange(len(terms))
-    vectors = np.stack([basis[place[row]].sum(axis=0) for row in rows])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    space = LatentSpace(weights, place, basis.astype(np.float32), vectors.astype(np.float32))
+    words = [np.asarray(w, np.int64).view(np.uint64) for w in known["words"]]
+    spaces = [latent_space(words[at:at + rank], weights, at) for at in range(0, len(words), rank)]
     shared = docs.sparkSession.sparkContext.broadcast((
-        space, known["item_id"].tolist(), [list(map(int, w)) for w in known["words"]], [list(map(int, a)) for a in known["answer"]]))
+        weights, spaces, known["item_id"].tolist(), [list(map(int, w)) for w in known["words"]], [list(map(int, a)) for a in known["answer"]]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space, items, passages, answers = shared.value
+        weights, spaces, items, passages, answers = shared.value
         for batch in batches:
             ids, rows = batch.column(0).to_pylist(), []
             for first, texts in in_chunks(batch.column(1).to_pylist()):
@@ -199,7 +188,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, limits: L
                 if not len(words):
                     continue
                 signed, bounds, best = words.astype(np.int64), np.searchsorted(owner, np.arange(len(texts) + 1)), {}
-                for at, passage, cosine in zip(*near_windows(words, owner, space, limits.cosine)):
+                for at, passage, cosine in near_windows(words, owner, weights, spaces, limits.cosine):
                     doc, wanted = int(owner[at]), passages[passage]
                     around = signed[max(bounds[doc], at - len(wanted)):min(bounds[doc + 1], at + 2 * BLOCK + len(wanted))].tolist()
                     overlap = common_subsequence(wanted, around) / len(wanted)
