@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from sigflow.llm.common import hashed_words, in_chunks
+from sigflow.llm.common import hashed_words, in_chunks, saved
 
 TERM_BITS = 18  # words are told apart by so many bits of their hash
 BLOCK = 16  # words; a window is two neighbouring blocks
 PASSAGE = 64  # words; longer benchmark items are cut into passages of this length
+LEAK_SCHEMA = "doc_id long, item_id long, start int, overlap double, cosine double"
 
 
 def _terms(words: np.ndarray) -> np.ndarray:
@@ -154,7 +157,20 @@ def near_windows(words: np.ndarray, owner: np.ndarray, weights: np.ndarray, spac
         yield from zip(starts[chosen][window], passage + space.first, cosines[window, passage])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, limits: Limits = Limits()) -> DataFrame:
+def in_runs(passages: Iterable[Row], most: int) -> Iterator[list[Row]]:
+    """Runs of at most so many passages; those of one item stay together, even if they are more."""
+    run: list[Row] = []
+    for _, item in groupby(passages, key=lambda row: row["item_id"]):
+        rows = list(item)
+        if run and len(run) + len(rows) > most:
+            yield run
+            run = []
+        run += rows
+    if run:
+        yield run
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, limits: Limits = Limits(), spaces: int = 8) -> DataFrame:
     """`doc_id, item_id, start, overlap, cosine`: benchmark items found in documents, one row for each pair.
 
     `start` is the word at which the best matching window begins, `overlap` the
@@ -165,19 +181,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, limits: L
     nothing.  Repeated rows give repeated results.
 
     Every `rank` passages have a latent space of their own, which holds them
-    whole however many others there are.  The benchmark is sent to every task:
-    a vector of `rank` numbers for each passage and for each term of a space.
+    whole however many others there are.  The documents are searched once for
+    every `spaces` of these, so neither the driver nor a task holds more of the
+    benchmark at a time.
     """
-    passages = benchmark_passages(benchmark)
-    known = passages.toPandas()
-    schema = "doc_id long, item_id long, start int, overlap double, cosine double"
-    if known.empty:
-        return docs.sparkSession.createDataFrame([], schema)
-    weights = term_weights(docs)
-    words = [np.asarray(w, np.int64).view(np.uint64) for w in known["words"]]
+    found, weights = [], None
+    for run in in_runs(benchmark_passages(benchmark).orderBy("item_id", "passage").toLocalIterator(), rank * spaces):
+        weights = term_weights(docs) if weights is None else weights
+        found.append(_search(docs, run, weights, rank, limits))
+    return reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], LEAK_SCHEMA)
+
+
+def _search(docs: DataFrame, known: list[Row], weights: np.ndarray, rank: int, limits: Limits) -> DataFrame:
+    """The leaks of these passages, written before the passages are taken back from the tasks."""
+    words = [np.array(row["words"], np.int64).view(np.uint64) for row in known]
     spaces = [latent_space(words[at:at + rank], weights, at) for at in range(0, len(words), rank)]
     shared = docs.sparkSession.sparkContext.broadcast((
-        weights, spaces, known["item_id"].tolist(), [list(map(int, w)) for w in known["words"]], [list(map(int, a)) for a in known["answer"]]))
+        weights, spaces, *([row[name] for row in known] for name in ("item_id", "words", "answer"))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, spaces, items, passages, answers = shared.value
@@ -201,4 +221,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, limits: L
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                     pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.float64()))], ["doc_id", "item_id", "start", "overlap", "cosine"])
 
-    return docs.select("doc_id", "text").mapInArrow(search, schema)
+    found = saved(docs.select("doc_id", "text").mapInArrow(search, LEAK_SCHEMA), "leaks")
+    shared.destroy()
+    return found
