@@ -1,4 +1,4 @@
-"""Main text of web pages, taken from the containers that a host's pages agree on."""
+"""Main text of web pages: the containers that a host's pages agree on, and the plain text beside them."""
 
 from __future__ import annotations
 
@@ -32,11 +32,12 @@ INLINE = set("a abbr b bdi bdo cite code em font i kbd mark q s samp small span
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 
 
-def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, bool]]:
+def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, bool | None]]:
     """The text of a page in order: the generalised path of its containers, the text, and whether it is a link's.
 
     A path names tags with their classes, numbers left out.  Side parts and
-    markup are left out; a tag that begins a new block gives a space.
+    markup are left out; a tag that begins a new block gives a space, which is
+    neither a link's nor not (None).
     """
     page, at, link = page or "", 0, False
     stack: list[tuple[str, str, bool]] = []  # tag, its step in the path, whether it lies in a side part
@@ -71,7 +72,7 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, bool]]:
                 pass
         path = tuple(step for _, step, _ in stack)
         if name and name not in INLINE and not (stack and stack[-1][2]):
-            yield path, " ", False
+            yield path, " ", None
 
 
 def container_scores(page: str | None) -> dict[str, float]:
@@ -86,15 +87,30 @@ def container_scores(page: str | None) -> dict[str, float]:
 
 
 def text_within(page: str | None, paths: list[str] | None) -> str:
-    """The text of the containers at the first of these paths that holds any; without one, of the page's best container."""
+    """The text of the containers at the first of these paths that holds any; without one, of the page's best container.
+
+    An article is often spread over several containers: a title and a lead
+    beside the body, or parts of different classes.  So the plain text of all
+    others is taken too, but for blocks that are mostly links.
+    """
     found = list(blocks(page))
     own = container_scores(page) if not paths or not any("/".join(p) in set(paths) for p, _, _ in found) else {}
     for wanted in [*(paths or []), *sorted(own, key=own.get, reverse=True), ""]:
         steps = tuple(wanted.split("/")) if wanted else ()
-        text = " ".join("".join(t for p, t, _ in found if p[:len(steps)] == steps).split())
-        if text:
-            return text
-    return ""
+        if any(t.strip() for p, t, _ in found if p[:len(steps)] == steps):
+            break
+    taken, block, plain = [], [], 0
+    for path, text, link in [*found, ((), " ", None)]:
+        block.append(text)
+        plain += len(text.strip()) * (-1 if link else 1)
+        inside = path[:len(steps)] == steps
+        if link is None:
+            taken += block if plain > 0 else [" "]
+            block, plain = [], 0
+        elif inside:
+            taken += block
+            block, plain = [], 0
+    return " ".join("".join(taken).split())
 
 
 def winning_paths(pages: DataFrame, most: int = 5) -> DataFrame:
@@ -123,7 +139,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """`page_id, url, text` of every page: its main text with single spaces, in page order.
 
     Pages are read twice: to vote on container paths for each host, and to take
-    the text from the winning ones.  A page without any of these uses its own
+    the text from the winning ones and the plain text around them.  A page without any of these uses its own
     best container.  A null or empty page has an empty text.
     """
     winners = saved(winning_paths(pages), "host-paths")

@@ -46,6 +46,17 @@ def test_main_text(spark):
     assert got == {1: article, 2: article, 3: "", 4: "", 5: "only text", 6: "Other layout"}
 
 
+def test_main_text_spread_over_containers(spark):
+    long, links = "Long text of the body. " * 20, "<div><ul><li><a href=a>Other page</a><li><a href=b>One more</a> (3)</ul></div>"
+    pages = {f"<body><div class=page><article><h1>Title</h1><p>The <a href=x>lead</a> text</p><div class=body><p>{long}</p></div></article>{links}</div></body>":
+             f"Title The lead text {long}",
+             f"<body>{links}<div class=first>{long}</div><div class=second><p>Second part</p></div><footer>F</footer></body>": f"{long}Second part",
+             f"<body><h1>Title</h1><div class=a>{links}<div class=b><div class=c>{long}<a href=x>more</a></div></div></div></body>": f"Title {long}more"}
+    rows = [(i, f"http://{i}.com/", page) for i, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: text.strip() for i, text in enumerate(pages.values())}
+
+
 def test_archives_round_trip(spark, tmp_path):
     long_page, other = "<p>é" + "x" * 1000, "y" * 1000
     rows = [(1, "http://a/ b\n", long_page), (2, None, long_page), (3, "u", long_page), (3, "u", long_page), (4, "u", "short"), (5, "u", "short"),
