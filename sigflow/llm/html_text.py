@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import html
 import re
 from collections import defaultdict
@@ -20,33 +21,70 @@ _DIGITS = re.compile(r"\d+")
 
 CONTAINERS = set("html body main article section div td blockquote".split())
 RAW_TEXT = set("script style title textarea noscript template iframe svg".split())
-# Parts of a page that are never its main text, by tag and by a word of their class, id or role.
-SIDE_TAGS = set("nav header footer aside form button select dialog menu head".split())
-SIDE_WORDS = set("""
-    ad ads advert adverts advertisement sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs
-    header footer sidebar aside widget related share social comment comments commentlist respond reply newsletter subscribe signup
-    cookie cookies consent notice alert popup modal form search pagination
+# Parts of a page that are never its main text, by tag and by their class, id or role.
+SIDE_TAGS = set("nav header footer aside button select dialog menu head".split())
+SIDE_NAMES = set("""
+    ad ads advert adverts advertisement sponsored promo comment comments commentlist respond reply newsletter subscribe signup
+    cookie cookies consent
 """.split())
+# Parts that seldom are: templates also wrap the whole page in a form or a widget, and name containers after their neighbours.
+LAYOUT_NAMES = set("""
+    banner nav navbar navigation menu breadcrumb breadcrumbs header footer sidebar aside widget related share social
+    notice alert popup modal form search pagination
+""".split())
+# What may follow in the name of such a part, as in comment-list, and what says that a name is about something else, as in has-sidebar.
+ENDINGS = set("""
+    area bar block body bottom box button buttons container content group inner item items left link links list main outer posts right
+    section text title top widgets wrap wrapper
+""".split())
+ABOUT = set("has with no without".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 INLINE = set("a abbr b bdi bdo cite code em font i kbd mark q s samp small span strong sub sup time u var wbr".split())
 
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 
 
-def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, bool | None]]:
+@functools.lru_cache(maxsize=1 << 14)
+def _named_part(name: str) -> str:
+    """The side part that a class, id or role names, or nothing."""
+    parts = re.findall(r"[a-z]+", name)
+    while len(parts) > 1 and parts[-1] in ENDINGS:
+        parts.pop()
+    return parts[-1] if parts and parts[-1] in SIDE_NAMES | LAYOUT_NAMES and not ABOUT & set(parts) else ""
+
+
+def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, bool | None]]:
     """The text of a page in order: the generalised path of its containers, the text, and whether it is a link's.
 
     A path names tags with their classes, numbers left out.  Side parts and
     markup are left out; a tag that begins a new block gives a space, which is
-    neither a link's nor not (None).
+    neither a link's nor not (None).  A part that only its layout name or a form
+    tag marks as a side part stays if it holds most of the plain text.
+    """
+    inside: dict[int, int] = {}
+    found = list(_walk(page, inside, None))
+    if not inside:
+        return found
+    plain = sum(len(text.strip()) for _, text, link in found if not link)
+    return list(_walk(page, {}, {at for at, size in inside.items() if 2 * size > plain}))
+
+
+def _walk(page: str | None, inside: dict[int, int], shown: set[int] | None) -> Iterator[tuple[tuple[str, ...], str, bool | None]]:
+    """The blocks of a page, with those possible side parts that begin at `shown`, or with all if it is None.
+
+    `inside` receives the characters of plain text in each possible side part.
     """
     page, at, link = page or "", 0, False
-    stack: list[tuple[str, str, bool]] = []  # tag, its step in the path, whether it lies in a side part
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, its step in the path, whether it lies in a side part, and in which possible ones
     path: tuple[str, ...] = ()
     while True:
         tag = _TAG.search(page, at)
         hidden = bool(stack) and stack[-1][2]
         if not hidden and (text := page[at:tag.start() if tag else None]):
-            yield path, html.unescape(text), link
+            text = html.unescape(text)
+            for part in stack[-1][3] if stack and not link else ():
+                inside[part] += len(text.strip())
+            yield path, text, link
         if not tag:
             return
         at, name = tag.end(), (tag[2] or "").lower()
@@ -62,15 +100,24 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, bool | None
             marks = {}
             if tag[3].strip() and name not in INLINE:
                 marks = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(tag[3])}
-            words = set(re.findall(r"[a-z]+", " ".join(marks.values()).lower()))
-            side = hidden or name in SIDE_TAGS or (name not in ("html", "body") and bool(words & SIDE_WORDS))
-            if name in CONTAINERS or side and name not in INLINE | EMPTY:
+            if name in HEADINGS:
+                marks.pop("id", None)  # made from the heading's words
+            named = set() if name in ("html", "body") else {_named_part(mark) for mark in " ".join(marks.values()).lower().split()}
+            side = hidden or name in SIDE_TAGS or bool(named & SIDE_NAMES)
+            possible = stack[-1][3] if stack else ()
+            if maybe := not side and (name == "form" or bool(named & LAYOUT_NAMES)) and name not in EMPTY:
+                if shown is None:
+                    inside[tag.start()] = 0
+                    possible += tag.start(),
+                else:
+                    side = tag.start() not in shown
+            if name in CONTAINERS or (side or maybe) and name not in INLINE | EMPTY:
                 classes = sorted(_DIGITS.sub("", marks.get("class", "")).lower().split())
-                stack.append((name, ".".join([name, *classes]), side))
-        elif any(name == open_tag for open_tag, _, _ in stack):
+                stack.append((name, ".".join([name, *classes]), side, possible))
+        elif any(name == open_tag for open_tag, *_ in stack):
             while stack.pop()[0] != name:
                 pass
-        path = tuple(step for _, step, _ in stack)
+        path = tuple(step for _, step, *_ in stack)
         if name and name not in INLINE and not (stack and stack[-1][2]):
             yield path, " ", None
 
@@ -93,7 +140,7 @@ def text_within(page: str | None, paths: list[str] | None) -> str:
     beside the body, or parts of different classes.  So the plain text of all
     others is taken too, but for blocks that are mostly links.
     """
-    found = list(blocks(page))
+    found = blocks(page)
     own = container_scores(page) if not paths or not any("/".join(p) in set(paths) for p, _, _ in found) else {}
     for wanted in [*(paths or []), *sorted(own, key=own.get, reverse=True), ""]:
         steps = tuple(wanted.split("/")) if wanted else ()

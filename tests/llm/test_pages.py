@@ -57,6 +57,15 @@ def test_main_text_spread_over_containers(spark):
     assert got == {i: text.strip() for i, text in enumerate(pages.values())}
 
 
+def test_names_of_side_parts():
+    body, side = "Long text of the article. " * 9, "<div class='{}'>Other words</div>"
+    for opening in ("<main class='content has-sidebar'>", "<div id=search-engines>", "<form id=page-form>", "<div class=widget>", "<div class='layout sidebar-right'>"):
+        page = f"<body>{opening}<h2 id=related-work>Related work</h2><h2 id=search>Search</h2><p>{body}</p>"
+        for name in ("sidebar", "comment-list", "related-posts", "site-footer", "menu-3", "ad-container", "x widget"):
+            assert html_text.text_within(page + side.format(name) + opening.replace("<", "</").split()[0] + ">", None) == f"Related work Search {body}".strip(), (opening, name)
+    assert html_text.text_within(f"<body><p>Short</p><div class=comments-area>{body}</div>", None) == "Short"
+
+
 def test_archives_round_trip(spark, tmp_path):
     long_page, other = "<p>é" + "x" * 1000, "y" * 1000
     rows = [(1, "http://a/ b\n", long_page), (2, None, long_page), (3, "u", long_page), (3, "u", long_page), (4, "u", "short"), (5, "u", "short"),
