@@ -66,6 +66,13 @@ class Profiles:
         return self.languages[best], float(1 - distance[best] / (self.length * len(top)))
 
 
+def _drawn(labelled: DataFrame, sample: int) -> DataFrame:
+    """`text, lang` of about `sample` documents for each language."""
+    labelled = labelled.where("lang is not null").select("text", "lang")
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    return labelled.sampleBy("lang", {lang: min(1.0, sample / n) for lang, n in sizes.items()}, seed=1)
+
+
 def learn_profiles(labelled: DataFrame, length: int = 300, sample: int = 2000) -> Profiles:
     """Profiles from the `text` and `lang` of labelled documents; rows without a language are left out.
 
@@ -73,9 +80,7 @@ def learn_profiles(labelled: DataFrame, length: int = 300, sample: int = 2000) -
     frequent n-grams settle long before that.  The driver receives `length` rows
     for each language.
     """
-    labelled = labelled.where("lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    drawn = labelled.sampleBy("lang", {lang: min(1.0, sample / n) for lang, n in sizes.items()}, seed=1)
+    drawn = _drawn(labelled, sample)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -106,3 +111,14 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
     result = judged("text")  # Spark runs it once for both columns
     return docs.withColumns({name: result.getField(name) for name in ("lang_pred", "score")})
+
+
+def score_limits(labelled: DataFrame, profiles: Profiles, sample: int = 2000) -> dict[str, float]:
+    """For each language, the score under which a text is in none of the learned languages.
+
+    It is half the median score of the language's labelled documents.  Clean
+    texts of any length score well above it; other languages and random letters
+    below it, even in the same script.  A few wrong labels do not move it.
+    """
+    right = identify(_drawn(labelled, sample), profiles).where("lang = lang_pred")
+    return {r["lang"]: r["median"] / 2 for r in right.groupBy("lang").agg(F.median("score").alias("median")).collect()}
