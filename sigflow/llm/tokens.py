@@ -13,6 +13,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabulary's publisher splits text before merging bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = bytes(4)
+# Stands in a text for an id of its own, which the ranks don't hold.
+SPECIAL_TOKEN, SPECIAL_ID = "<|endoftext|>", (50256).to_bytes(4, "little")
 _REMEMBERED = 300_000
 
 
@@ -40,8 +42,11 @@ class Encoder:
         return array("I", self.bpe.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str | None) -> bytes:
+        return SPECIAL_ID.join(map(self._encode_plain, (text or "").split(SPECIAL_TOKEN)))
+
+    def _encode_plain(self, text: str) -> bytes:
         seen, out, before = self.seen, [], ""
-        for word in (text or "").split(" "):
+        for word in text.split(" "):
             ids = seen.get(word) if before else None
             if ids is None:
                 if not word or word[0].isspace() or word[-1].isspace():
