@@ -7,10 +7,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sigflow.plans import (employee_jobs, message_jobs, payment_jobs, people_jobs, sheet_jobs, signal_jobs,
-                           student_jobs, text_jobs)
+from sigflow.plans import (employee_jobs, feed_jobs, message_jobs, network_jobs, payment_jobs, people_jobs, sheet_jobs,
+                           signal_jobs, student_jobs, text_jobs)
 
-_MODULES = [signal_jobs, message_jobs, people_jobs, payment_jobs, text_jobs, employee_jobs, student_jobs,
+_MODULES = [signal_jobs, network_jobs, message_jobs, feed_jobs, people_jobs, payment_jobs, text_jobs, employee_jobs, student_jobs,
             sheet_jobs]
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigflow.functions.time import hour_start, utc_date
@@ -108,3 +108,18 @@ def signal_durations_by_apn(events: DataFrame) -> DataFrame:
                  F.count(F.when(~ok, True)).alias("end_before_start"),
                  F.avg(F.when(ok, F.col("_d"))).alias("mean_duration_s"),
                  F.max(F.when(ok, F.col("_d"))).alias("max_duration_s")))
+
+
+def subscriber_retention(events: DataFrame) -> DataFrame:
+    """Per first day of activity and number of days later: subscribers active then, all of that first day, and their share.
+
+    A subscriber is active on the UTC dates of its events.  Its set of dates is
+    built before the shuffle, so a busy one is one row per task, and is as long as
+    the time covered at most.
+    """
+    days = (_with_subscriber(events).groupBy("msisdn").agg(F.collect_set(utc_date("event_time")).alias("days"))
+            .select(F.array_min("days").alias("first_day"), F.explode("days").alias("day")))
+    active = days.groupBy("first_day", F.datediff("day", "first_day").alias("days_later")).agg(F.count(F.lit(1)).alias("active"))
+    # All subscribers are active on their first day, and never more later.
+    return (active.withColumn("cohort", F.max("active").over(Window.partitionBy("first_day")))
+            .withColumn("share", F.col("active") / F.col("cohort")))

@@ -117,3 +117,45 @@ def offset_gaps(log: DataFrame, block_bits: int = GAP_BLOCK_BITS) -> DataFrame:
     return gaps.select(*PARTITION_KEYS, (F.col("_a") + 1).alias("offset"),
                        (F.col("_a") + 1).alias("gap_start"), (F.col("_b") - 1).alias("gap_end"),
                        (F.col("_b") - F.col("_a") - 1).alias("missing"))
+
+
+def _unread_from(log: DataFrame, positions: DataFrame, block_bits: int) -> DataFrame:
+    """`topic, partition, offset, unread`: how many distinct offsets the log has at or after each of the positions.
+
+    The positions are sorted in among the offsets, so any number of them costs
+    one running count.  It runs within blocks of offsets; the lowest row of each
+    block carries the block's whole count to the blocks before it.
+    """
+    block = F.shiftright("offset", block_bits).alias("_block")
+    rows = (log.select(*PARTITION_KEYS, "offset", F.lit(1).alias("_in_log"), F.lit(0).alias("_asked"))
+            .union(positions.select(*PARTITION_KEYS, "offset", F.lit(0), F.lit(1)))
+            .select("*", block).repartition(*PARTITION_KEYS, "_block")
+            .groupBy(*PARTITION_KEYS, "_block", "offset").agg(F.max("_in_log").alias("_in_log"), F.max("_asked").alias("_asked")))
+    falling = Window.partitionBy(*PARTITION_KEYS, "_block").orderBy(F.desc("offset"))
+    counted = (rows.withColumn("_above", F.sum("_in_log").over(falling)).withColumn("_lowest", F.lead("offset").over(falling).isNull())
+               .where((F.col("_asked") == 1) | F.col("_lowest")))
+    later = Window.partitionBy(*PARTITION_KEYS).orderBy(F.desc("_block")).rangeBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum(F.when(F.col("_lowest"), F.col("_above"))).over(later), F.lit(0))
+    return counted.withColumn("unread", F.col("_above") + carried).where("_asked = 1").select(*PARTITION_KEYS, "offset", "unread")
+
+
+def consumer_lag(log: DataFrame, offset_store: DataFrame, block_bits: int = GAP_BLOCK_BITS) -> DataFrame:
+    """How far each consumer group is behind in every partition of the topics that it reads, and what state its offset is in.
+
+    A group reads a topic if it has stored an offset for any partition of it.
+    `unread` counts the distinct offsets from the stored one on, or all where
+    none is stored.  Partitions that only the store knows are listed too.
+    """
+    stored = offset_store.groupBy("group_id", *PARTITION_KEYS).agg(F.max("next_offset").alias("next_offset"))
+    bounds = partition_bounds(log).select(*PARTITION_KEYS, "first_offset", (F.col("last_offset") + 1).alias("end_offset"))
+    # One row per group and partition: as many as the groups have positions to keep.
+    read = stored.select("group_id", "topic").distinct().join(bounds.select(*PARTITION_KEYS), "topic").select("group_id", *PARTITION_KEYS)
+    lag = (read.union(stored.select("group_id", *PARTITION_KEYS)).distinct()
+           .join(stored, ["group_id", *PARTITION_KEYS], "left").join(bounds, PARTITION_KEYS, "left")
+           .withColumn("offset", F.coalesce("next_offset", "first_offset")))
+    unread = _unread_from(log, lag.select(*PARTITION_KEYS, "offset").distinct(), block_bits)
+    state = (F.when(F.col("next_offset").isNull(), "never committed").when(F.col("first_offset").isNull(), "no log")
+             .when(F.col("next_offset") < F.col("first_offset"), "stale").when(F.col("next_offset") > F.col("end_offset"), "past end")
+             .when(F.col("next_offset") == F.col("end_offset"), "caught up").otherwise("behind"))
+    return lag.join(unread, [*PARTITION_KEYS, "offset"]).select(
+        "group_id", *PARTITION_KEYS, "next_offset", "first_offset", "end_offset", "unread", state.alias("state"))

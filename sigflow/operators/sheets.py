@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigflow.functions import arrays as A
@@ -61,6 +61,16 @@ def map_lookup(sheets: DataFrame) -> DataFrame:
                     M.lookup_or("scores", name, 0).alias("score_or_zero")))
 
 
+def map_lookup_strict(sheets: DataFrame, names: str | Column | None = None) -> DataFrame:
+    """Each of `names` (by default those of `scores`) looked up in the scores with the sheet's updates applied.
+
+    A null map is an empty one.  The query fails and names the first name that is not there.
+    """
+    asked = F.map_keys("scores") if names is None else names
+    return (sheets.select("sheet_id", M.remove_then_upsert("scores", F.array().cast("array<string>"), "updates").alias("points"), F.explode(asked).alias("name"))
+            .select("sheet_id", "name", M.lookup_strict("points", F.col("name")).alias("score")))
+
+
 def map_update(sheets: DataFrame) -> DataFrame:
     return sheets.select("sheet_id", M.remove_then_upsert("scores", "removals", "updates").alias("result"))
 

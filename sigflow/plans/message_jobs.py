@@ -78,6 +78,26 @@ TOPIC_ARCHIVE_SQL = """
 SELECT topic, decode(value) AS value FROM message_log WHERE value IS NOT NULL
 """
 
+CONSUMER_LAG_SQL = """
+WITH log AS (
+  SELECT DISTINCT topic, "partition", "offset" FROM (SELECT topic, "partition", "offset" FROM signal_log
+                                                     UNION ALL SELECT topic, "partition", "offset" FROM message_log)
+), bounds AS (SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS end_offset FROM log GROUP BY ALL),
+wanted AS (
+  SELECT DISTINCT s.group_id, s.topic, b."partition" FROM offset_store s JOIN bounds b ON b.topic = s.topic
+  UNION SELECT group_id, topic, "partition" FROM offset_store
+)
+SELECT w.group_id, w.topic, w."partition", s.next_offset, b.first_offset, b.end_offset,
+       (SELECT count(*) FROM log l WHERE l.topic = w.topic AND l."partition" = w."partition"
+                                     AND l."offset" >= coalesce(s.next_offset, l."offset")) AS unread,
+       CASE WHEN s.next_offset IS NULL THEN 'never committed' WHEN b.first_offset IS NULL THEN 'no log'
+            WHEN s.next_offset < b.first_offset THEN 'stale' WHEN s.next_offset > b.end_offset THEN 'past end'
+            WHEN s.next_offset = b.end_offset THEN 'caught up' ELSE 'behind' END AS state
+FROM wanted w LEFT JOIN (SELECT DISTINCT group_id, topic, "partition", next_offset FROM offset_store) s
+       ON s.group_id = w.group_id AND s.topic = w.topic AND s."partition" = w."partition"
+     LEFT JOIN bounds b ON b.topic = w.topic AND b."partition" = w."partition"
+"""
+
 
 def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.union_logs(read_table(spark, tables_dir, "signal_log"),
@@ -144,3 +164,8 @@ def files_to_topic(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_OU
             .select(F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
                     # Spark strings are UTF-8 already: the cast hands over their bytes.
                     F.col("value").cast("binary").alias("value")))
+
+
+def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumer group and partition it reads: unread messages, and whether the stored offset can be used."""
+    return offsets.consumer_lag(_logs(spark, tables_dir), read_table(spark, tables_dir, "offset_store"))

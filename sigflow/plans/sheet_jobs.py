@@ -34,6 +34,11 @@ SELECT sheet_id, CAST(i - 1 AS INTEGER) AS pos, removals[i] AS name,
 FROM number_sheets, range(1, len(removals) + 1) t(i) WHERE removals IS NOT NULL
 """
 
+MAP_LOOKUP_STRICT_SQL = """
+WITH asked AS (SELECT sheet_id, scores, updates, unnest(map_keys(scores)) AS name FROM number_sheets)
+SELECT sheet_id, name, CASE WHEN coalesce(map_contains(updates, name), false) THEN updates[name] ELSE scores[name] END AS score FROM asked
+"""
+
 ARRAY_STATS_SQL = """
 SELECT sheet_id, CAST(list_sum(nums) AS BIGINT) AS total, list_max(nums) AS max_value, list_min(nums) AS min_value,
        list_max(words) AS max_word
@@ -129,6 +134,11 @@ def map_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheets.map_lookup(_sheets(spark, tables_dir))
 
 
+def map_lookup_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scored name's points after the sheet's updates; a missing name is an error."""
+    return sheets.map_lookup_strict(_sheets(spark, tables_dir))
+
+
 def map_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each score map without the listed names, then with the updates applied."""
     return sheets.map_update(_sheets(spark, tables_dir))

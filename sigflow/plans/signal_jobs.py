@@ -12,7 +12,7 @@ from sigflow.sources.tables import read_table
 
 # Signal field extraction in SQL: positions are 1-based there, so field k is element k + 1.
 # The BLOB-to-VARCHAR cast escapes non-ASCII bytes, which is exact for the ASCII fields picked.
-_SIGNAL_SPLIT_SQL = """
+SIGNAL_SPLIT_SQL = """
 WITH raw AS (
   SELECT topic, "partition", "offset", "timestamp", key, value,
          CASE WHEN value IS NULL OR octet_length(value) = 0 THEN [] ELSE string_split(CAST(value AS VARCHAR), '|') END AS f
@@ -27,69 +27,69 @@ WITH raw AS (
 
 # Good records with a usable event start; hours and days are taken on epoch microseconds,
 # so the statements do not depend on the session time zone.
-_SIGNAL_EVENTS_SQL = _SIGNAL_SPLIT_SQL + """
+SIGNAL_EVENTS_SQL = SIGNAL_SPLIT_SQL + """
 , ev AS (
   SELECT *, make_timestamp(CAST(start_text AS BIGINT) * 1000) AS event_time
   FROM good WHERE regexp_full_match(start_text, '[0-9]+')
 )
 """
 
-SIGNAL_QUARANTINE_SQL = _SIGNAL_SPLIT_SQL + """
+SIGNAL_QUARANTINE_SQL = SIGNAL_SPLIT_SQL + """
 SELECT topic, "partition", "offset", CAST(len(f) AS INTEGER) AS field_count,
        CASE WHEN value IS NULL THEN 'null value' ELSE 'too few fields' END AS reason
 FROM raw WHERE len(f) < 46
 """
 
-PARSED_SIGNAL_STORE_SQL = _SIGNAL_SPLIT_SQL + """
+PARSED_SIGNAL_STORE_SQL = SIGNAL_SPLIT_SQL + """
 SELECT DISTINCT topic, "partition", "offset", "timestamp", imsi, msisdn, tac, eci, apn,
        CAST(make_timestamp(epoch_us("timestamp")) AS DATE) AS day
 FROM good
 """
 
-WATCHLIST_HITS_PER_SUBSCRIBER_SQL = _SIGNAL_SPLIT_SQL + """
+WATCHLIST_HITS_PER_SUBSCRIBER_SQL = SIGNAL_SPLIT_SQL + """
 , w AS (SELECT DISTINCT product_no FROM subscriber_watch WHERE product_no IS NOT NULL)
 SELECT w.product_no AS msisdn, count(good.msisdn) AS hits, min(good."timestamp") AS first_seen,
        max(good."timestamp") AS last_seen
 FROM w LEFT JOIN good ON good.msisdn = w.product_no GROUP BY w.product_no
 """
 
-WATCHLIST_HITS_HOURLY_SQL = _SIGNAL_SPLIT_SQL + """
+WATCHLIST_HITS_HOURLY_SQL = SIGNAL_SPLIT_SQL + """
 , w AS (SELECT DISTINCT product_no FROM subscriber_watch WHERE product_no IS NOT NULL)
 SELECT msisdn, make_timestamp(epoch_us("timestamp") // 3600000000 * 3600000000) AS hour_start, count(*) AS hits
 FROM good JOIN w ON good.msisdn = w.product_no GROUP BY ALL
 """
 
-CELL_HOURLY_ACTIVITY_SQL = _SIGNAL_EVENTS_SQL + """
+CELL_HOURLY_ACTIVITY_SQL = SIGNAL_EVENTS_SQL + """
 SELECT tac, eci, make_timestamp(epoch_us(event_time) // 3600000000 * 3600000000) AS hour_start,
        count(*) AS records, count(DISTINCT CASE WHEN msisdn <> '' THEN msisdn END) AS subscribers
 FROM ev GROUP BY ALL
 """
 
-CELL_DISTINCT_SUBSCRIBERS_SQL = _SIGNAL_EVENTS_SQL + """
+CELL_DISTINCT_SUBSCRIBERS_SQL = SIGNAL_EVENTS_SQL + """
 SELECT tac, eci, CAST(event_time AS DATE) AS day, count(DISTINCT msisdn) AS subscribers
 FROM ev WHERE msisdn <> '' GROUP BY ALL
 """
 
-APN_USAGE_DAILY_SQL = _SIGNAL_EVENTS_SQL + """
+APN_USAGE_DAILY_SQL = SIGNAL_EVENTS_SQL + """
 SELECT lower(apn) AS apn, CAST(event_time AS DATE) AS day, count(*) AS records,
        count(DISTINCT CASE WHEN msisdn <> '' THEN msisdn END) AS subscribers
 FROM ev GROUP BY ALL
 """
 
-SUBSCRIBER_LAST_LOCATION_SQL = _SIGNAL_EVENTS_SQL + """
+SUBSCRIBER_LAST_LOCATION_SQL = SIGNAL_EVENTS_SQL + """
 SELECT msisdn, m.t AS event_time, m.tac AS tac, m.eci AS eci, m.apn AS apn
 FROM (SELECT msisdn, max({'t': event_time, 'p': "partition", 'o': "offset", 'tac': tac, 'eci': eci, 'apn': apn}) AS m
       FROM ev WHERE msisdn <> '' GROUP BY msisdn)
 """
 
-TOP_SUBSCRIBERS_SQL = _SIGNAL_SPLIT_SQL + """
+TOP_SUBSCRIBERS_SQL = SIGNAL_SPLIT_SQL + """
 , c AS (SELECT msisdn, count(*) AS records FROM good WHERE msisdn <> '' GROUP BY msisdn)
 SELECT CAST(row_number() OVER (ORDER BY records DESC, msisdn) AS INTEGER) AS rank, msisdn, records,
        records / (SELECT sum(records) FROM c) AS share
 FROM c ORDER BY rank LIMIT 10
 """
 
-LATE_SIGNAL_REPORT_SQL = _SIGNAL_EVENTS_SQL + """
+LATE_SIGNAL_REPORT_SQL = SIGNAL_EVENTS_SQL + """
 SELECT make_timestamp(epoch_us("timestamp") // 3600000000 * 3600000000) AS hour_start, count(*) AS records,
        count(*) FILTER (WHERE (epoch_us("timestamp") - epoch_us(event_time)) / 1e6 > 600) AS late,
        max((epoch_us("timestamp") - epoch_us(event_time)) / 1e6) AS max_lag_s
@@ -102,13 +102,13 @@ SELECT make_timestamp(epoch_us("timestamp") // 60000000 * 60000000) AS window_st
 FROM signal_log GROUP BY ALL
 """
 
-SUBSCRIBER_DAILY_ACTIVITY_SQL = _SIGNAL_EVENTS_SQL + """
+SUBSCRIBER_DAILY_ACTIVITY_SQL = SIGNAL_EVENTS_SQL + """
 SELECT msisdn, CAST(event_time AS DATE) AS day, count(*) AS records, count(DISTINCT (tac, eci)) AS cells,
        min(event_time) AS first_event, max(event_time) AS last_event
 FROM ev WHERE msisdn <> '' GROUP BY ALL
 """
 
-SUBSCRIBER_SESSIONS_SQL = _SIGNAL_EVENTS_SQL + """
+SUBSCRIBER_SESSIONS_SQL = SIGNAL_EVENTS_SQL + """
 , o AS (SELECT msisdn, event_time, lag(event_time) OVER (PARTITION BY msisdn ORDER BY event_time) AS prev
         FROM ev WHERE msisdn <> ''),
 s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
@@ -118,7 +118,7 @@ SELECT msisdn, min(event_time) AS session_start, max(event_time) AS session_end,
 FROM s GROUP BY msisdn, sid
 """
 
-CELL_CHANGES_SQL = _SIGNAL_EVENTS_SQL + """
+CELL_CHANGES_SQL = SIGNAL_EVENTS_SQL + """
 , o AS (SELECT msisdn, CAST(event_time AS DATE) AS day, (tac, eci) AS cell,
                lag((tac, eci)) OVER (PARTITION BY msisdn, CAST(event_time AS DATE)
                                      ORDER BY event_time, "partition", "offset") AS prev
@@ -127,7 +127,7 @@ SELECT msisdn, day, count(*) AS records, count(*) FILTER (WHERE prev IS NOT NULL
 FROM o GROUP BY ALL
 """
 
-SIGNAL_DURATIONS_BY_APN_SQL = _SIGNAL_EVENTS_SQL + """
+SIGNAL_DURATIONS_BY_APN_SQL = SIGNAL_EVENTS_SQL + """
 , d AS (SELECT lower(apn) AS apn, (CAST(end_text AS BIGINT) - CAST(start_text AS BIGINT)) / 1000.0 AS secs
         FROM ev WHERE regexp_full_match(end_text, '[0-9]+'))
 SELECT apn, count(*) AS records, count(*) FILTER (WHERE secs < 0) AS end_before_start,
@@ -135,12 +135,12 @@ SELECT apn, count(*) AS records, count(*) FILTER (WHERE secs < 0) AS end_before_
 FROM d GROUP BY apn
 """
 
-WATCHLIST_MATCH_SQL = _SIGNAL_SPLIT_SQL + """
+WATCHLIST_MATCH_SQL = SIGNAL_SPLIT_SQL + """
 SELECT concat_ws(',', imsi, msisdn, tac, eci, apn) AS value
 FROM good JOIN subscriber_watch w ON good.msisdn = w.product_no
 """
 
-SIGNAL_PARSE_SQL = _SIGNAL_SPLIT_SQL + """
+SIGNAL_PARSE_SQL = SIGNAL_SPLIT_SQL + """
 SELECT topic, "partition", "offset", "timestamp", imsi, msisdn, tac, eci, apn FROM good
 """
 

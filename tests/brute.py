@@ -10,6 +10,7 @@ import collections
 import datetime as dt
 import decimal
 import json
+import math
 import os
 import re
 
@@ -602,3 +603,162 @@ def cell_changes(tables_dir):
         changes = sum(1 for a, b in zip(recs, recs[1:]) if a[1] != b[1])
         out.append((m, d, len(recs), changes))
     return out
+
+
+# ---------------------------------------------------------------- stays, load, silences, retention
+
+def positioned(rows):
+    """One row per log position."""
+    return {(s["topic"], s["partition"], s["offset"]): s for s in rows}.values()
+
+
+def stays(tables_dir):
+    """`(msisdn, cell, entered, left, cell before)` in milliseconds, by walking through each subscriber's records."""
+    by_subscriber = collections.defaultdict(list)
+    for s in positioned(signal_events(tables_dir)):
+        if s["msisdn"] != "":
+            by_subscriber[s["msisdn"]].append((int(s["start"]), s["topic"], s["partition"], s["offset"], (s["tac"], s["eci"])))
+    for msisdn, records in by_subscriber.items():
+        entered, here, before = None, None, None
+        for start, *_, cell in sorted(records):
+            if cell != here:
+                if here is not None:
+                    yield msisdn, here, entered, start, before
+                entered, here, before = start, cell, here
+        yield msisdn, here, entered, None, before
+
+
+def day_of(millis):
+    return (EPOCH + dt.timedelta(milliseconds=millis)).date()
+
+
+def subscriber_dwell_per_cell(tables_dir):
+    rows = collections.defaultdict(lambda: [0, None])
+    for msisdn, cell, entered, left, _ in stays(tables_dir):
+        row = rows[(msisdn, day_of(entered), *cell)]
+        row[0] += 1
+        if left is not None:
+            row[1] = (row[1] or 0) + left - entered
+    return [(*k, *v) for k, v in rows.items()]
+
+
+def cell_neighbours(tables_dir):
+    moves = collections.defaultdict(list)
+    for msisdn, cell, _, _, before in stays(tables_dir):
+        if before is not None:
+            moves[before, cell].append(msisdn)
+    return [(*a, *b, len(who), len(set(who)), len(moves.get((b, a), []))) for (a, b), who in list(moves.items())]
+
+
+def apn_peak_load(tables_dir):
+    """Counts, at every start, the records around it."""
+    ends = {(r["topic"], r["partition"], r["offset"]): f[10] for r, f in signal_rows(tables_dir) if f is not None and len(f) >= 46}
+    spans = collections.defaultdict(list)
+    for s in positioned(signal_events(tables_dir)):
+        end = ends[s["topic"], s["partition"], s["offset"]]
+        if DIGITS.fullmatch(end) and int(end) >= int(s["start"]):
+            spans[s["apn"].lower()].append((int(s["start"]), int(end)))
+    out = []
+    for apn, records in spans.items():
+        days = collections.defaultdict(list)
+        for start, _ in records:
+            days[day_of(start)].append(start)
+        for day, starts in days.items():
+            count, at = max((sum(a <= t <= b for a, b in records), -t) for t in set(starts))
+            out.append((apn, day, len(starts), count, EPOCH + dt.timedelta(milliseconds=-at)))
+    return out
+
+
+def cell_silences(tables_dir, times=5):
+    every = [r["timestamp"] for r in load(tables_dir, "signal_log")]
+    length, last = (max(every) - min(every)).total_seconds(), max(every)
+    arrivals = collections.defaultdict(list)
+    for s in positioned(good_signals(tables_dir)):
+        arrivals[s["tac"], s["eci"]].append(s["timestamp"])
+    out = []
+    for cell, seen in arrivals.items():
+        seen.sort()
+        for a, b in zip(seen, [*seen[1:], None]):
+            gap = ((b or last) - a).total_seconds()
+            if gap > times * (length / len(seen)):
+                out.append((*cell, a, b, gap, length / len(seen)))
+    return out
+
+
+def subscriber_retention(tables_dir):
+    days = collections.defaultdict(set)
+    for s in signal_events(tables_dir):
+        if s["msisdn"] != "":
+            days[s["msisdn"]].add(utc_day(s["event_time"]))
+    cohorts = collections.Counter(min(d) for d in days.values())
+    active = collections.Counter((min(d), (day - min(d)).days) for d in days.values() for day in d)
+    return [(first, later, n, cohorts[first], n / cohorts[first]) for (first, later), n in active.items()]
+
+
+def consumer_lag(tables_dir):
+    log = collections.defaultdict(set)
+    for name in ("signal_log", "message_log"):
+        for r in load(tables_dir, name):
+            log[r["topic"], r["partition"]].add(r["offset"])
+    stored = {(r["group_id"], r["topic"], r["partition"]): r["next_offset"] for r in load(tables_dir, "offset_store")}
+    read = {(group, topic) for group, topic, _ in stored}
+    out = []
+    for group, topic, partition in set(stored) | {(g, t, p) for g, t in read for topic, p in log if topic == t}:
+        at, offsets = stored.get((group, topic, partition)), log.get((topic, partition))
+        first, end = (min(offsets), max(offsets) + 1) if offsets else (None, None)
+        if at is None:
+            state = "never committed"
+        elif not offsets:
+            state = "no log"
+        else:
+            state = ("stale" if at < first else "behind") if at < end else "caught up" if at == end else "past end"
+        out.append((group, topic, partition, at, first, end, sum(at is None or o >= at for o in offsets or ()), state))
+    return out
+
+
+# ---------------------------------------------------------------- words, feeds, strict lookup
+
+def file_keywords(tables_dir, n=10):
+    counts, files = collections.defaultdict(collections.Counter), set()
+    for r in load(tables_dir, "text_files"):
+        files.add(r["file_name"])
+        counts[r["file_name"]].update(w for w in r["value"].split(" ") if w)
+    holding = collections.Counter(w for c in counts.values() for w in c)
+    out = []
+    for name, words in counts.items():
+        scored = sorted((-round(k * math.log((len(files) + 1) / (holding[w] + 1)), 6), w.encode(), k) for w, k in words.items())
+        out += [(name, i, w.decode(), k, -score) for i, (score, w, k) in enumerate(scored[:n], 1)]
+    return out
+
+
+def feed_lines(tables_dir):
+    """`(feed, line, fields by name, reason)`; the fields are None for a bad line."""
+    control = "".join(map(chr, range(0x21)))
+    people = [decode(r["value"]) for r in load(tables_dir, "message_log") if r["topic"] == "people_feed"]
+    for feed, lines, separator, names in (("students", [r["value"] for r in load(tables_dir, "student_lines")], " ", ["id", "name", "gender", "age"]),
+                                          ("people", people, ",", ["name", "phone", "age", "sex"])):
+        for line in lines:
+            fields = [] if line is None else [f.strip(control) for f in line.split(separator)]
+            reason = "null line" if line is None else "too few fields" if len(fields) < 4 else None
+            row = dict(zip(names, fields))
+            for name in names if reason is None else ():
+                if name in ("id", "age"):
+                    if INTEGER.fullmatch(row[name]) and -2 ** 31 <= int(row[name]) < 2 ** 31:
+                        row[name] = int(row[name])
+                    else:
+                        reason = reason or f"{name} is not int"
+            yield feed, line, row, reason
+
+
+def schema_driven_load(tables_dir):
+    return [(feed, *(row.get(name) for name in ("id", "name", "phone", "gender", "sex", "age")))
+            for feed, _, row, reason in feed_lines(tables_dir) if reason is None]
+
+
+def schema_driven_rejects(tables_dir):
+    return [(feed, line, reason) for feed, line, _, reason in feed_lines(tables_dir) if reason]
+
+
+def map_lookup_strict(tables_dir):
+    return [(r["sheet_id"], name, {**dict(r["scores"]), **dict(r["updates"] or [])}[name])
+            for r in load(tables_dir, "number_sheets") for name, _ in r["scores"] or []]

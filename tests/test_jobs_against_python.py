@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 
 import pytest
-from sigflow.plans import (employee_jobs, message_jobs, payment_jobs, people_jobs, sheet_jobs, signal_jobs,
-                           student_jobs)
+from sigflow.plans import (employee_jobs, feed_jobs, message_jobs, network_jobs, payment_jobs, people_jobs, sheet_jobs,
+                           signal_jobs, student_jobs, text_jobs)
 from tests import brute
 from tests.compare import assert_same_rows
 
@@ -50,6 +50,16 @@ CASES = {
     "array_to_string": (sheet_jobs.array_to_string, brute.array_to_string),
     "nested_grid": (sheet_jobs.nested_grid, brute.nested_grid),
     "map_lookup": (sheet_jobs.map_lookup, brute.map_lookup),
+    "subscriber_dwell_per_cell": (network_jobs.subscriber_dwell_per_cell, brute.subscriber_dwell_per_cell),
+    "cell_neighbours": (network_jobs.cell_neighbours, brute.cell_neighbours),
+    "apn_peak_load": (network_jobs.apn_peak_load, brute.apn_peak_load),
+    "cell_silences": (network_jobs.cell_silences, brute.cell_silences),
+    "subscriber_retention": (network_jobs.subscriber_retention, brute.subscriber_retention),
+    "consumer_lag": (message_jobs.consumer_lag, brute.consumer_lag),
+    "file_keywords": (text_jobs.file_keywords, brute.file_keywords),
+    "schema_driven_load": (feed_jobs.schema_driven_load, brute.schema_driven_load),
+    "schema_driven_rejects": (feed_jobs.schema_driven_rejects, brute.schema_driven_rejects),
+    "map_lookup_strict": (sheet_jobs.map_lookup_strict, brute.map_lookup_strict),
     "map_update": (sheet_jobs.map_update, brute.map_update),
     "map_sorted_entries": (sheet_jobs.map_sorted_entries, brute.map_sorted_entries),
     "map_invert": (sheet_jobs.map_invert, brute.map_invert),
@@ -115,7 +125,6 @@ def test_resume_latest_policy_reads_nothing_without_stored_offsets(spark, tables
 
 
 def test_ranked_word_count_is_dense_and_ordered(spark, tables):
-    from sigflow.plans import text_jobs
     rows = text_jobs.ranked_word_count(spark, tables).orderBy("rank").collect()
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
     keys = [(-r["count"], r.word.encode("utf-8")) for r in rows]

@@ -1,4 +1,4 @@
-"""Physical plans: no Python in any job, pruned scans, broadcast lookups, bounded top-k, row-local sheets."""
+"""Physical plans: no Python but for word vectors, pruned scans, broadcast lookups, bounded top-k, row-local sheets."""
 
 from __future__ import annotations
 
@@ -20,10 +20,11 @@ def plan(df) -> str:
     return buf.getvalue()
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
+# Word vectors are summed up and compared as arrays in Python tasks.
+@pytest.mark.parametrize("name", sorted(set(JOBS) - {"text_jobs.similar_words"}))
 def test_no_python_in_plan(spark, sf0001, name):
     text = plan(JOBS[name](spark, sf0001))
-    assert "EvalPython" not in text and "PythonUDF" not in text and "FlatMapGroupsInPandas" not in text
+    assert "EvalPython" not in text and "PythonUDF" not in text and "InPandas" not in text and "InArrow" not in text
 
 
 def test_flagship_broadcasts_the_watch_list_and_prunes_the_scan(spark, sf0001):
