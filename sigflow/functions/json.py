@@ -8,6 +8,8 @@ keeps numbers exact (a JSON decimal stays a decimal, not a double).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,6 +76,18 @@ def as_text(value: Column) -> Column:
     return F.when(~F.is_variant_null(value), F.variant_get(value, "$", "string"))
 
 
+def exact_text(value: Column, name: str, line: Column) -> Column:
+    """The member `name` of the object in `line` as text, a number in all its digits.
+
+    Numbers with an exponent, or with more digits than a decimal holds, are
+    parsed to doubles.  Their digits are taken from the line: the first number
+    there under this name that rounds to the same double.
+    """
+    found = F.regexp_extract_all(line, F.lit(rf'"{re.escape(name)}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    same = F.filter(found, lambda digits: digits.try_cast("double") == F.try_variant_get(value, "$", "double"))
+    return F.when(json_type(value).isin("FLOAT", "DOUBLE"), F.coalesce(F.get(same, F.lit(0)), as_text(value))).otherwise(as_text(value))
+
+
 def as_integer(value: Column, allow_string: bool = False) -> Column:
     """A JSON integer as bigint (or a string of digits when allowed); anything else is null."""
     text = as_text(value)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -61,12 +62,12 @@ def duplicate_report(log: DataFrame) -> DataFrame:
 def dedup_messages(log: DataFrame) -> DataFrame:
     """One row per distinct (topic, key, value): the copy at the least (partition, offset).
 
-    `min` over a struct ordered (partition, offset, ...) is a combinable
-    aggregate, so repeats collapse map-side before the shuffle.
+    Both numbers make one decimal, as the least of plain numbers is kept in hash
+    tables: repeats collapse before the shuffle, and no message is ever sorted.
     """
-    first = F.min(F.struct("partition", "offset", "timestamp")).alias("_first")
-    return (log.groupBy("topic", "key", "value").agg(first)
-            .select("topic", "_first.partition", "_first.offset", "_first.timestamp", "key", "value"))
+    position = F.col("partition").cast("decimal(10,0)") * F.lit(Decimal(10 ** 19)) + F.col("offset").cast("decimal(19,0)")
+    first = [F.min_by(name, position).alias(name) for name in ("partition", "offset", "timestamp")]
+    return log.groupBy("topic", "key", "value").agg(*first).select("topic", "partition", "offset", "timestamp", "key", "value")
 
 
 def window_counts(log: DataFrame, seconds: int = 60) -> DataFrame:

@@ -45,14 +45,13 @@ def read_payments(messages: DataFrame, keep: list[str] | None = None) -> DataFra
 
 
 def _amount_text(obj):
-    return remove_whitespace(J.as_text(J.member(obj, "payment")))
+    return remove_whitespace(J.exact_text(J.member(obj, "payment"), "payment", F.col("line")))
 
 
 def _amount(obj):
-    """The exact amount; one that no total could hold (20 digits before the point) fails the job instead of going missing."""
+    """The exact amount; null for one that no total could hold (over 20 digits before the point)."""
     text = _amount_text(obj)
-    too_large = F.raise_error(F.concat(F.lit("payment amount too large for a total: "), text)).cast(AMOUNT_TYPE)
-    return F.when(is_decimal_text(text), F.coalesce(text.try_cast(AMOUNT_TYPE), too_large))
+    return F.when(is_decimal_text(text), text.try_cast(AMOUNT_TYPE))
 
 
 def _reason(obj):
@@ -91,8 +90,19 @@ def payment_quarantine(messages: DataFrame) -> DataFrame:
             .select("partition", "offset", F.col("line").alias("value"), "reason"))
 
 
-def _total(c: str = "amount"):
-    return F.round(F.sum(c), 2).cast(TOTAL_TYPE)
+def oversized_payments(messages: DataFrame) -> DataFrame:
+    """Usable messages whose amount no total could hold; each makes the totals that it belongs to null."""
+    return (read_payments(messages, ["partition", "offset"]).where(F.col("reason").isNull() & F.col("amount").isNull())
+            .select("partition", "offset", F.col("line").alias("value"), "user"))
+
+
+def _sum():
+    """The exact sum of the amounts; null if it is too large, or one of them is."""
+    return F.when(F.count("amount") == F.count(F.lit(1)), F.try_sum("amount"))
+
+
+def _total():
+    return F.round(_sum(), 2).try_cast(TOTAL_TYPE)
 
 
 def totals_by_user(payments: DataFrame) -> DataFrame:
@@ -103,7 +113,7 @@ def totals_by_user(payments: DataFrame) -> DataFrame:
 def batch_sums(payments: DataFrame, batch_seconds: int = 60) -> DataFrame:
     """Unrounded sums per user and tumbling window, to be added up further."""
     return (payments.groupBy(floor_to("timestamp", batch_seconds * 1_000_000).alias("window_start"), "user")
-            .agg(F.sum("amount").cast(AMOUNT_TYPE).alias("amount")))
+            .agg(_sum().try_cast(AMOUNT_TYPE).alias("amount")))
 
 
 def batch_totals(payments: DataFrame, batch_seconds: int = 60) -> DataFrame:

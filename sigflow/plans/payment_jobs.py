@@ -40,6 +40,11 @@ PAYMENT_QUARANTINE_SQL = _PAYMENTS_SQL + """
 SELECT "partition", "offset", line AS value, reason FROM r WHERE reason IS NOT NULL
 """
 
+# DECIMAL(38, 18) holds amounts of up to 20 digits before the point.
+PAYMENT_OVERSIZED_SQL = _PAYMENTS_SQL + """
+SELECT "partition", "offset", line AS value, usr AS "user" FROM r WHERE reason IS NULL AND TRY_CAST(ptxt AS DECIMAL(38, 18)) IS NULL
+"""
+
 PAYMENT_BATCH_TOTALS_SQL = _PAYMENTS_SQL + """
 SELECT make_timestamp(epoch_us("timestamp") // 60000000 * 60000000) AS window_start, "user",
        CAST(round(sum(amount), 2) AS DECIMAL(18, 2)) AS batch_sum
@@ -81,6 +86,11 @@ def payment_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments.payment_quarantine(_payment_messages(spark, tables_dir))
 
 
+def payment_oversized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment messages whose amount is too large for a total."""
+    return payments.oversized_payments(_payment_messages(spark, tables_dir))
+
+
 def payment_batch_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per one-minute window of arrival and user: the payment total."""
     return payments.batch_totals(_good(spark, tables_dir))

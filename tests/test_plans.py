@@ -8,7 +8,7 @@ import io
 import pytest
 
 from sigflow.jobs import all_jobs
-from sigflow.plans import employee_jobs, payment_jobs, people_jobs, signal_jobs, text_jobs
+from sigflow.plans import employee_jobs, message_jobs, payment_jobs, people_jobs, signal_jobs, text_jobs
 
 JOBS = {f"{f.__module__.rsplit('.', 1)[1]}.{n}": f for n, f in all_jobs().items()}
 
@@ -67,3 +67,8 @@ def test_messages_are_parsed_once(spark, sf0001):
     for df in (payment_jobs.payment_running_totals(spark, sf0001), employee_jobs.department_report(spark, sf0001)):
         text = plan(df)
         assert text.count("parseJson") == 1, text
+
+
+def test_messages_are_not_sorted_to_drop_repeats(spark, sf0001):
+    text = plan(message_jobs.signal_dedup(spark, sf0001))
+    assert "HashAggregate" in text and "Sort" not in text

@@ -401,8 +401,23 @@ def test_large_and_long_payment_amounts(spark):
     assert [(r.amount, r.reason) for r in got] == [(decimal.Decimal(a), None) for a in amounts]
     huge = envelope(spark, [(None, b'{"user": "u", "payment": 1e25}', "user_payment", 0, 0, 0)])
     assert payments.payment_quarantine(huge).count() == 0
-    with pytest.raises(Exception, match="too large"):
-        payments.grand_total(payments.good_payments(huge)).collect()
+    assert [r.user for r in payments.oversized_payments(huge).collect()] == ["u"]
+
+
+def test_one_oversized_amount_leaves_other_totals_whole(spark):
+    amounts = [("a", '"1e25"'), ("a", "1"), ("b", "2.5"), ("c", '"99999999999999999999"'), ("c", "99999999999999999999")]
+    rows = [(None, f'{{"user": "{user}", "payment": {amount}}}'.encode(), "user_payment", 0, i, 0) for i, (user, amount) in enumerate(amounts)]
+    good = payments.good_payments(envelope(spark, rows))
+    assert_same_rows(payments.totals_by_user(good).collect(), [("a", None), ("b", decimal.Decimal("2.5")), ("c", None)])
+    assert payments.grand_total(good).first().total is None
+    assert payments.top_users(good).first().user == "b"
+
+
+def test_numbers_with_an_exponent_keep_every_digit(spark):
+    lines = ['{"user": "u", "payment": 1234567890123456.78e0}', '{"old": {"payment": 7e0}, "user": "u", "payment" : -2.50E+1}',
+             '{"payment":0.1234567890123456789012345678901234567890e1, "user": "u"}', '{"user": "u", "p\\u0061yment": 5e-1}']
+    got = payments.read_payments(envelope(spark, [(None, line.encode(), "user_payment", 0, i, 0) for i, line in enumerate(lines)])).orderBy("offset").collect()
+    assert [(r.amount, r.reason) for r in got] == [(decimal.Decimal(a), None) for a in ("1234567890123456.78", "-25", "1.234567890123456789", "0.5")]
 
 
 def test_event_start_at_the_edge_of_timestamps(spark):
