@@ -19,6 +19,8 @@ from sigflow.llm.components import connected
 
 _SEED = np.uint64(0x9E3779B97F4A7C15)
 _ROWS = 2048
+# Sets whose copies a task knows again, 8 bytes of id each.
+_REMEMBERED = 1 << 18
 
 
 def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
@@ -56,10 +58,13 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which any two sets of enough similarity share one.
 
     Sets of up to m shingles that are similar enough differ in at most d of
-    them.  Dealt by hash into d + 2 blocks, they have two equal blocks at least.
-    Empty blocks say nothing, so a set with no more than one leaves it out and
-    still shares another.  Each set is dealt out for its own size class and for
-    the next larger one.
+    them.  The shingles are dealt by hash into half as many blocks again as d, so
+    at most d blocks of a set differ from those of its partner.  Of its d + 1
+    fullest blocks, in an order that is the same for all sets, one is then among
+    the partner's too.  Leaving out the others, with a shingle or two, keeps
+    apart documents that only have a passage in common.  A set with d filled
+    blocks or fewer gives a key for every block, empty ones too.  Each set is
+    dealt out for its own size class and for the next larger one.
     """
     number, *largest = size_classes(percent, len(shingles))
     spread, keys = mixed(shingles ^ _SEED), []
@@ -67,28 +72,47 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         differ = 2 * most * (100 - percent) // (100 + percent)
         if not differ:
             continue  # only equal sets are similar enough, and those have one id
-        block = (shingles % np.uint64(differ + 2)).astype(np.int64)
-        sums = np.zeros(differ + 2, np.uint64)
+        blocks = differ + differ // 2 + 4
+        block = (shingles % np.uint64(blocks)).astype(np.int64)
+        sums = np.zeros(blocks, np.uint64)
         np.add.at(sums, block, spread)
-        key = mixed(sums + mixed((np.arange(differ + 2) + (size_class << 32)).astype(np.uint64)))
-        full = np.bincount(block, minlength=differ + 2) > 0
-        keys.append(key[full] if full.sum() > differ else key)
+        key = mixed(sums + mixed((np.arange(blocks) + (size_class << 32)).astype(np.uint64)))
+        size = np.bincount(block, minlength=blocks)
+        keys.append(key[np.lexsort((key, -size))[:differ + 1]] if np.count_nonzero(size) > differ else key)
     return np.concatenate(keys).astype(np.int64) if keys else np.empty(0, np.int64)
 
 
-def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _sketches(docs: DataFrame, width: int) -> DataFrame:
+    """`doc_id, n_shingles, set_id` of every document."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(at, _ROWS)
-                sets = shingle_sets(part.column(1).to_pylist(), width)
-                rows = [(len(s), set_id(s), block_keys(s, percent)) if len(s) else (0, None, None) for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int64()))))],
-                    ["doc_id", "n_shingles", "set_id", "keys"])
+                sizes, ids = zip(*((len(s), set_id(s) if len(s) else None) for s in shingle_sets(part.column(1).to_pylist(), width)))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())], ["doc_id", "n_shingles", "set_id"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_id long, keys array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, "doc_id long, n_shingles long, set_id long")
+
+
+def _keyed_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """`id, bucket` for every key of every set; a task gives those of copies once, as long as it remembers their set."""
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            for at in range(0, batch.num_rows, _ROWS // 4):
+                ids, found = [], []
+                for shingles in shingle_sets(batch.column(0).slice(at, _ROWS // 4).to_pylist(), width):
+                    number = set_id(shingles) if len(shingles) else None
+                    if number is not None and number not in seen:
+                        ids.append(number)
+                        found.append(block_keys(shingles, percent))
+                        if len(seen) < _REMEMBERED:
+                            seen.add(number)
+                if ids:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.array(ids, np.int64), [len(k) for k in found])), pa.array(np.concatenate(found))],
+                                                     ["id", "bucket"])
+
+    return docs.select("text").mapInArrow(keys, "id long, bucket long")
 
 
 def _tokens(docs: DataFrame, width: int) -> DataFrame:
@@ -103,7 +127,14 @@ def _tokens(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(tokens, "id long, tokens array<long>")
 
 
-def _placed(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked_pairs(inside: DataFrame, percent: int) -> DataFrame:
+    """`a, b`: the two documents of each group of two, if they are similar enough."""
+    both = inside.where("size = 2").groupBy("group").agg(F.min(F.struct("id", "tokens")).alias("a"), F.max(F.struct("id", "tokens")).alias("b"))
+    common = F.size(F.array_intersect("a.tokens", "b.tokens"))
+    return both.where(100 * common >= percent * (F.size("a.tokens") + F.size("b.tokens") - common)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+
+
+def _placed(inside: DataFrame, percent: int) -> DataFrame:
     """`group, id, apart, slack`: each document's row in the token-group matrix.
 
     The matrix sums up which tokens a group's documents hold; those of more than
@@ -112,11 +143,10 @@ def _placed(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     documents are similar enough if their slacks add up to no more than
     2 * (100 + percent) for each token that both have in `apart`.
     """
-    inside = members.join(sets, "id")
-    counts = inside.select("group", F.explode("tokens").alias("token")).groupBy("group", "token").agg(F.count(F.lit(1)).alias("n"))
-    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    counts = (inside.select("group", "size", F.explode("tokens").alias("token")).groupBy("group", "token")
+              .agg(F.count(F.lit(1)).alias("n"), F.first("size").alias("size")))
     # Tokens that most members hold: twice as many as a member has, on average, at most.
-    core = counts.where("n > 1").join(sizes, "group").where("2 * n > size").groupBy("group").agg(F.collect_list("token").alias("core"))
+    core = counts.where("2 * n > size").groupBy("group").agg(F.collect_list("token").alias("core"))
     core_of = F.coalesce("core", F.array().cast("array<long>"))
     apart = F.concat(F.array_except("tokens", core_of), F.array_except(core_of, "tokens"))
     return inside.join(core, "group", "left").select("group", "id", F.size("tokens").alias("tokens"), apart.alias("apart")).select(
@@ -161,24 +191,26 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """
     similar = lambda slack, apart, other_slack, other_apart: (
         F.col(slack) + F.col(other_slack) <= 2 * (100 + percent) * F.size(F.array_intersect(apart, other_apart)))
-    sketches = saved(_sketches(docs, width, percent), "sketches")
+    sketches = saved(_sketches(docs, width), "sketches")
     worded = sketches.where("n_shingles > 0")
-    sets = worded.where(F.size("keys") > 0).groupBy(F.col("set_id").alias("id")).agg(F.first("keys").alias("keys"))
     bucket = Window.partitionBy("bucket")
-    keyed = sets.select("id", F.explode("keys").alias("bucket")).select("id", F.min("id").over(bucket).alias("leader"), F.max("id").over(bucket).alias("last"))
+    keyed = _keyed_sets(docs, width, percent).select("id", F.min("id").over(bucket).alias("leader"), F.max("id").over(bucket).alias("last"))
     buckets = saved(keyed.where("leader != last").select("id", "leader").distinct(), "buckets")
     firsts = worded.groupBy(F.col("set_id").alias("id")).agg(F.min("doc_id").alias("first_doc"))
     wanted = saved(buckets.select("id").distinct().join(firsts, "id").select("first_doc").distinct(), "wanted")
     texts = docs.join(small_side(wanted, 16), docs["doc_id"].eqNullSafe(wanted["first_doc"]), "leftsemi")
-    tokens = saved(_tokens(texts, width).groupBy("id").agg(F.first("tokens").alias("tokens")), "token-sets")
 
-    met = connected(buckets.select(F.col("leader").alias("a"), F.col("id").alias("b")))
-    placed = saved(_placed(met.select("id", F.col("component").alias("group")), tokens, percent), "placed")
+    met = connected(buckets.select(F.col("leader").alias("a"), F.col("id").alias("b"))).select("id", F.col("component").alias("group"))
+    members = met.join(met.groupBy("group").agg(F.count(F.lit(1)).alias("size")), "group")
+    tokens = _tokens(texts, width).groupBy("id").agg(F.first("tokens").alias("tokens"))
+    inside = saved(tokens.join(members, "id"), "token-sets")
+    pairs_of_two = _linked_pairs(inside, percent)
+    placed = saved(_placed(inside.where("size > 2"), percent), "placed")
     nearest = saved(placed.groupBy("group").agg(F.min(F.struct("slack", "id", "apart")).alias("nearest")), "nearest")
     compared = saved(placed.join(nearest, "group").select(
         "group", F.col("nearest.id").alias("a"), F.col("id").alias("b"), similar("slack", "apart", "nearest.slack", "nearest.apart").alias("linked"),
         (F.col("slack") + F.col("nearest.slack") <= 2 * (100 + percent) * F.size("apart")).alias("could_link")), "compared")
-    links = compared.where("linked").select("a", "b")
+    links = saved(compared.where("linked").select("a", "b").union(pairs_of_two), "near-links")
     groups = connected(links)
 
     # Only groups with a document that is not linked yet, but could be, are opened.
