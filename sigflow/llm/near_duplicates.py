@@ -61,8 +61,8 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     them.  The shingles are dealt by hash into half as many blocks again as d, so
     at most d blocks of a set differ from those of its partner.  Of its d + 1
     fullest blocks, in an order that is the same for all sets, one is then among
-    the partner's too.  Leaving out the others, with a shingle or two, keeps
-    apart documents that only have a passage in common.  A set with d filled
+    the partner's too.  Leaving out the others, most with one shingle, keeps
+    apart documents that only have a short passage in common.  A set with d filled
     blocks or fewer gives a key for every block, empty ones too.  Each set is
     dealt out for its own size class and for the next larger one.
     """

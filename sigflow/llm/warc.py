@@ -57,6 +57,11 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: st
     return f"WARC/1.1\r\n{head}\r\n".encode() + body + b"\r\n\r\n"
 
 
+def located(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI, and the path there; Spark's name `s3a` stands for S3."""
+    return fs.FileSystem.from_uri("s3:" + uri[4:] if uri.startswith("s3a:") else uri)
+
+
 def write_archives(records: DataFrame, folder: str) -> DataFrame:
     """Write the rows of `with_revisits` to packages in `folder`, a URI that every executor reaches; return `archive, records`.
 
@@ -64,14 +69,14 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     complete, so packages of failed tasks are never listed.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = located(folder)
     store.create_dir(root, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
             return
-        target, path = fs.FileSystem.from_uri(f"{folder}/pages-{uuid.uuid4().hex}.wacz")
+        target, path = located(f"{folder}/pages-{uuid.uuid4().hex}.wacz")
         index, offset = [], 0
         with target.open_output_stream(path) as stream, zipfile.ZipFile(stream, "w", zipfile.ZIP_STORED) as package:
             with package.open(DATA, "w", force_zip64=True) as data:
@@ -141,7 +146,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types.values())], list(types))
         for uri in (v.as_py() for b in batches for v in b.column(0)):
-            store, path = fs.FileSystem.from_uri(uri)
+            store, path = located(uri)
             with store.open_input_file(path) as file:
                 members, rows, size = stored_members(file), [], 0
                 start, length = members[INDEX]

@@ -95,3 +95,8 @@ def test_central_directory_with_64_bit_fields(tmp_path):
         start, length = members["65999"]
         file.seek(start - 5)
         assert file.read(5 + length) == b"65999xx"
+
+
+def test_spark_names_of_stores_are_known(monkeypatch):
+    monkeypatch.setattr(warc, "fs", type("Files", (), {"FileSystem": type("Named", (), {"from_uri": staticmethod(lambda uri: uri)})}))
+    assert [warc.located(uri) for uri in ("s3a://bucket/x", "s3://bucket/x", "/tmp/s3a:/x")] == ["s3://bucket/x", "s3://bucket/x", "/tmp/s3a:/x"]
