@@ -65,3 +65,31 @@ def encode_students(table: DataFrame, key: str = STUDENT_KEY) -> DataFrame:
     body = F.struct(F.col("id").cast("string").alias("id"), F.col("name").alias("name"))
     return table.select(F.lit(key).alias("key"),
                         F.to_json(body, {"ignoreNullFields": "true"}).alias("value"))
+
+
+def read_student_updates(messages: DataFrame) -> DataFrame:
+    """Every message with its position, `id`, `name` and the `reason` why it can't be used, null for a good one.
+
+    A good message is a JSON object whose id is a text or number of digits only,
+    within 32 bits, and whose name is a text.
+    """
+    place = ["partition", "offset", "timestamp"]
+    parsed = compute_once(messages.withColumn("line", decode_utf8("value")), [*place, "line"], "_obj", J.parse_json_object("line"))
+    id_member, name = J.member(F.col("_obj"), "id"), J.member(F.col("_obj"), "name")
+    digits = F.when((J.is_json_string(id_member) | J.is_json_integer(id_member)) & J.as_text(id_member).rlike(r"^[0-9]+\z"), J.as_text(id_member).try_cast("int"))
+    reason = (F.when(F.col("_obj").isNull(), F.lit("malformed json")).when(digits.isNull(), F.lit("bad id"))
+              .when(~J.is_json_string(name), F.lit("bad name")))
+    return parsed.select(*place, "line", digits.alias("id"), J.as_text(name).alias("name"), reason.alias("reason"))
+
+
+def sync_students(table: DataFrame, messages: DataFrame) -> DataFrame:
+    """The student table with the newest name that the messages give for each id; ids without a row get one.
+
+    Rows that share an id all take the name.  Repeated messages change nothing,
+    nor does a second run over the result.
+    """
+    newest = F.max(F.struct("timestamp", "partition", "offset", "name"))
+    latest = (read_student_updates(messages).where("reason IS NULL").groupBy(F.col("id").alias("new_id"))
+              .agg(newest.getField("name").alias("new_name")))
+    return table.join(latest, F.col("id") == F.col("new_id"), "full").select(
+        F.coalesce("id", "new_id").alias("id"), F.coalesce("new_name", "name").alias("name"), "gender", "age")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigflow.functions.format import format_delimited
@@ -59,3 +59,27 @@ def hits_hourly(signals: DataFrame, watch: DataFrame) -> DataFrame:
     matched = signals.join(numbers, signals["msisdn"] == numbers["product_no"], "left_semi")
     return (matched.groupBy("msisdn", hour_start("timestamp").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("hits")))
+
+
+def plain_number(number: Column | str) -> Column:
+    """A phone number as digits alone, without the country code 86 that `+86` or `0086` puts in front."""
+    kept = F.regexp_replace(number, "[^0-9+]", "")
+    return F.regexp_replace(F.regexp_replace(kept, r"^(\+86|0086)", ""), r"\+", "")
+
+
+def near_misses(signals: DataFrame, watch: DataFrame) -> DataFrame:
+    """`product_no, msisdn, missed, matched`: listed numbers that the log only writes differently, and how many records that costs.
+
+    The two differ as written but have the same plain form, and no listing equals
+    the msisdn.  `missed` counts the records with that msisdn, `matched` those
+    that equal the listing.  `signals` needs the log position, at which repeated
+    rows count once.  Records of numbers with no listed form are left out before
+    anything is shuffled, as long as Spark broadcasts the list.
+    """
+    listed = watch.where(F.col("product_no").isNotNull()).select("product_no", plain_number("product_no").alias("plain")).distinct().where("plain != ''")
+    records = (signals.select("topic", "partition", "offset", "msisdn", plain_number("msisdn").alias("plain"))
+               .join(listed.select("plain").distinct(), "plain", "leftsemi").distinct().groupBy("plain", "msisdn").agg(F.count(F.lit(1)).alias("missed")))
+    exact = records.select(F.col("msisdn").alias("product_no"), F.col("missed").alias("matched"))
+    unlisted = records.join(listed.select(F.col("product_no").alias("msisdn")), "msisdn", "leftanti")
+    return (listed.join(unlisted, "plain").join(exact, "product_no", "left")
+            .select("product_no", "msisdn", "missed", F.coalesce("matched", F.lit(0)).alias("matched")))

@@ -88,6 +88,15 @@ def load_students(spark: SparkSession, tables_dir: str, url: str, table: str,
     return students.bad_student_lines(lines)
 
 
+def write_synced_students(spark: SparkSession, tables_dir: str, path: str, rejects_path: str) -> None:
+    """Write the updated student table to a new folder, and the messages that can't be used to another.
+
+    The current table is only read, so a failed run leaves it as it was.
+    """
+    files.write_json_lines(student_jobs.student_sync_rejects(spark, tables_dir), rejects_path)
+    files.write_parquet(student_jobs.student_sync(spark, tables_dir), path)
+
+
 def publish_students(spark: SparkSession, tables_dir: str, bootstrap_servers: str, topic: str = "student_info",
                      acks: str = "1") -> None:
     messages = kafka.to_messages(student_jobs.student_json_encode(spark, tables_dir), topic, "value", "key")

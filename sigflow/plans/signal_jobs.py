@@ -59,6 +59,19 @@ SELECT msisdn, make_timestamp(epoch_us("timestamp") // 3600000000 * 3600000000)
 FROM good JOIN w ON good.msisdn = w.product_no GROUP BY ALL
 """
 
+WATCHLIST_NEAR_MISSES_SQL = SIGNAL_SPLIT_SQL + r"""
+, numbers AS (
+  SELECT msisdn AS number, count(DISTINCT (topic, "partition", "offset")) AS records, false AS listed FROM good GROUP BY msisdn
+  UNION ALL SELECT DISTINCT product_no, 0, true FROM subscriber_watch WHERE product_no IS NOT NULL
+), plain AS (
+  SELECT *, replace(regexp_replace(regexp_replace(number, '[^0-9+]', '', 'g'), '^(\+86|0086)', ''), '+', '') AS plain FROM numbers
+)
+SELECT w.number AS product_no, s.number AS msisdn, s.records AS missed,
+       coalesce((SELECT records FROM plain e WHERE NOT e.listed AND e.number = w.number), 0) AS matched
+FROM plain w JOIN plain s ON w.listed AND NOT s.listed AND w.plain = s.plain AND w.plain <> '' AND w.number <> s.number
+WHERE s.number NOT IN (SELECT number FROM plain WHERE listed)
+"""
+
 CELL_HOURLY_ACTIVITY_SQL = SIGNAL_EVENTS_SQL + """
 SELECT tac, eci, make_timestamp(epoch_us(event_time) // 3600000000 * 3600000000) AS hour_start,
        count(*) AS records, count(DISTINCT CASE WHEN msisdn <> '' THEN msisdn END) AS subscribers
@@ -185,6 +198,12 @@ def _events(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
     return parse_signal_events(read_table(spark, tables_dir, "signal_log"), keep=keep)
 
 
+def watchlist_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed numbers that the log writes differently, so that the watch-list match misses their records."""
+    signals = parse_signals(read_table(spark, tables_dir, "signal_log"), keep=["topic", "partition", "offset"])
+    return watchlist.near_misses(signals, read_table(spark, tables_dir, "subscriber_watch"))
+
+
 def cell_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cell and UTC hour of event time: records and distinct subscribers."""
     return cells.cell_hourly_activity(_events(spark, tables_dir, []))

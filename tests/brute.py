@@ -762,3 +762,33 @@ def schema_driven_rejects(tables_dir):
 def map_lookup_strict(tables_dir):
     return [(r["sheet_id"], name, {**dict(r["scores"]), **dict(r["updates"] or [])}[name])
             for r in load(tables_dir, "number_sheets") for name, _ in r["scores"] or []]
+
+
+# ---------------------------------------------------------------- near misses, student updates
+
+def watchlist_near_misses(tables_dir):
+    def plain(number):
+        kept = re.sub("[^0-9+]", "", number)
+        kept = next((kept[len(code):] for code in ("+86", "0086") if kept.startswith(code)), kept)
+        return kept.replace("+", "")
+
+    listed = watched(tables_dir)
+    records = collections.Counter(s["msisdn"] for s in positioned(good_signals(tables_dir)))
+    return [(w, m, n, records.get(w, 0)) for w in listed if plain(w) for m, n in list(records.items()) if m not in listed and plain(m) == plain(w)]
+
+
+def student_sync(tables_dir):
+    newest = {}
+    for r in load(tables_dir, "message_log"):
+        try:
+            obj = json.loads(decode(r["value"]) or "", parse_float=str) if r["topic"] == "student_info" else None
+        except ValueError:
+            continue
+        if isinstance(obj, dict) and isinstance(obj.get("name"), str) and (isinstance(obj.get("id"), str) or type(obj.get("id")) is int):
+            if DIGITS.fullmatch(str(obj["id"])) and int(obj["id"]) < 2 ** 31:
+                place = (r["timestamp"], r["partition"], r["offset"])
+                newest[int(obj["id"])] = max(newest.get(int(obj["id"]), (place, obj["name"])), (place, obj["name"]))
+    table = load(tables_dir, "student_table")
+    known = {t["id"] for t in table}
+    return ([(t["id"], newest[t["id"]][1] if t["id"] in newest else t["name"], t["gender"], t["age"]) for t in table]
+            + [(i, name, None, None) for i, (_, name) in newest.items() if i not in known])

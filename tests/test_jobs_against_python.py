@@ -50,6 +50,8 @@ CASES = {
     "array_to_string": (sheet_jobs.array_to_string, brute.array_to_string),
     "nested_grid": (sheet_jobs.nested_grid, brute.nested_grid),
     "map_lookup": (sheet_jobs.map_lookup, brute.map_lookup),
+    "watchlist_near_misses": (signal_jobs.watchlist_near_misses, brute.watchlist_near_misses),
+    "student_sync": (student_jobs.student_sync, brute.student_sync),
     "subscriber_dwell_per_cell": (network_jobs.subscriber_dwell_per_cell, brute.subscriber_dwell_per_cell),
     "cell_neighbours": (network_jobs.cell_neighbours, brute.cell_neighbours),
     "apn_peak_load": (network_jobs.apn_peak_load, brute.apn_peak_load),
