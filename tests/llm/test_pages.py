@@ -1,6 +1,7 @@
 """Operators over web pages: main text, url rules and archives, on small rows that the tests make up."""
 
 import hashlib
+import time
 import zipfile
 
 from pyarrow import fs
@@ -66,6 +67,33 @@ def test_names_of_side_parts():
     assert html_text.text_within(f"<body><p>Short</p><div class=comments-area>{body}</div>", None) == "Short"
 
 
+def test_hosts_vote_on_parts_without_a_telling_name(spark):
+    """Four articles, each on three pages with one word changed: a lead repeats with its own article only, the box of the site with all."""
+    words = lambda i: " ".join(f"w{i}x{k}" for k in range(60)) + f" subject{i}" * 2
+    lead = lambda i: f"Lead of article {i}."
+    page = "<body><div class=box>About this site and its owner.</div><main><div class=lead>{}</div><div class=text><p>{}</p></div></main></body>"
+    rows = [(i, f"http://a.com/{i}", page.format(lead(i % 4), words(i % 4) + f" n{i}")) for i in range(12)]
+    rows += [(20, "http://b.com/", page.format(lead(0), words(0))), (21, "http://a.com/about", "<body><div class=box>About this site and its owner.</div></body>")]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{lead(i % 4)} {words(i % 4)} n{i}" for i in range(12)} | {
+        20: f"About this site and its owner. {lead(0)} {words(0)}", 21: "About this site and its owner."}
+
+
+def test_tags_inside_a_word_give_no_space():
+    page = "<body><p>un<ins>do</ins>ne <dfn>Term</dfn>, a<img src=x>b <label>c</label>.<p>Next<div id=disqus_thread>Reader</div><p class=copyright>Owner</p>"
+    assert html_text.text_within(page, None) == "undone Term, ab c. Next"
+
+
+def test_time_grows_with_the_length_of_nested_pages():
+    def seconds(depth):
+        start = time.process_time()
+        assert html_text.text_within("<div class=widget>" * depth + "text", None) == "text"
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(100_000) < 40 * max(seconds(10_000), 0.02)
+
+
 def test_archives_round_trip(spark, tmp_path):
     long_page, other = "<p>é" + "x" * 1000, "y" * 1000
     rows = [(1, "http://a/ b\n", long_page), (2, None, long_page), (3, "u", long_page), (3, "u", long_page), (4, "u", "short"), (5, "u", "short"),
