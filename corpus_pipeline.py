@@ -16,11 +16,10 @@ from sigflow.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled documents teach; other languages, noise and texts without a letter go."""
-    profiles = language.learn_profiles(docs)
-    limits = language.score_limits(docs, profiles)
-    judged = language.identify(_packed(docs), profiles).where(F.col("lang_pred") != language.UNDETERMINED)
+    judged = saved(language.identify(_packed(docs), language.learn_profiles(docs)).drop("doc_id", "text"), "judged-languages")
+    limits = language.score_limits(judged.select("doc.lang", "lang_pred", "score"))
     least = F.coalesce(*(F.when(F.col("lang_pred") == lang, limit) for lang, limit in limits.items()), F.lit(0.0))
-    return judged.where(F.col("score") >= least).select("doc.*")
+    return judged.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= least)).select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
